@@ -29,7 +29,7 @@ def merge_history(stored: DataFrame, batch: DataFrame, keys, columns) -> DataFra
     """New history: stored rows of keys not in the batch, plus every batch row."""
     stored = with_bookkeeping(stored).select(*columns, *BOOKKEEPING)
     touched = batch.select(*keys).distinct()
-    kept = stored.join(touched, keys, "left_anti")
+    kept = stored.join(touched, keys, "left_anti").select(*columns, *BOOKKEEPING)
     return kept.unionByName(batch.select(*columns, *BOOKKEEPING))
 
 

@@ -14,12 +14,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chipbook.operators import merge as mg
 from chipbook.operators import positions as pos
 from chipbook.operators import put_call as pc
 from chipbook.operators.common import bounded_broadcast
-from chipbook.schemas import PAGE_ARCHIVE, PC_FIELDS, POSITION_HISTORY, REJECTS
+from chipbook.schemas import PAGE_ARCHIVE, PC_FIELDS, PC_HISTORY, POSITION_HISTORY, REJECTS
 from chipbook.sources.landing import decoded_text, enable_charsets
 
 PC_KEYS = ["date"]
@@ -64,11 +65,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+_TYPES = {f.name: f.dataType for s in (PC_HISTORY, POSITION_HISTORY, PAGE_ARCHIVE) for f in s}
+_TYPES.update({"page_id": T.LongType(), "fetched_at": T.TimestampType()})
+
+
 def read_stored(spark: SparkSession, path: str, columns, bookkeeping=True) -> DataFrame:
-    """A table written by these jobs, without its partition column."""
-    df = spark.read.parquet(path)
-    cols = list(columns) + (mg.BOOKKEEPING if bookkeeping else [])
-    return df.select(*cols)
+    """A table written by these jobs, with a declared schema, without its partition column."""
+    cols = list(dict.fromkeys(list(columns) + (mg.BOOKKEEPING if bookkeeping else [])))
+    schema = T.StructType([T.StructField(c, _TYPES[c]) for c in cols])
+    return spark.read.schema(schema).parquet(path).select(*cols)
 
 
 def write_partitions(df: DataFrame, path: str, full: bool) -> None:
@@ -170,7 +175,7 @@ def merge_archive(stored: DataFrame, batch: DataFrame) -> DataFrame:
                 & (F.col("s_id").isNull() | (F.col("page_id") >= F.col("s_id")))))
     winners = b.where(beats).select(*ARCHIVE_COLUMNS, "page_id")
     kept = stored.join(winners.select("date"), "date", "left_anti")
-    return kept.unionByName(winners)
+    return kept.select(*ARCHIVE_COLUMNS, "page_id").unionByName(winners)
 
 
 def position_ingest(spark: SparkSession, landed: DataFrame, products: DataFrame,
