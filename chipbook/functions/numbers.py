@@ -49,24 +49,42 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (trim_ws(c) == "")
 
 
-def strict_count(c: Column) -> Column:
-    """A count: optional '-' and ASCII digits once ',' is removed; blank is NULL."""
-    t = F.replace(trim_ws(c), F.lit(","), F.lit(""))
+def clean_number(c: Column) -> Column:
+    """A printed number trimmed of white space, with its ',' separators removed."""
+    return F.replace(trim_ws(c), F.lit(","), F.lit(""))
+
+
+def parse_count(t: Column) -> Column:
+    """A cleaned count: an optional '-' and ASCII digits, within 64 bits; else NULL."""
     return F.when(t.rlike("^-?[0-9]+$"), t.try_cast("bigint"))
 
 
+_DECIMAL = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
+def parse_ratio(t: Column) -> Column:
+    """A cleaned ratio: a decimal number; else NULL."""
+    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+
+
+def parse_date(t: Column) -> Column:
+    """A trimmed real calendar date written year/month/day (month, day of 1 or 2 digits)."""
+    return F.when(t.rlike(r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"), F.try_to_date(t, "yyyy/M/d"))
+
+
+def strict_count(c: Column) -> Column:
+    """A count once trimmed and ',' removed; blank or malformed is NULL."""
+    return parse_count(clean_number(c))
+
+
 def count_ok(c: Column) -> Column:
     """True when strict_count accepts the text (blank counts as a valid NULL)."""
     return _blank(c) | strict_count(c).isNotNull()
 
 
-_DECIMAL = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
-
 def strict_ratio(c: Column) -> Column:
-    """A ratio: a decimal number once ',' is removed; blank is NULL."""
-    t = F.replace(trim_ws(c), F.lit(","), F.lit(""))
-    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    """A ratio once trimmed and ',' removed; blank or malformed is NULL."""
+    return parse_ratio(clean_number(c))
 
 
 def ratio_ok(c: Column) -> Column:
@@ -75,6 +93,4 @@ def ratio_ok(c: Column) -> Column:
 
 def strict_date(c: Column) -> Column:
     """A real calendar date written year/month/day, month and day of 1 or 2 digits."""
-    t = trim_ws(c)
-    return F.when(t.rlike(r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"),
-                  F.try_to_date(t, "yyyy/M/d"))
+    return parse_date(trim_ws(c))

@@ -112,12 +112,9 @@ def attr_value(tag: Column, name: str) -> Column:
     The name matches case-insensitively and must be a whole attribute name,
     so 'align' does not match 'valign'.
     """
-    pat = (r"(?is)[\s'\"]" + name +
-           r"\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
-    present = tag.rlike(pat)
-    val = F.concat(F.regexp_extract(tag, pat, 1), F.regexp_extract(tag, pat, 2),
-                   F.regexp_extract(tag, pat, 3))
-    return F.when(present, val)
+    pat = r"(?is)[\s'\"]" + name + r"\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)"
+    raw = F.regexp_extract(tag, pat, 1)
+    return F.when(raw != "", F.regexp_replace(raw, r"(?s)^([\"'])(.*)\1$", "$2"))
 
 
 def has_attr(tag: Column, name: str) -> Column:

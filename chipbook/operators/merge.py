@@ -52,24 +52,25 @@ def history_diff(stored: DataFrame, batch: DataFrame, keys, values) -> DataFrame
     """Per key of either side: inserted, modified, unchanged or kept, and stored_rows.
 
     'modified' when the batch row differs from at least one stored row of
-    its key in any value column (NULL equal to NULL).
+    its key in any value column (NULL equal to NULL). One full outer join of
+    stored rows with the (one-row-per-key) batch, then one aggregation.
     """
-    s = stored.select(*keys, *[F.col(v).alias(f"s_{v}") for v in values])
-    b = batch.select(*keys, *[F.col(v).alias(f"b_{v}") for v in values])
-    per_stored = s.join(b, keys, "left").select(
-        *keys, F.lit(1).alias("one"),
-        (~null_safe_equal(values)).cast("int").alias("differs"))
-    s_agg = per_stored.groupBy(*keys).agg(F.sum("one").alias("stored_rows"),
-                                          F.max("differs").alias("differs"))
-    in_batch = batch.select(*keys).distinct().withColumn("in_batch", F.lit(True))
-    d = s_agg.join(in_batch, keys, "full")
-    status = (F.when(F.col("stored_rows").isNull(), "inserted")
+    s = stored.select(*keys, F.lit(1).alias("s_row"),
+                      *[F.col(v).alias(f"s_{v}") for v in values])
+    b = batch.select(*keys, F.lit(1).alias("b_row"),
+                     *[F.col(v).alias(f"b_{v}") for v in values])
+    pairs = s.join(b, keys, "full")
+    both = F.col("s_row").isNotNull() & F.col("b_row").isNotNull()
+    d = pairs.groupBy(*keys).agg(
+        F.count("s_row").alias("stored_rows"),
+        F.max("b_row").alias("in_batch"),
+        F.max(F.when(both, (~null_safe_equal(values)).cast("int"))).alias("differs"))
+    status = (F.when(F.col("stored_rows") == 0, "inserted")
               .when(F.col("in_batch").isNull(), "kept")
               .when(F.col("differs") == 1, "modified")
               .otherwise("unchanged"))
     return d.select(*keys, status.alias("status"),
-                    F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint")
-                    .alias("stored_rows"))
+                    F.col("stored_rows").cast("bigint").alias("stored_rows"))
 
 
 def upsert_counts(diff: DataFrame, target: str) -> DataFrame:

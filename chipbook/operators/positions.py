@@ -40,46 +40,60 @@ def page_date(text: Column) -> Column:
     return F.when(m != "", F.try_to_date(m, "yyyy/MM/dd"))
 
 
-def _value_cell(cell: Column) -> Column:
-    tag = tx.start_tag(cell)
-    return F.coalesce((tx.attr_value(tag, "align") == "right") & tx.has_attr(tag, "nowrap"),
-                      F.lit(False))
+def _value_cell(td: Column) -> Column:
+    """A `<td align="right" nowrap>` cell (td is a struct of its start tag and fragment)."""
+    tag = td["tag"]
+    return F.coalesce(F.lower(tag).contains("nowrap") & tx.has_attr(tag, "nowrap")
+                      & (tx.attr_value(tag, "align") == "right"), F.lit(False))
 
 
 def _anchor_of(tds: Column) -> Column:
-    def is_tit(c):
-        tag = tx.start_tag(c)
-        return tx.has_class(tag, "left_tit") & F.coalesce(tx.attr_value(tag, "rowspan") == "3",
-                                                          F.lit(False))
-
-    tit = F.get(F.filter(tds, is_tit), 0)
-    divs = tx.elements(tx.inner(tit), "div")
+    """Text of the first center-aligned div in the row's first left_tit cell of rowspan 3."""
+    def is_tit(td):
+        tag = td["tag"]
+        return F.coalesce(tag.contains("left_tit") & tx.has_class(tag, "left_tit")
+                          & (tx.attr_value(tag, "rowspan") == "3"), F.lit(False))
+
+    tit = F.get(F.filter(tds, is_tit), 0)["frag"]
+    divs = F.transform(tx.elements(tx.inner(tit), "div"),
+                       lambda d: F.struct(tx.start_tag(d).alias("tag"), d.alias("frag")))
     div = F.get(F.filter(divs, lambda d: F.coalesce(
-        tx.attr_value(tx.start_tag(d), "align") == "center", F.lit(False))), 0)
+        tx.attr_value(d["tag"], "align") == "center", F.lit(False))), 0)["frag"]
     return tx.trim_ws(tx.html_text(tx.inner(div)))
 
 
-def _block_row(tr: Column) -> Column:
+def _cells(tr: Column) -> Column:
     tds = tx.elements(tx.inner(tr), "td", r"<th\b|</tr\s*>")
-    values = F.filter(tds, _value_cell)
-    cell = F.get(values, NET_CELL)
-    has_font = F.coalesce(cell.rlike(r"(?i)<font\b"), F.lit(False))
-    font = F.regexp_extract(cell, r"(?is)<font\b[^>]*>(.*?)(?:</font\s*>|$)", 1)
-    row_text = tx.html_text(tr)
-    return F.struct(
-        F.size(values).cast("int").alias("value_cells"),
-        has_font.alias("has_font"),
-        F.when(has_font, tx.html_text(font)).alias("net_text"),
-        row_text.alias("row_text"),
-        _anchor_of(tds).alias("anchor_text"),
-    )
+    return F.transform(tds, lambda c: F.struct(tx.start_tag(c).alias("tag"), c.alias("frag")))
 
 
 def block_rows(text: Column) -> Column:
-    """Every <tr> whose class holds '12bk', in document order, reduced to its facts."""
+    """Every <tr> whose class holds '12bk', in document order, reduced to its facts.
+
+    Each stage binds its result as a struct field, so that nothing inside
+    the per-row lambdas is computed twice (lambdas get no common
+    subexpression elimination).
+    """
     trs = tx.elements(tx.strip_comments(text), "tr", r"</table\s*>|<table\b")
     rows12 = F.filter(trs, lambda r: tx.has_class(tx.start_tag(r), "12bk"))
-    return F.transform(rows12, _block_row)
+    s1 = F.transform(rows12, lambda tr: F.struct(tr.alias("tr"), _cells(tr).alias("tds")))
+    s2 = F.transform(s1, lambda r: F.struct(
+        r["tr"].alias("tr"), r["tds"].alias("tds"),
+        F.filter(r["tds"], _value_cell).alias("values")))
+    s3 = F.transform(s2, lambda r: F.struct(
+        r["tr"].alias("tr"), r["tds"].alias("tds"), F.size(r["values"]).alias("n"),
+        F.get(r["values"], NET_CELL)["frag"].alias("cell")))
+    s4 = F.transform(s3, lambda r: F.struct(
+        r["tr"].alias("tr"), r["tds"].alias("tds"), r["n"].alias("n"), r["cell"].alias("cell"),
+        F.coalesce(r["cell"].rlike(r"(?i)<font\b"), F.lit(False)).alias("has_font")))
+    return F.transform(s4, lambda r: F.struct(
+        r["n"].cast("int").alias("value_cells"),
+        r["has_font"].alias("has_font"),
+        F.when(r["has_font"], tx.html_text(F.regexp_extract(
+            r["cell"], r"(?is)<font\b[^>]*>(.*?)(?:</font\s*>|$)", 1))).alias("net_text"),
+        tx.html_text(r["tr"]).alias("row_text"),
+        F.when(r["tr"].contains("left_tit"), _anchor_of(r["tds"])).alias("anchor_text"),
+    ))
 
 
 def _facts(r: Column) -> Column:

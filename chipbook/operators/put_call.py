@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from chipbook.functions import text as tx
 from chipbook.functions.formats import local_date
 from chipbook.operators.common import explode_array, keep_if
-from chipbook.functions.numbers import (count_ok, ratio_ok, strict_count,
-                                        strict_date, strict_ratio)
-from chipbook.schemas import PC_COUNTS, PC_FIELDS, PC_RATIOS
+from chipbook.functions.numbers import clean_number, parse_count, parse_date, parse_ratio
+from chipbook.schemas import PC_COUNTS, PC_FIELDS
 from chipbook.sources.landing import with_text
 
 SOURCE = "put_call"
@@ -100,18 +99,26 @@ def _cell(fragment: Column) -> Column:
                     tx.trim_ws(tx.html_text(tx.inner(fragment))).alias("text"))
 
 
-def _row(fragment: Column) -> Column:
-    cells = F.transform(tx.elements(tx.inner(fragment), "t[dh]", r"</tr\s*>"), _cell)
+def _row_cells(fragment: Column) -> Column:
+    return F.transform(tx.elements(tx.inner(fragment), "t[dh]", r"</tr\s*>"), _cell)
+
+
+def _row(cells: Column) -> Column:
     is_header = (F.size(cells) > 0) & F.forall(cells, lambda c: c["tag"] == "th")
     return F.struct(is_header.alias("is_header"),
                     F.transform(cells, lambda c: c["text"]).alias("cells"))
 
 
 def html_tables(text: Column) -> Column:
-    """Every <table> in document order as an array of rows of cell texts."""
+    """Every <table> in document order as an array of rows of cell texts.
+
+    The cells of a row are built once (an inner transform) and then read
+    twice, for the header flag and the texts.
+    """
     clean = tx.strip_comments(text)
-    return F.transform(tx.elements(clean, "table"),
-                       lambda t: F.transform(tx.elements(tx.inner(t), "tr"), _row))
+    return F.transform(
+        tx.elements(clean, "table"),
+        lambda t: F.transform(F.transform(tx.elements(tx.inner(t), "tr"), _row_cells), _row))
 
 
 def _data_rows_of(rows: Column) -> Column:
@@ -146,15 +153,21 @@ def _named(cells: Column) -> Column:
     return F.struct(*[F.get(cells, i).alias(name) for i, name in enumerate(TEXT_FIELDS)])
 
 
+def _cleaned(r: Column) -> Column:
+    """The seven texts trimmed, with the numbers' ',' separators removed."""
+    out = [tx.trim_ws(r["date_text"]).alias("date")]
+    out += [clean_number(r[f"{n}_text"]).alias(n) for n in PC_FIELDS[1:]]
+    return F.struct(*out)
+
+
 def _typed(r: Column, i: Column) -> Column:
-    vals = {"date": strict_date(r["date_text"])}
+    """Typed values of one cleaned row and whether every value is acceptable."""
+    vals = {"date": parse_date(r["date"])}
     ok = vals["date"].isNotNull()
-    for name in PC_COUNTS:
-        vals[name] = strict_count(r[f"{name}_text"])
-        ok = ok & count_ok(r[f"{name}_text"])
-    for name in PC_RATIOS:
-        vals[name] = strict_ratio(r[f"{name}_text"])
-        ok = ok & ratio_ok(r[f"{name}_text"])
+    for name in PC_FIELDS[1:]:
+        cast = parse_count if name in PC_COUNTS else parse_ratio
+        vals[name] = cast(r[name])
+        ok = ok & ((F.coalesce(r[name], F.lit("")) == "") | vals[name].isNotNull())
     return F.struct(i.cast("int").alias("row_idx"),
                     *[vals[n].alias(n) for n in PC_FIELDS], ok.alias("ok"))
 
@@ -172,7 +185,7 @@ def parse_put_call(landed: DataFrame) -> DataFrame:
     text_rows = (F.when(F.col("format") == "html", F.transform("html_rows", _named))
                  .when(F.col("width_ok"), F.transform("fields", _named)))
     df = df.withColumn("text_rows", text_rows)
-    df = df.withColumn("typed", F.transform("text_rows", _typed))
+    df = df.withColumn("typed", F.transform(F.transform("text_rows", _cleaned), _typed))
     df = df.withColumn("values_ok", F.forall("typed", lambda t: t["ok"]))
     df = df.withColumn("max_date", F.array_max(F.transform("typed", lambda t: t["date"])))
     df = df.withColumn("local_date", local_date(F.col("fetched_at")))

@@ -156,6 +156,8 @@ def archive_batch(landed: DataFrame, products: DataFrame, force: bool = False,
     win = win.select("date", "w.fetched_at", "w.page_id")
     if start is not None:
         win = win.where(F.col("date") >= F.lit(start).cast("date"))
+    checkpoint_root(landed.sparkSession)
+    win = win.checkpoint(eager=True)
     enable_charsets(landed.sparkSession)
     body = (landed.where(F.col("source") == pos.SOURCE).select("page_id", "body")
             .join(bounded_broadcast(win.select("page_id")), "page_id", "left_semi")
