@@ -16,9 +16,12 @@ per page and product with partial aggregates, which also collapses copies
 of a landed file before the shuffle.
 """
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from chipbook.functions import markup
 from chipbook.functions import text as tx
 from chipbook.functions.formats import is_weekend, local_date
 from chipbook.functions.numbers import lenient_int
@@ -115,13 +118,40 @@ def positions_pages(landed: DataFrame) -> DataFrame:
     return with_text(landed.where(F.col("source") == SOURCE))
 
 
-def parse_positions(landed: DataFrame) -> DataFrame:
-    """Every landed positions row with page_date, local_date, weekend flag and row facts."""
+BLOCK_ROW = T.ArrayType(T.StructType([
+    T.StructField("value_cells", T.IntegerType()),
+    T.StructField("has_font", T.BooleanType()),
+    T.StructField("net_text", T.StringType()),
+    T.StructField("row_text", T.StringType()),
+    T.StructField("anchor_text", T.StringType()),
+]))
+
+
+def tree_block_rows(text: Column) -> Column:
+    """12bk rows read from a forgiving HTML tree (for nested or unclosed markup)."""
+    read = markup.shipped(markup.block_rows)
+    keys = ["value_cells", "has_font", "net_text", "row_text", "anchor_text"]
+
+    @F.pandas_udf(BLOCK_ROW)
+    def rows(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [dict(zip(keys, r)) for r in read(t)])
+
+    return rows(text)
+
+
+def parse_positions(landed: DataFrame, tree: bool = False) -> DataFrame:
+    """Every landed positions row with page_date, local_date, weekend flag and row facts.
+
+    With `tree`, the 12bk rows come from a forgiving HTML tree instead of the
+    regular expressions: slower (Python per page), but it reads nested
+    tables and cells or rows left open.
+    """
     df = positions_pages(landed)
     df = df.withColumn("page_date", page_date(F.col("text")))
     df = df.withColumn("local_date", local_date(F.col("fetched_at")))
     df = df.withColumn("is_weekend", is_weekend(F.col("local_date")))
-    df = df.withColumn("rows", block_rows(F.col("text")))
+    rows = tree_block_rows(F.col("text")) if tree else block_rows(F.col("text"))
+    df = df.withColumn("rows", rows)
     df = df.withColumn("anchors", F.transform("rows", lambda r: r["anchor_text"]))
     return df.withColumn("facts", F.transform("rows", _facts))
 
@@ -261,11 +291,20 @@ def page_rows_of(blocks: DataFrame) -> DataFrame:
                      "is_weekend")
 
 
-def position_page_rows(landed: DataFrame, products: DataFrame) -> DataFrame:
-    blocks = blocks_of(parse_positions(landed), products)
+def position_page_rows(landed: DataFrame, products: DataFrame, tree: bool = False) -> DataFrame:
+    blocks = blocks_of(parse_positions(landed, tree), products)
     return page_rows_of(blocks).drop("is_weekend")
 
 
+def broken_markup_positions(landed: DataFrame, products: DataFrame) -> DataFrame:
+    """Position rows read through the forgiving HTML tree, with every page rule applied.
+
+    On well-formed pages this equals position_page_rows; on pages with
+    nested tables or cells and rows left open it follows the tree.
+    """
+    return position_page_rows(landed, products, tree=True)
+
+
 def role_label_audit(landed: DataFrame, products: DataFrame) -> DataFrame:
     blocks = blocks_of(parse_positions(landed), products)
     roles = [F.struct(F.lit(role).alias("role"),

@@ -13,9 +13,12 @@ arrays; copies of a landed file are collapsed with `distinct` on the small
 extracted rows, which combines map-side before its one shuffle.
 """
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from chipbook.functions import markup
 from chipbook.functions import text as tx
 from chipbook.functions.formats import local_date
 from chipbook.operators.common import explode_array, keep_if
@@ -147,6 +150,53 @@ def with_html(pages: DataFrame) -> DataFrame:
             .withColumn("data_rows", F.size(picked).cast("int")))
 
 
+GRID_ROWS = T.ArrayType(T.StructType([
+    T.StructField("table_idx", T.IntegerType()),
+    T.StructField("row_idx", T.IntegerType()),
+    T.StructField("is_header", T.BooleanType()),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+]))
+
+
+def grid_rows(text: Column) -> Column:
+    """Every table of each page laid out as a grid (sections and spans expanded)."""
+    grids = markup.shipped(markup.page_grids)
+
+    def one(t):
+        return [{"table_idx": ti, "row_idx": ri, "is_header": h, "cells": cells}
+                for ti, g in enumerate(grids(t)) for ri, (h, cells) in enumerate(g)]
+
+    @F.pandas_udf(GRID_ROWS)
+    def rows(texts: pd.Series) -> pd.Series:
+        return texts.map(one)
+
+    return rows(text)
+
+
+def span_table_rows(landed: DataFrame) -> DataFrame:
+    """HTML put/call tables as grids: <thead> rows and leading all-<th> rows are headers,
+    and a cell spanning rows or columns fills every slot it covers."""
+    df = keep_if(with_format(put_call_pages(landed)), F.col("format") == "html")
+    df = explode_array(df.withColumn("g", grid_rows(F.col("text"))), F.col("g"), "k", "r",
+                       "page_id")
+    return df.select("page_id", "r.table_idx", "r.row_idx", "r.is_header", "r.cells").distinct()
+
+
+def span_table_pick(landed: DataFrame) -> DataFrame:
+    """The data table of each HTML page picked over the grids, with its typed rows' count."""
+    grids = span_table_rows(landed)
+    tables = grids.groupBy("page_id", "table_idx").agg(
+        F.sort_array(F.collect_list(F.struct("row_idx", "is_header", "cells"))).alias("rows"))
+    tables = tables.withColumn("data", _data_rows_of(F.col("rows")))
+    picked = tables.where(F.col("data").isNotNull()).groupBy("page_id").agg(
+        F.min_by(F.struct("table_idx", F.size("data").alias("n")), "table_idx").alias("p"))
+    pages = keep_if(with_format(put_call_pages(landed)), F.col("format") == "html")
+    pages = pages.select("page_id").distinct()
+    return pages.join(picked, "page_id", "left").select(
+        "page_id", F.col("p.table_idx").cast("int").alias("data_table"),
+        F.col("p.n").cast("int").alias("data_rows"))
+
+
 # ------------------------------------------------------------------ typing
 
 def _named(cells: Column) -> Column:

@@ -88,6 +88,14 @@ def data_table_pick(spark, folder):
     return pc.data_table_pick(landed(spark, folder))
 
 
+def put_call_span_tables(spark, folder):
+    return pc.span_table_rows(landed(spark, folder))
+
+
+def put_call_span_pick(spark, folder):
+    return pc.span_table_pick(landed(spark, folder))
+
+
 def put_call_page_rows(spark, folder):
     return pc.put_call_page_rows(landed(spark, folder))
 
@@ -181,6 +189,10 @@ def position_page_rows(spark, folder):
     return pos.position_page_rows(landed(spark, folder), products(spark, folder))
 
 
+def broken_markup_positions(spark, folder):
+    return pos.broken_markup_positions(landed(spark, folder), products(spark, folder))
+
+
 def role_label_audit(spark, folder):
     return pos.role_label_audit(landed(spark, folder), products(spark, folder))
 
