@@ -58,13 +58,12 @@ def _apply(spark, stored, batch, keys, columns, target):
 def put_call_batch_fn(spark, initial: DataFrame, target: str, rejects_path: str):
     """foreachBatch body of the put/call stream."""
     def run(pages: DataFrame, batch_id: int) -> None:
-        pages = pages.persist()
+        facts = pc.page_facts(pages).persist()
         stored = _current(spark, target, initial, PC_FIELDS)
-        batch = pc.batch(pages, force=False).drop("row_idx")
+        batch = pc.batch(pages, force=False, facts=facts).drop("row_idx")
         _apply(spark, stored, batch, jobs.PC_KEYS, PC_FIELDS, target)
-        jobs.write_side(_new_rejects(spark, rj.put_call_rejects(pages), rejects_path),
-                        rejects_path)
-        pages.unpersist()
+        jobs.write_side(_new_rejects(spark, pc.rejects_of(facts), rejects_path), rejects_path)
+        facts.unpersist()
     return run
 
 
@@ -76,14 +75,14 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
 
     def run(pages: DataFrame, batch_id: int) -> None:
         pages = pages.persist()
-        parsed = pos.parse_positions(pages)
+        parsed = pos.page_facts(pages).persist()
         stored = _current(spark, target, initial, columns)
         batch = pos.batch(parsed, products, force=False, parsed=True)
         _apply(spark, stored, batch, jobs.POS_KEYS, columns, target)
         archive = (jobs.read_stored(spark, archive_path, jobs.ARCHIVE_COLUMNS + ["page_id"],
                                     bookkeeping=False)
                    if jobs.table_exists(spark, archive_path) else initial_archive)
-        landed_pages = jobs.archive_batch(pages, products)
+        landed_pages = jobs.archive_batch(pages, products, facts=parsed)
         jobs.write_merged(spark, jobs.merge_archive(archive, landed_pages), landed_pages,
                           archive_path)
         blocks = pos.blocks_of(parsed, products)
@@ -95,6 +94,7 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
             seen = spark.read.parquet(audit_path).select("page_id").distinct()
             audit = audit.join(seen, "page_id", "left_anti")
         jobs.write_side(audit, audit_path)
+        parsed.unpersist()
         pages.unpersist()
     return run
 

@@ -109,3 +109,15 @@ def test_against_duckdb(spark, data_dir, folder_name, query):
     want = sorted((tuple(normal(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
     got = sorted((tuple(normal(v) for v in r) for r in fn(spark, path).collect()), key=repr)
     assert got == want
+
+
+def test_tree_path_agrees_on_well_formed_pages(spark, data_dir):
+    path = folder_path(data_dir, "sf0.01")
+    tree = {tuple(r) for r in folder.broken_markup_positions(spark, path).collect()}
+    regex = {tuple(r) for r in folder.position_page_rows(spark, path).collect()}
+    assert tree == regex
+    grid = {(r.page_id, r.table_idx, r.row_idx, r.is_header, tuple(r.cells))
+            for r in folder.put_call_span_tables(spark, path).collect()}
+    rows = {(r.page_id, r.table_idx, r.row_idx, r.is_header, tuple(r.cells))
+            for r in folder.html_table_rows(spark, path).collect()}
+    assert grid == rows
