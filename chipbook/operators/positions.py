@@ -285,7 +285,8 @@ def with_page_status(blocks: DataFrame) -> DataFrame:
 def page_rows_of(blocks: DataFrame) -> DataFrame:
     """Rows of accepted pages with retail_net; the four nets of a row sum to zero."""
     ok = with_page_status(blocks).where("page_ok")
-    retail = -(F.col("prop_net") + F.col("itf_net") + F.col("foreign_net"))
+    total = F.try_add(F.try_add(F.col("prop_net"), F.col("itf_net")), F.col("foreign_net"))
+    retail = F.try_subtract(F.lit(0).cast("bigint"), total)
     return ok.select("page_id", "fetched_at", F.col("page_date").alias("date"), "product",
                      "prop_net", "itf_net", "foreign_net", retail.alias("retail_net"),
                      "is_weekend")

@@ -17,7 +17,7 @@ from chipbook.operators import put_call as pc
 from chipbook.operators import report as rp
 from chipbook.plans import jobs
 from chipbook.plans import rejects as rj
-from chipbook.schemas import PC_FIELDS, POSITION_HISTORY, POSITION_VALUES
+from chipbook.schemas import PC_FIELDS, POSITION_HISTORY, POSITION_VALUES, REJECTS
 from chipbook.sources import landing
 from chipbook.sources.stored import read_table
 
@@ -250,7 +250,11 @@ def position_backfill(spark, folder, start=None):
 # ------------------------------------------------------------ both sources
 
 def page_rejects(spark, folder, force=False):
-    return rj.page_rejects(landed(spark, folder), products(spark, folder), force)
+    """Write the quarantine list as a side table in a fresh folder and return it."""
+    path = f"{jobs.run_folder(spark, 'page_rejects')}/rejects"
+    jobs.write_side(rj.page_rejects(landed(spark, folder), products(spark, folder), force), path,
+                    mode="overwrite")
+    return spark.read.schema(REJECTS).parquet(path)
 
 
 def reject_reason_summary(spark, folder, force=False):
@@ -325,8 +329,11 @@ def snapshot_export(spark, folder):
 
 
 def json_records_export(spark, folder):
+    """Write every stored position row as JSON lines in a fresh folder and return them."""
     pos_df = table(spark, folder, "position_history")
-    return rp.json_records(pos_df, pos_df.columns)
+    path = f"{jobs.run_folder(spark, 'json_records_export')}/position_history.jsonl"
+    rp.write_json_lines(rp.json_records(pos_df, pos_df.columns), path)
+    return spark.read.text(path).withColumnRenamed("value", "json")
 
 
 def daily_report(spark, folder, as_of=None):
