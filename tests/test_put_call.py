@@ -111,3 +111,15 @@ def test_page_views(spark):
     tables = sorted((r.table_idx, r.row_idx, r.is_header) for r in
                     pc.html_table_rows(landed).collect())
     assert tables == [(0, 0, False), (1, 0, False), (1, 1, False)]
+
+
+def test_pages_from_a_folder_of_raw_files(spark, tmp_path):
+    from chipbook.sources.landing import read_landing_files
+    (tmp_path / "a.csv").write_bytes(COMMA.encode("utf-8"))
+    (tmp_path / "b.csv").write_bytes(COMMA.replace("Daily put/call statistics",
+                                                   "臺指選擇權").encode("big5"))
+    landed = read_landing_files(spark, str(tmp_path), "put_call")
+    facts = pc.page_facts(landed).select("page_id", "typed").collect()
+    assert len(facts) == 2 and len({r.page_id for r in facts}) == 2
+    assert all(tuple(r.typed[0])[1:8] == ROW for r in facts)
+    assert sorted(r.charset for r in pc.put_call_pages(landed).collect()) == ["big5", "utf-8"]
