@@ -24,6 +24,7 @@ from chipbook.operators import put_call as pc
 from chipbook.plans import jobs
 from chipbook.plans import rejects as rj
 from chipbook.schemas import LANDED_PAGES, PC_FIELDS, POSITION_HISTORY, REJECTS
+from chipbook.sources.landing import spread
 
 
 def landing_stream(spark: SparkSession, landing: str, source: str = None,
@@ -58,7 +59,7 @@ def _apply(spark, stored, batch, keys, columns, target):
 def put_call_batch_fn(spark, initial: DataFrame, target: str, rejects_path: str):
     """foreachBatch body of the put/call stream."""
     def run(pages: DataFrame, batch_id: int) -> None:
-        facts = pc.page_facts(pages).persist()
+        facts = pc.page_facts(spread(pages)).persist()
         stored = _current(spark, target, initial, PC_FIELDS)
         batch = pc.batch(pages, force=False, facts=facts).drop("row_idx")
         _apply(spark, stored, batch, jobs.PC_KEYS, PC_FIELDS, target)
@@ -74,7 +75,7 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
     columns = POSITION_HISTORY.fieldNames()
 
     def run(pages: DataFrame, batch_id: int) -> None:
-        pages = pages.persist()
+        pages = spread(pages).persist()
         parsed = pos.page_facts(pages).persist()
         stored = _current(spark, target, initial, columns)
         batch = pos.batch(parsed, products, force=False, parsed=True)
@@ -102,7 +103,7 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
 def reject_batch_fn(spark, products: DataFrame, rejects_path: str):
     """foreachBatch body of the reject stream: append each rejected page once."""
     def run(pages: DataFrame, batch_id: int) -> None:
-        rejects = rj.page_rejects(pages, products)
+        rejects = rj.page_rejects(spread(pages), products)
         jobs.write_side(_new_rejects(spark, rejects, rejects_path), rejects_path)
     return run
 
