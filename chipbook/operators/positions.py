@@ -373,7 +373,8 @@ def position_revisions(landed: DataFrame, products: DataFrame) -> DataFrame:
             .select("product", "date", "pages", "versions"))
 
 
-def archive_reparse(archive: DataFrame, products: DataFrame) -> DataFrame:
+def archive_reparse(archive: DataFrame, products: DataFrame,
+                    with_fetch: bool = False) -> DataFrame:
     """Positions re-derived from archived pages, no weekend rule."""
     df = archive.select(
         F.col("date").alias("archive_date"), F.col("fetched_at"),
@@ -386,5 +387,21 @@ def archive_reparse(archive: DataFrame, products: DataFrame) -> DataFrame:
     df = df.withColumn("facts", F.transform("rows", _facts))
     keyed = df.select("page_id", "archive_date").distinct()
     rows = page_rows_of(blocks_of(df, products))
+    extra = ["fetched_at"] if with_fetch else []
     return rows.join(keyed, "page_id").select(
-        "archive_date", "date", "product", "prop_net", "itf_net", "foreign_net", "retail_net")
+        "archive_date", "date", "product", "prop_net", "itf_net", "foreign_net", "retail_net",
+        *extra)
+
+
+def archive_reparse_batch(archive: DataFrame, products: DataFrame) -> DataFrame:
+    """Re-derived positions as a merge batch: one row per product and printed date.
+
+    When archived pages of different dates print the same date, the one
+    fetched last wins, then the later archive date.
+    """
+    rows = archive_reparse(archive, products, with_fetch=True)
+    order = F.struct("fetched_at", "archive_date", "prop_net", "itf_net", "foreign_net",
+                     "retail_net")
+    win = rows.groupBy("product", "date").agg(F.max(order).alias("w"))
+    return win.select("date", "product", "w.prop_net", "w.itf_net", "w.foreign_net",
+                      "w.retail_net", "w.fetched_at")

@@ -219,6 +219,19 @@ def archive_reparse(spark, folder):
     return pos.archive_reparse(table(spark, folder, "page_archive"), products(spark, folder))
 
 
+def archive_reparse_diff(spark, folder):
+    """What re-deriving every archived page would do to the stored positions history.
+
+    The same per-key statuses as position_history_diff, with the re-derived
+    rows of the archive as the batch: keys whose stored nets the current
+    rules would change show as 'modified'.
+    """
+    stored = table(spark, folder, "position_history")
+    batch = pos.archive_reparse_batch(table(spark, folder, "page_archive"),
+                                      products(spark, folder))
+    return mg.history_diff(stored, batch, jobs.POS_KEYS, POSITION_VALUES)
+
+
 def raw_page_archive(spark, folder, force=False):
     """The archive after merging the accepted pages of the landing table."""
     merged = jobs.merge_archive(table(spark, folder, "page_archive"),

@@ -143,3 +143,22 @@ def test_audits_and_texts(spark):
     rec = rp.json_records(positions(spark, [MTX]), POSITION_HISTORY.fieldNames()).first().json
     assert rec == ('{"date":"2025-04-18","product":"mtx","prop_net":-1500,"itf_net":200,'
                    '"foreign_net":-3000,"retail_net":4300}')
+
+
+def test_archive_reparse_diff(spark):
+    from chipbook.operators import positions as pos
+    from chipbook.schemas import PAGE_ARCHIVE
+    from conftest import products_df
+    from test_positions import BLOCK, page
+    archive = spark.createDataFrame(
+        [(D(2025, 4, 18), page(BLOCK), ts("2025-04-18 08:00:00")),
+         (D(2025, 4, 21), page(BLOCK, "日期2025/04/18"), ts("2025-04-21 08:00:00")),
+         (D(2025, 4, 22), "<p>查無資料</p>", ts("2025-04-22 08:00:00"))], PAGE_ARCHIVE)
+    batch = pos.archive_reparse_batch(archive, products_df(spark)).collect()
+    assert [(r.date, r.product, r.retail_net) for r in batch] == [(D(2025, 4, 18), "mtx", 4300)]
+    assert batch[0].fetched_at == ts("2025-04-21 08:00:00").astimezone().replace(tzinfo=None)
+    stored = positions(spark, [(D(2025, 4, 18), "mtx", -1500, 200, -3000, 4299),
+                               (D(2025, 4, 17), "mtx", 1, 1, 1, -3)])
+    diff = {(r.date, r.status) for r in mg.history_diff(
+        stored, pos.archive_reparse_batch(archive, products_df(spark)), KEYS, VALUES).collect()}
+    assert diff == {(D(2025, 4, 18), "modified"), (D(2025, 4, 17), "kept")}
