@@ -8,6 +8,7 @@ from test_positions import BLOCK, FRIDAY, MTX, page, row
 from test_put_call import FRESH
 
 
+# Every page, figure and product row here is made up for the test.
 def test_grid_expands_sections_and_spans():
     html = """<table><thead><tr><th colspan="2">a</th><th>b</th></tr></thead>
     <tbody><tr><td rowspan="2">x</td><td>1</td><td>2</td></tr>

@@ -13,6 +13,7 @@ from conftest import ts
 D = dt.date
 
 
+# Every page, figure and product row here is made up for the test.
 def positions(spark, rows):
     return spark.createDataFrame(rows, POSITION_HISTORY)
 

@@ -5,6 +5,7 @@ import datetime as dt
 from chipbook.operators import positions as pos
 from conftest import landed_df, products_df
 
+# Every page, figure and product row here is made up for the test.
 FRIDAY = "2025-04-18 08:00:00"
 SATURDAY = "2025-04-19 02:00:00"
 CELLS = '<td align="right" nowrap>0</td>' * 12

@@ -6,6 +6,7 @@ from chipbook.operators import put_call as pc
 from chipbook.plans import rejects as rj
 from conftest import landed_df
 
+# Every page, figure and product row here is made up for the test.
 FRESH = "2025-04-18 08:00:00"
 ROW = (dt.date(2025, 4, 18), 120000, 100000, 120.0, 90500, 100000, 90.5)
 

@@ -13,6 +13,7 @@ from test_put_call import COMMA
 D = dt.date
 
 
+# Every page, figure and product row here is made up for the test.
 def put_call_pages():
     later = COMMA.replace('"120,000"', '"7"')
     return [
