@@ -112,6 +112,17 @@ def write_side(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def append_new(spark: SparkSession, df: DataFrame, path: str, keys) -> None:
+    """Append the rows whose keys the side table at `path` does not hold yet.
+
+    Re-running a job, or replaying a micro-batch, therefore adds nothing twice.
+    """
+    if table_exists(spark, path):
+        seen = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
+        df = df.join(seen, keys, "left_anti")
+    write_side(df.dropDuplicates(keys), path)
+
+
 def _counts(stored: DataFrame, batch: DataFrame, keys, values, target: str) -> dict:
     """Upsert counts, computed before the write (the lazy plan reads the target)."""
     row = mg.upsert_counts(mg.history_diff(stored, batch, keys, values), target).first()
@@ -133,7 +144,7 @@ def put_call_ingest(spark: SparkSession, landed: DataFrame, stored: DataFrame,
     batch = pc.batch(landed, force, start, facts=facts).drop("row_idx").checkpoint(eager=True)
     counts = _counts(stored, batch, PC_KEYS, PC_COLUMNS[1:], "pc_history")
     merge_into(spark, stored, batch, PC_KEYS, PC_COLUMNS, target)
-    write_side(pc.rejects_of(facts, force), rejects_path)
+    append_new(spark, pc.rejects_of(facts, force), rejects_path, ["page_id"])
     return counts
 
 
@@ -197,13 +208,15 @@ def position_ingest(spark: SparkSession, landed: DataFrame, products: DataFrame,
     pages = archive_batch(landed, products, force, start, facts=parsed)
     write_merged(spark, merge_archive(archive, pages), pages, archive_path)
     blocks = pos.blocks_of(parsed, products)
-    write_side(pos.page_status(parsed, blocks, force).where(F.col("reason").isNotNull())
-               .select(*REJECTS.fieldNames()), rejects_path)
-    audit = audit_rows(blocks)
-    write_side(audit, audit_path)
+    append_new(spark, pos.page_status(parsed, blocks, force).where(F.col("reason").isNotNull())
+               .select(*REJECTS.fieldNames()), rejects_path, ["page_id"])
+    append_new(spark, audit_rows(blocks), audit_path, AUDIT_KEYS)
     return counts
 
 
+AUDIT_KEYS = ["page_id", "product", "role"]
+
+
 def audit_rows(blocks: DataFrame) -> DataFrame:
     roles = [F.struct(F.lit(role).alias("role"),
                       F.col("dealer_row" if role == "prop" else f"{role}_row").alias("row_idx"),

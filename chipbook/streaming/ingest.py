@@ -43,14 +43,6 @@ def _current(spark, target, initial, columns):
     return mg.with_bookkeeping(initial)
 
 
-def _new_rejects(spark, rejects: DataFrame, path: str) -> DataFrame:
-    """Rejects whose page_id is not in the rejects table yet (one row per page)."""
-    if jobs.table_exists(spark, path):
-        seen = spark.read.schema(REJECTS).parquet(path).select("page_id")
-        rejects = rejects.join(seen, "page_id", "left_anti")
-    return rejects.dropDuplicates(["page_id"])
-
-
 def _apply(spark, stored, batch, keys, columns, target):
     fresh = mg.later_than_stored(stored, batch, keys)
     jobs.merge_into(spark, stored, fresh, keys, columns, target)
@@ -63,7 +55,7 @@ def put_call_batch_fn(spark, initial: DataFrame, target: str, rejects_path: str)
         stored = _current(spark, target, initial, PC_FIELDS)
         batch = pc.batch(pages, force=False, facts=facts).drop("row_idx")
         _apply(spark, stored, batch, jobs.PC_KEYS, PC_FIELDS, target)
-        jobs.write_side(_new_rejects(spark, pc.rejects_of(facts), rejects_path), rejects_path)
+        jobs.append_new(spark, pc.rejects_of(facts), rejects_path, ["page_id"])
         facts.unpersist()
     return run
 
@@ -88,13 +80,8 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
                           archive_path)
         blocks = pos.blocks_of(parsed, products)
         status = pos.page_status(parsed, blocks).where(F.col("reason").isNotNull())
-        jobs.write_side(_new_rejects(spark, status.select(*REJECTS.fieldNames()),
-                                     rejects_path), rejects_path)
-        audit = jobs.audit_rows(blocks)
-        if jobs.table_exists(spark, audit_path):
-            seen = spark.read.parquet(audit_path).select("page_id").distinct()
-            audit = audit.join(seen, "page_id", "left_anti")
-        jobs.write_side(audit, audit_path)
+        jobs.append_new(spark, status.select(*REJECTS.fieldNames()), rejects_path, ["page_id"])
+        jobs.append_new(spark, jobs.audit_rows(blocks), audit_path, jobs.AUDIT_KEYS)
         parsed.unpersist()
         pages.unpersist()
     return run
@@ -104,7 +91,7 @@ def reject_batch_fn(spark, products: DataFrame, rejects_path: str):
     """foreachBatch body of the reject stream: append each rejected page once."""
     def run(pages: DataFrame, batch_id: int) -> None:
         rejects = rj.page_rejects(spread(pages), products)
-        jobs.write_side(_new_rejects(spark, rejects, rejects_path), rejects_path)
+        jobs.append_new(spark, rejects, rejects_path, ["page_id"])
     return run
 
 

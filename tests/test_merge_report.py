@@ -163,3 +163,36 @@ def test_archive_reparse_diff(spark):
     diff = {(r.date, r.status) for r in mg.history_diff(
         stored, pos.archive_reparse_batch(archive, products_df(spark)), KEYS, VALUES).collect()}
     assert diff == {(D(2025, 4, 18), "modified"), (D(2025, 4, 17), "kept")}
+
+
+def test_ingest_twice_changes_nothing(spark, tmp_path):
+    from chipbook.schemas import PAGE_ARCHIVE
+    from conftest import landed_df, products_df
+    from test_positions import BLOCK, FRIDAY, page
+    from test_put_call import COMMA, FRESH
+    pages = landed_df(spark, [(1, "put_call", FRESH, COMMA), (2, "put_call", FRESH, "junk"),
+                              (3, "positions", FRIDAY, page(BLOCK)),
+                              (4, "positions", FRIDAY, page(BLOCK.replace("外資", "x")))])
+    root = str(tmp_path)
+    pc0 = spark.createDataFrame([], PC_HISTORY)
+    pos0 = positions(spark, [])
+    arch0 = spark.createDataFrame([], PAGE_ARCHIVE)
+    snapshots = []
+    for _ in range(2):
+        pc_now = (jobs.read_stored(spark, root + "/pc", PC_HISTORY.fieldNames())
+                  if jobs.table_exists(spark, root + "/pc") else pc0)
+        counts = jobs.put_call_ingest(spark, pages, pc_now, root + "/pc", root + "/rejects")
+        pos_now = (jobs.read_stored(spark, root + "/pos", POSITION_HISTORY.fieldNames())
+                   if jobs.table_exists(spark, root + "/pos") else pos0)
+        arch_now = (jobs.read_stored(spark, root + "/arch", jobs.ARCHIVE_COLUMNS + ["page_id"],
+                                     bookkeeping=False)
+                    if jobs.table_exists(spark, root + "/arch") else arch0)
+        jobs.position_ingest(spark, pages, products_df(spark), pos_now, arch_now, root + "/pos",
+                             root + "/arch", root + "/rejects", root + "/audit")
+        snapshots.append([sorted(map(tuple, spark.read.parquet(root + "/" + t).collect()), key=repr)
+                          for t in ("pc", "pos", "arch", "rejects", "audit")])
+        snapshots[-1].append(counts)
+    assert snapshots[0][:5] == snapshots[1][:5]
+    assert snapshots[0][5] == {"target": "pc_history", "written": 1, "inserted": 1, "modified": 0}
+    assert snapshots[1][5] == {"target": "pc_history", "written": 1, "inserted": 0, "modified": 0}
+    assert len(snapshots[1][3]) == 1 and len(snapshots[1][4]) == 1
