@@ -196,3 +196,22 @@ def test_ingest_twice_changes_nothing(spark, tmp_path):
     assert snapshots[0][5] == {"target": "pc_history", "written": 1, "inserted": 1, "modified": 0}
     assert snapshots[1][5] == {"target": "pc_history", "written": 1, "inserted": 0, "modified": 0}
     assert len(snapshots[1][3]) == 1 and len(snapshots[1][4]) == 1
+
+
+def test_backfill_from_a_start_date(spark, tmp_path):
+    from conftest import landed_df
+    from test_put_call import COMMA
+    two_days = COMMA + '2025/4/17,"5","6",1.0,"7","8",2.0\n'
+    pages = landed_df(spark, [(1, "put_call", "2025-06-01 08:00:00", two_days)])
+    stored = spark.createDataFrame([(D(2025, 4, 17), 1, 1, 1.0, 1, 1, 1.0),
+                                    (D(2025, 4, 18), 1, 1, 1.0, 1, 1, 1.0)], PC_HISTORY)
+    jobs.put_call_ingest(spark, pages, stored, str(tmp_path / "pc"), str(tmp_path / "rej"),
+                         force=True, start="2025-04-18")
+    got = {r.date: (r.put_volume, r.page_id) for r in
+           jobs.read_stored(spark, str(tmp_path / "pc"), PC_HISTORY.fieldNames()).collect()}
+    assert got == {D(2025, 4, 17): (1, None), D(2025, 4, 18): (120000, 1)}
+    jobs.put_call_ingest(spark, pages, stored, str(tmp_path / "pc2"), str(tmp_path / "rej2"))
+    stale = {r.date: r.page_id for r in
+             jobs.read_stored(spark, str(tmp_path / "pc2"), PC_HISTORY.fieldNames()).collect()}
+    assert stale == {D(2025, 4, 17): None, D(2025, 4, 18): None}
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "rej2")).collect()] == ["stale"]
