@@ -215,3 +215,16 @@ def test_backfill_from_a_start_date(spark, tmp_path):
              jobs.read_stored(spark, str(tmp_path / "pc2"), PC_HISTORY.fieldNames()).collect()}
     assert stale == {D(2025, 4, 17): None, D(2025, 4, 18): None}
     assert [r.reason for r in spark.read.parquet(str(tmp_path / "rej2")).collect()] == ["stale"]
+
+
+def test_global_rank_matches_a_sorted_list(spark):
+    rows = [(D(2020, 1, 1 + i % 28), "mtx" if i % 3 else "imtx", i, 0, 0, -i) for i in range(300)]
+    pos = positions(spark, rows)
+    df = lt.latest_positions(pos, None)
+    ranked = sorted(df.collect(), key=lambda r: r.rank)
+    assert [r.rank for r in ranked] == list(range(1, 301))
+    keys = [(r.date, r.product) for r in ranked]
+    assert keys == sorted(keys, key=lambda k: (-k[0].toordinal(), k[1]))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_part" in line for line in windows)
