@@ -15,7 +15,7 @@ def col_values(spark, values, fn, dtype="string"):
 
 def test_lenient_integer(spark):
     cases = {"1,234": 1234, "-1,234": -1234, "(1,234)": 1234, "12.5": 125, "１２": 12,
-             "−5": 5, "": 0, None: 0, "N/A": 0, "-": None, "1-2": None, "--5": None,
+             "\u22125": 5, "": 0, None: 0, "N/A": 0, "-": None, "1-2": None, "--5": None,
              "99999999999999999999": None, "-9223372036854775808": -9223372036854775808}
     got = col_values(spark, list(cases), numbers.lenient_int)
     assert got == list(cases.values())
@@ -67,6 +67,6 @@ def test_html_text_decodes_entities(spark):
 
 
 def test_trim_matches_python_strip(spark):
-    samples = ["\t x 　", "\x1c y\x1f", "﻿ z", "\xa0w "]
+    samples = ["\t x \u3000", "\x1c y\x1f", "\ufeff z", "\xa0w\u2029"]
     got = col_values(spark, samples, text.trim_ws)
     assert got == [s.strip() for s in samples]

@@ -35,7 +35,7 @@ def test_three_formats_give_the_same_row(spark):
 
 
 def test_variations_that_keep_the_row(spark):
-    bom_crlf = "﻿" + COMMA.replace("\n", "\r\n\r\n  \r\n")
+    bom_crlf = "\ufeff" + COMMA.replace("\n", "\r\n\r\n  \r\n")
     th_header = HTML.replace("<tr><td>日期</td>", "<tr><th>x</th></tr><tr><td>日期</td>")
     second_table = HTML + "<table><tr><td>2025/4/17</td><td>1</td></tr></table>"
     upper = HTML.replace("<td>", "<TD align='right'>").replace("</td>", "</TD>")
@@ -98,7 +98,7 @@ def test_keep_last_write_orders_by_fetch_then_page_then_row(spark):
 
 
 def test_page_views(spark):
-    page = "﻿title\n日期,a\n\n2025/4/18,\"1,000\",2,3,4,5,6\n"
+    page = "\ufefftitle\n日期,a\n\n2025/4/18,\"1,000\",2,3,4,5,6\n"
     landed = landed_df(spark, [(1, "put_call", FRESH, page), (2, "put_call", FRESH, HTML)])
     assert {(r.page_id, r.format) for r in pc.page_format_route(landed).collect()} == {
         (1, "delimited"), (2, "html")}
