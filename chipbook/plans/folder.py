@@ -37,14 +37,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # ------------------------------------------------------------ landing
 
 def decode_landed_pages(spark, folder):
+    """One row per landed file with its text: UTF-8 when valid, else Big5."""
     return landing.decode_landed_pages(landed(spark, folder))
 
 
 def landing_dedupe(spark, folder):
+    """How many copies of each landed file arrived."""
     return landing.landing_dedupe(landed(spark, folder))
 
 
 def local_date_clock(spark, folder):
+    """Exchange-local (UTC+8) date and clock of every page's fetch."""
     df = landed(spark, folder).select("page_id", "fetched_at").distinct()
     return df.select("page_id", local_date(F.col("fetched_at")).alias("local_date"),
                      local_clock(F.col("fetched_at")).alias("local_clock"))
@@ -53,42 +56,52 @@ def local_date_clock(spark, folder):
 # ------------------------------------------------------------ put/call
 
 def page_format_route(spark, folder):
+    """Whether each put/call page is HTML or delimited text."""
     return pc.page_format_route(landed(spark, folder))
 
 
 def page_clean_lines(spark, folder):
+    """The trimmed, non-blank lines of every delimited put/call page."""
     return pc.page_clean_lines(landed(spark, folder))
 
 
 def date_token_test(spark, folder):
+    """The first token of each clean line and whether it is shaped like a date."""
     return pc.date_token_test(landed(spark, folder))
 
 
 def preamble_skip(spark, folder):
+    """The index of the first data line of each delimited page (NULL: no_date_row)."""
     return pc.preamble_skip(landed(spark, folder))
 
 
 def field_split(spark, folder):
+    """The fields of every data line, split by the page's separator (quote-aware commas or white space)."""
     return pc.field_split(landed(spark, folder))
 
 
 def width_check(spark, folder):
+    """Field count of the first data line, the longest line, and whether the page is seven wide."""
     return pc.width_check(landed(spark, folder))
 
 
 def put_call_delimited_rows(spark, folder):
+    """The seven named texts of each data line of well-formed delimited pages."""
     return pc.put_call_delimited_rows(landed(spark, folder))
 
 
 def html_table_rows(spark, folder):
+    """Every table of each HTML put/call page as ordered rows of cell texts."""
     return pc.html_table_rows(landed(spark, folder))
 
 
 def data_table_pick(spark, folder):
+    """Which table of each HTML page holds the figures, and how many data rows it has."""
     return pc.data_table_pick(landed(spark, folder))
 
 
 def put_call_span_tables(spark, folder):
+    """HTML put/call tables laid out as grids, header sections and spanning cells expanded."""
     return pc.span_table_rows(landed(spark, folder))
 
 
@@ -97,22 +110,27 @@ def put_call_span_pick(spark, folder):
 
 
 def put_call_page_rows(spark, folder):
+    """Typed put/call rows of every page that passes the format and value rules."""
     return pc.put_call_page_rows(landed(spark, folder))
 
 
 def freshness_gate(spark, folder):
+    """Each page's newest date against its fetch date in exchange time."""
     return pc.freshness_gate(landed(spark, folder))
 
 
 def keep_last_write(spark, folder, force=False):
+    """The winning page and row of every trading date among accepted pages."""
     return pc.keep_last_write(landed(spark, folder), force)
 
 
 def put_call_dry_run(spark, folder, force=False):
+    """Every row the put/call job would write, writing nothing."""
     return pc.dry_run(landed(spark, folder), force)
 
 
 def put_call_revisions(spark, folder):
+    """Trading dates whose figures differ between pages (revised preliminary figures)."""
     return pc.put_call_revisions(landed(spark, folder))
 
 
@@ -121,6 +139,7 @@ def pc_batch(spark, folder, force=False, start=None):
 
 
 def pc_history_diff(spark, folder, force=False):
+    """What the put/call merge does to each stored date: inserted, modified, unchanged or kept."""
     stored = table(spark, folder, "pc_history")
     return mg.history_diff(stored, pc_batch(spark, folder, force), jobs.PC_KEYS, PC_FIELDS[1:])
 
@@ -150,58 +169,72 @@ def products(spark, folder):
 
 
 def position_page_date(spark, folder):
+    """The date printed on each positions page."""
     return pos.position_page_date(landed(spark, folder))
 
 
 def position_block_rows(spark, folder):
+    """The ordered 12bk rows of each positions page with their value cells and texts."""
     return pos.position_block_rows(landed(spark, folder))
 
 
 def product_anchor_find(spark, folder):
+    """The product name that opens each block."""
     return pos.product_anchor_find(landed(spark, folder))
 
 
 def lenient_integer(spark, folder):
+    """Printed net open interest texts turned into integers by the lenient rule."""
     return pos.lenient_integer(landed(spark, folder))
 
 
 def net_value_pick(spark, folder):
+    """The net value of every 12bk row and whether it defaulted to zero."""
     return pos.net_value_pick(landed(spark, folder))
 
 
 def weekend_gate(spark, folder):
+    """Whether each positions page was fetched on a weekend in exchange time."""
     return pos.weekend_gate(landed(spark, folder))
 
 
 def product_code_join(spark, folder):
+    """Blocks of dictionary products with their product codes."""
     return pos.product_code_join(landed(spark, folder), products(spark, folder))
 
 
 def role_block_assign(spark, folder):
+    """Dealer, trust and foreign rows of each kept block, by position."""
     return pos.role_block_assign(landed(spark, folder), products(spark, folder))
 
 
 def role_pivot(spark, folder):
+    """The three institutional nets of each page and product."""
     return pos.role_pivot(landed(spark, folder), products(spark, folder))
 
 
 def position_page_rows(spark, folder):
+    """Institutional and retail net positions per accepted page and product."""
     return pos.position_page_rows(landed(spark, folder), products(spark, folder))
 
 
 def broken_markup_positions(spark, folder):
+    """The same rows read through a forgiving HTML tree, for broken or nested markup."""
     return pos.broken_markup_positions(landed(spark, folder), products(spark, folder))
 
 
 def role_label_audit(spark, folder):
+    """Rows whose position in a block does not match their role label."""
     return pos.role_label_audit(landed(spark, folder), products(spark, folder))
 
 
 def defaulted_value_audit(spark, folder):
+    """Role values that silently became zero, with the cause."""
     return pos.defaulted_value_audit(landed(spark, folder), products(spark, folder))
 
 
 def position_revisions(spark, folder):
+    """Product days whose nets differ between pages (corrections)."""
     return pos.position_revisions(landed(spark, folder), products(spark, folder))
 
 
@@ -210,12 +243,14 @@ def position_batch(spark, folder, force=False, start=None):
 
 
 def position_history_diff(spark, folder, force=False):
+    """What the positions merge does to each stored product and date."""
     stored = table(spark, folder, "position_history")
     return mg.history_diff(stored, position_batch(spark, folder, force), jobs.POS_KEYS,
                            POSITION_VALUES)
 
 
 def archive_reparse(spark, folder):
+    """Positions re-derived from the archived pages."""
     return pos.archive_reparse(table(spark, folder, "page_archive"), products(spark, folder))
 
 
@@ -271,14 +306,17 @@ def page_rejects(spark, folder, force=False):
 
 
 def reject_reason_summary(spark, folder, force=False):
+    """Rejected pages per source and reason, and their share."""
     return rj.reject_reason_summary(landed(spark, folder), products(spark, folder), force)
 
 
 def fetch_retry_stats(spark, folder):
+    """Per source and exchange day, polls until that day's figures appeared."""
     return rj.fetch_retry_stats(landed(spark, folder), products(spark, folder))
 
 
 def upsert_counts(spark, folder, force=False):
+    """Records written, inserted and modified by both merges."""
     a = mg.upsert_counts(pc_history_diff(spark, folder, force), "pc_history")
     b = mg.upsert_counts(position_history_diff(spark, folder, force), "position_history")
     return a.unionByName(b)
@@ -287,56 +325,69 @@ def upsert_counts(spark, folder, force=False):
 # ------------------------------------------------------------ stored tables
 
 def stored_table_read(spark, folder):
+    """The stored put/call history with its declared schema."""
     return table(spark, folder, "pc_history")
 
 
 def key_filter(spark, folder, product=None, date=None):
+    """Stored positions of one product, one date, both or neither."""
     return lt.filter_keys(table(spark, folder, "position_history"), product=product, date=date)
 
 
 def latest_put_call(spark, folder, n=1):
+    """The newest N put/call rows with their rank."""
     return lt.latest_put_call(table(spark, folder, "pc_history"), n)
 
 
 def latest_positions(spark, folder, n=1, product=None):
+    """The newest N positions of one product or all, with their rank."""
     return lt.latest_positions(table(spark, folder, "position_history"), n, product)
 
 
 def latest_per_product(spark, folder):
+    """The newest stored row of every product."""
     return lt.latest_per_product(table(spark, folder, "position_history"))
 
 
 def archive_lookup(spark, folder, date=None):
+    """The archived page of an exact date, or the newest one."""
     return lt.archive_lookup(table(spark, folder, "page_archive"), date)
 
 
 def table_preview(spark, folder, name="pc_history"):
+    """The five newest rows of a stored table as JSON records."""
     return rp.table_preview(table(spark, folder, name))
 
 
 def duplicate_key_audit(spark, folder):
+    """Keys held by more than one stored row, with their distinct versions."""
     return rp.duplicate_key_audit(table(spark, folder, "pc_history"),
                                   table(spark, folder, "position_history"))
 
 
 def net_sum_audit(spark, folder):
+    """Stored position rows whose retail net does not balance the other three."""
     return rp.net_sum_audit(table(spark, folder, "position_history"))
 
 
 def retail_net_derive(spark, folder):
+    """Retail net derived as the negated sum of the institutional nets."""
     return rp.retail_net_derive(table(spark, folder, "position_history"))
 
 
 def institutional_total(spark, folder):
+    """The three institutions' net open interest together."""
     return rp.institutional_total(table(spark, folder, "position_history"))
 
 
 def latest_snapshot(spark, folder):
+    """The newest put/call, mtx and imtx rows side by side, each on its own."""
     return lt.latest_snapshot(table(spark, folder, "pc_history"),
                               table(spark, folder, "position_history"))
 
 
 def snapshot_export(spark, folder):
+    """The snapshot as one JSON document."""
     return rp.snapshot_export(table(spark, folder, "pc_history"),
                               table(spark, folder, "position_history"))
 
@@ -357,14 +408,17 @@ def daily_report(spark, folder, as_of=None):
 
 
 def signed_count_text(spark, folder):
+    """Stored nets as signed counts with thousands separators."""
     return rp.signed_count_text(table(spark, folder, "position_history"))
 
 
 def ratio_text(spark, folder):
+    """Stored ratios with exactly two decimals."""
     return rp.ratio_texts(table(spark, folder, "pc_history"))
 
 
 def date_label(spark, folder):
+    """Trading dates labelled as the report prints them."""
     return rp.date_labels(table(spark, folder, "position_history"))
 
 
