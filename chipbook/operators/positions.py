@@ -339,20 +339,18 @@ def page_status(parsed: DataFrame, blocks: DataFrame, force: bool = False) -> Da
     return df.withColumn("reason", reason.cast("string"))
 
 
-def accepted_rows(landed_or_parsed: DataFrame, products: DataFrame, force: bool = False,
-                  parsed: bool = False) -> DataFrame:
-    """Rows of accepted pages, weekend pages dropped unless forced."""
-    p = landed_or_parsed if parsed else parse_positions(landed_or_parsed)
-    rows = page_rows_of(blocks_of(p, products))
+def accepted_rows(parsed: DataFrame, products: DataFrame, force: bool = False) -> DataFrame:
+    """Rows of accepted pages (of `parse_positions` output), weekend pages dropped unless forced."""
+    rows = page_rows_of(blocks_of(parsed, products))
     if not force:
         rows = rows.where(~F.col("is_weekend"))
     return rows.drop("is_weekend")
 
 
-def batch(landed: DataFrame, products: DataFrame, force: bool = False, start=None,
-          parsed: bool = False) -> DataFrame:
-    """One row per product and date: latest fetched_at, then greatest page_id."""
-    rows = accepted_rows(landed, products, force, parsed)
+def batch(parsed: DataFrame, products: DataFrame, force: bool = False, start=None) -> DataFrame:
+    """The merge batch of parsed pages: per product and date, the row of the accepted page
+    with the latest fetched_at, then the greatest page_id."""
+    rows = accepted_rows(parsed, products, force)
     order = F.struct("fetched_at", "page_id", "prop_net", "itf_net", "foreign_net",
                      "retail_net")
     win = rows.groupBy("product", "date").agg(F.max(order).alias("w"))

@@ -239,7 +239,8 @@ def position_revisions(spark, folder):
 
 
 def position_batch(spark, folder, force=False, start=None):
-    return pos.batch(landed(spark, folder), products(spark, folder), force, start)
+    return pos.batch(pos.parse_positions(landed(spark, folder)), products(spark, folder), force,
+                     start)
 
 
 def position_history_diff(spark, folder, force=False):

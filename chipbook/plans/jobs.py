@@ -158,10 +158,8 @@ def archive_batch(landed: DataFrame, products: DataFrame, force: bool = False,
     then are their bodies decoded, through a size-checked broadcast
     semi-join, so page bodies are not shuffled.
     """
-    if facts is None:
-        rows = pos.accepted_rows(landed, products, force)
-    else:
-        rows = pos.accepted_rows(facts, products, force, parsed=True)
+    parsed = pos.parse_positions(landed) if facts is None else facts
+    rows = pos.accepted_rows(parsed, products, force)
     pages = rows.select("page_id", "fetched_at", "date").distinct()
     win = pages.groupBy("date").agg(F.max(F.struct("fetched_at", "page_id")).alias("w"))
     win = win.select("date", "w.fetched_at", "w.page_id")
@@ -202,7 +200,7 @@ def position_ingest(spark: SparkSession, landed: DataFrame, products: DataFrame,
     """
     checkpoint_root(spark)
     parsed = pos.page_facts(landed).checkpoint(eager=True)
-    batch = pos.batch(parsed, products, force, start, parsed=True).checkpoint(eager=True)
+    batch = pos.batch(parsed, products, force, start).checkpoint(eager=True)
     counts = _counts(stored, batch, POS_KEYS, POS_COLUMNS[2:], "position_history")
     merge_into(spark, stored, batch, POS_KEYS, POS_COLUMNS, target)
     pages = archive_batch(landed, products, force, start, facts=parsed)

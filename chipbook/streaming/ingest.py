@@ -70,7 +70,7 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
         pages = spread(pages).persist()
         parsed = pos.page_facts(pages).persist()
         stored = _current(spark, target, initial, columns)
-        batch = pos.batch(parsed, products, force=False, parsed=True)
+        batch = pos.batch(parsed, products, force=False)
         _apply(spark, stored, batch, jobs.POS_KEYS, columns, target)
         archive = (jobs.read_stored(spark, archive_path, jobs.ARCHIVE_COLUMNS + ["page_id"],
                                     bookkeeping=False)

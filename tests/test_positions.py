@@ -31,7 +31,7 @@ def page_rows(spark, pages, force=False):
     prods = products_df(spark)
     rows = {(r.page_id, r.product): (r.date, r.product, r.prop_net, r.itf_net, r.foreign_net,
                                      r.retail_net)
-            for r in pos.accepted_rows(landed, prods, force).collect()}
+            for r in pos.accepted_rows(pos.parse_positions(landed), prods, force).collect()}
     parsed = pos.parse_positions(landed)
     status = pos.page_status(parsed, pos.blocks_of(parsed, prods), force)
     reasons = {r.page_id: r.reason for r in status.collect() if r.reason}
