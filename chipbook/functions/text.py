@@ -98,7 +98,8 @@ def html_text(c: Column) -> Column:
 
 def strip_comments(c: Column) -> Column:
     """Remove HTML comments (an unclosed comment runs to the end)."""
-    return F.regexp_replace(c, r"(?s)<!--.*?(?:-->|$)", "")
+    return F.when(c.contains("<!--"), F.regexp_replace(c, r"(?s)<!--.*?(?:-->|$)", "")) \
+        .otherwise(c)
 
 
 def start_tag(fragment: Column) -> Column:
@@ -133,11 +134,19 @@ def elements(c: Column, tag: str, stops: str = "") -> Column:
     """Fragments of every `tag` element, each from its start tag to (not incl.) its end.
 
     An element ends at its own end tag, at the next start tag of the same
-    name, or at one of the extra `stops` (a regex alternation), whichever
-    comes first; unclosed elements therefore still yield their content.
+    name, or at one of the extra `stops` (a regex alternation whose branches
+    all begin with '<'), whichever comes first; unclosed elements therefore
+    still yield their content. The body is matched as possessive runs of
+    non-'<' text, testing the stops only at each '<', so a match is linear
+    in its length and never backtracks.
     """
-    stop = rf"<{tag}\b|</{tag}\s*>" + (f"|{stops}" if stops else "") + "|$"
-    return F.regexp_extract_all(c, F.lit(rf"(?is)<{tag}\b[^>]*>.*?(?={stop})"), 0)
+    alts = [rf"{tag}\b", rf"/{tag}\s*>"]
+    for branch in filter(None, stops.split("|")):
+        if not branch.startswith("<"):
+            raise ValueError(f"stop {branch!r} must begin with '<'")
+        alts.append(branch[1:])
+    body = r"(?:[^<]++|<(?!" + "|".join(alts) + r"))*+"
+    return F.regexp_extract_all(c, F.lit(rf"(?is)<{tag}\b[^>]*+>" + body), 0)
 
 
 def inner(fragment: Column) -> Column:
