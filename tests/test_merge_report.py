@@ -228,3 +228,14 @@ def test_global_rank_matches_a_sorted_list(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_part" in line for line in windows)
+
+
+def test_command_line_passes_options(spark, data_dir):
+    import os
+    from chipbook.__main__ import parse_args, run
+    path = os.path.join(data_dir, "sf0.001")
+    df = run(spark, parse_args(["latest_positions", path, "--n", "3", "--product", "mtx"]))
+    rows = df.collect()
+    assert len(rows) <= 3 and {r.product for r in rows} <= {"mtx"}
+    report = run(spark, parse_args(["daily_report", path, "--as-of", "2025-04-18 07:05:09"]))
+    assert report.first().report.startswith("📊 期貨籌碼報告 (15:05:09)")
