@@ -27,15 +27,32 @@ class Node:
         self.children = []
 
     def text(self):
-        return "".join(c if isinstance(c, str) else c.text() for c in self.children)
+        """All text below this node in document order (iterative: no depth limit)."""
+        out, stack = [], [iter(self.children)]
+        while stack:
+            for c in stack[-1]:
+                if isinstance(c, str):
+                    out.append(c)
+                else:
+                    stack.append(iter(c.children))
+                    break
+            else:
+                stack.pop()
+        return "".join(out)
 
     def find_all(self, tag, inside_tables=True):
-        for c in self.children:
-            if isinstance(c, Node):
-                if c.tag == tag:
-                    yield c
-                if inside_tables or c.tag != "table":
-                    yield from c.find_all(tag, inside_tables)
+        """Descendants named `tag` in document order (iterative: no depth limit)."""
+        stack = [iter(self.children)]
+        while stack:
+            for c in stack[-1]:
+                if isinstance(c, Node):
+                    if c.tag == tag:
+                        yield c
+                    if inside_tables or c.tag != "table":
+                        stack.append(iter(c.children))
+                        break
+            else:
+                stack.pop()
 
     def classes(self):
         return (self.attrs.get("class") or "").split()

@@ -55,7 +55,9 @@ def _clean_lines(text: Column) -> Column:
     return F.filter(F.transform(lines, tx.trim_ws), lambda s: s != "")
 
 
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A field is a quoted run ('""' inside stands for '"') or anything up to the next comma.
+# Possessive runs keep the match linear and its loop shallow on very long fields.
+_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _unquote(f: Column) -> Column:

@@ -70,3 +70,17 @@ def test_trim_matches_python_strip(spark):
     samples = ["\t x \u3000", "\x1c y\x1f", "\ufeff z", "\xa0w\u2029"]
     got = col_values(spark, samples, text.trim_ws)
     assert got == [s.strip() for s in samples]
+
+
+def test_huge_pages_neither_overflow_nor_slow_down(spark):
+    from chipbook.functions import markup
+    from chipbook.operators import put_call
+    # Made-up oversized inputs: one table of 60,000 rows and one 200,000-digit quoted field.
+    table = "<table>" + "".join(f"<tr><td>{i}</td></tr>" for i in range(60000)) + "</table>"
+    line = '2025/4/18,"' + "1" * 200000 + '",2,3,4,5,6'
+    df = spark.createDataFrame([(table, line)], "t string, l string")
+    got = df.select(F.size(text.elements(F.col("t"), "tr")),
+                    F.size(put_call.split_comma(F.col("l")))).first()
+    assert tuple(got) == (60000, 7)
+    deep = "<table><tr class='12bk'><td>" + "<b>" * 5000 + "x</td></tr></table>"
+    assert markup.block_rows(deep)[0][3] == "x"
