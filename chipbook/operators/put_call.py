@@ -43,7 +43,8 @@ def put_call_pages(landed: DataFrame) -> DataFrame:
 
 def with_format(pages: DataFrame) -> DataFrame:
     """Route each page: 'html' when its probe starts with '<' or holds '<table'."""
-    probe = F.lower(F.substring(tx.lstrip_ws(F.col("text")), 1, PROBE_CHARS))
+    lead = F.length(F.regexp_extract(F.col("text"), r"(?U)^" + tx.WS + "*", 0))
+    probe = F.lower(F.substring(F.col("text"), lead + 1, F.lit(PROBE_CHARS)))
     is_html = probe.startswith("<") | probe.contains("<table")
     return pages.withColumn("format", F.when(is_html, "html").otherwise("delimited"))
 

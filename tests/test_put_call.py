@@ -124,3 +124,13 @@ def test_pages_from_a_folder_of_raw_files(spark, tmp_path):
     assert len(facts) == 2 and len({r.page_id for r in facts}) == 2
     assert all(tuple(r.typed[0])[1:8] == ROW for r in facts)
     assert sorted(r.charset for r in pc.put_call_pages(landed).collect()) == ["big5", "utf-8"]
+
+
+def test_format_probe_edges(spark):
+    pages = [(1, "put_call", FRESH, "\t\n " * 3000 + "<p>x</p>"),
+             (2, "put_call", FRESH, "\ufeffx <TABLE>"),
+             (3, "put_call", FRESH, "x" * 4096 + "<table>"),
+             (4, "put_call", FRESH, "x" * 4090 + "<table>"),
+             (5, "put_call", FRESH, "")]
+    got = {r.page_id: r.format for r in pc.page_format_route(landed_df(spark, pages)).collect()}
+    assert got == {1: "html", 2: "html", 3: "delimited", 4: "html", 5: "delimited"}
