@@ -186,7 +186,7 @@ def span_table_rows(landed: DataFrame) -> DataFrame:
 
 
 def span_table_pick(landed: DataFrame) -> DataFrame:
-    """The data table of each HTML page picked over the grids, with its typed rows' count."""
+    """The data table of each HTML page picked over the grids, with its number of data rows."""
     grids = span_table_rows(landed)
     tables = grids.groupBy("page_id", "table_idx").agg(
         F.sort_array(F.collect_list(F.struct("row_idx", "is_header", "cells"))).alias("rows"))
