@@ -408,6 +408,12 @@ def daily_report(spark, folder, as_of=None):
     return rp.daily_report(pc_df, pos_df, as_of)
 
 
+def report_replay(spark, folder):
+    """The report of every mtx trading day, each table read as of that day."""
+    return rp.report_replay(table(spark, folder, "pc_history"),
+                            table(spark, folder, "position_history"))
+
+
 def signed_count_text(spark, folder):
     """Stored nets as signed counts with thousands separators."""
     return rp.signed_count_text(table(spark, folder, "position_history"))

@@ -239,3 +239,39 @@ def test_command_line_passes_options(spark, data_dir):
     assert len(rows) <= 3 and {r.product for r in rows} <= {"mtx"}
     report = run(spark, parse_args(["daily_report", path, "--as-of", "2025-04-18 07:05:09"]))
     assert report.first().report.startswith("📊 期貨籌碼報告 (15:05:09)")
+
+
+def test_report_replay_reads_each_table_as_of_the_day(spark):
+    pc = spark.createDataFrame([(D(2025, 1, d), 1, 1, float(d), 1, 1, float(d)) for d in (1, 3, 5)],
+                               PC_HISTORY)
+    pos = positions(spark, [(D(2025, 1, 2), "mtx", 1, 1, 1, -3), (D(2025, 1, 3), "mtx", 2, 2, 2, -6),
+                            (D(2025, 1, 6), "mtx", 3, 3, 3, -9), (D(2025, 1, 4), "imtx", 0, 0, 7, -7)])
+    snaps = {r.date: r for r in lt.replay_snapshots(pc, pos).collect()}
+    assert sorted(snaps) == [D(2025, 1, 2), D(2025, 1, 3), D(2025, 1, 6)]
+    assert [snaps[d].pc_ratio.date for d in sorted(snaps)] == [D(2025, 1, 1), D(2025, 1, 3),
+                                                              D(2025, 1, 5)]
+    assert [snaps[d].imtx for d in sorted(snaps)][:2] == [None, None]
+    assert snaps[D(2025, 1, 6)].imtx.retail_net == -7
+    reports = {r.date: r.report for r in rp.report_replay(pc, pos).collect()}
+    assert reports[D(2025, 1, 6)].splitlines()[:3] == [
+        "📊 期貨籌碼報告 (15:05:00)", "日期：2025/01/06 (Mon)", "🧮 PC ratio 未平倉比：5.00"]
+    assert "微台：-7" in reports[D(2025, 1, 6)].splitlines()
+
+
+def test_report_replay_against_plain_rules(spark, data_dir):
+    import os
+    import duckdb
+    path = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    pcs = con.sql(f"select date, pc_oi_ratio from '{path}/pc_history.parquet'").fetchall()
+    pos = con.sql(f"select date, product, retail_net from '{path}/position_history.parquet'").fetchall()
+    from chipbook.plans import folder
+    got = {r.date: r.report for r in folder.report_replay(spark, path).collect()}
+    mtx_days = sorted({d for d, p, _ in pos if p == "mtx"})
+    assert sorted(got) == mtx_days
+    for d in mtx_days:
+        earlier = [(x, r) for x, r in pcs if x <= d]
+        best = max(x for x, _ in earlier) if earlier else None
+        ratios = {r for x, r in earlier if x == best}
+        line = got[d].splitlines()[2]
+        assert any(line.endswith("–" if r is None else f"{r:.2f}") for r in ratios) or not earlier
