@@ -339,18 +339,23 @@ def page_status(parsed: DataFrame, blocks: DataFrame, force: bool = False) -> Da
     return df.withColumn("reason", reason.cast("string"))
 
 
-def accepted_rows(parsed: DataFrame, products: DataFrame, force: bool = False) -> DataFrame:
-    """Rows of accepted pages (of `parse_positions` output), weekend pages dropped unless forced."""
-    rows = page_rows_of(blocks_of(parsed, products))
+def accepted_rows(parsed: DataFrame, products: DataFrame, force: bool = False,
+                  blocks: DataFrame = None) -> DataFrame:
+    """Rows of accepted pages (of `parse_positions` output), weekend pages dropped unless forced.
+
+    `blocks` may pass in `blocks_of(parsed, products)` when it is already at hand.
+    """
+    rows = page_rows_of(blocks_of(parsed, products) if blocks is None else blocks)
     if not force:
         rows = rows.where(~F.col("is_weekend"))
     return rows.drop("is_weekend")
 
 
-def batch(parsed: DataFrame, products: DataFrame, force: bool = False, start=None) -> DataFrame:
+def batch(parsed: DataFrame, products: DataFrame, force: bool = False, start=None,
+          blocks: DataFrame = None) -> DataFrame:
     """The merge batch of parsed pages: per product and date, the row of the accepted page
     with the latest fetched_at, then the greatest page_id."""
-    rows = accepted_rows(parsed, products, force)
+    rows = accepted_rows(parsed, products, force, blocks)
     order = F.struct("fetched_at", "page_id", "prop_net", "itf_net", "foreign_net",
                      "retail_net")
     win = rows.groupBy("product", "date").agg(F.max(order).alias("w"))

@@ -151,7 +151,7 @@ def put_call_ingest(spark: SparkSession, landed: DataFrame, stored: DataFrame,
 # ------------------------------------------------------------ positions
 
 def archive_batch(landed: DataFrame, products: DataFrame, force: bool = False,
-                  start=None, facts: DataFrame = None) -> DataFrame:
+                  start=None, facts: DataFrame = None, blocks: DataFrame = None) -> DataFrame:
     """Accepted positions pages, one per page date: latest fetched_at, then page_id.
 
     The winners (one row per date) are found on the extracted facts; only
@@ -159,7 +159,7 @@ def archive_batch(landed: DataFrame, products: DataFrame, force: bool = False,
     semi-join, so page bodies are not shuffled.
     """
     parsed = pos.parse_positions(landed) if facts is None else facts
-    rows = pos.accepted_rows(parsed, products, force)
+    rows = pos.accepted_rows(parsed, products, force, blocks)
     pages = rows.select("page_id", "fetched_at", "date").distinct()
     win = pages.groupBy("date").agg(F.max(F.struct("fetched_at", "page_id")).alias("w"))
     win = win.select("date", "w.fetched_at", "w.page_id")
@@ -200,15 +200,17 @@ def position_ingest(spark: SparkSession, landed: DataFrame, products: DataFrame,
     """
     checkpoint_root(spark)
     parsed = pos.page_facts(landed).checkpoint(eager=True)
-    batch = pos.batch(parsed, products, force, start).checkpoint(eager=True)
+    # One row per page and product block; used by the batch, the archive, rejects and audit.
+    blocks = pos.blocks_of(parsed, products).persist()
+    batch = pos.batch(parsed, products, force, start, blocks).checkpoint(eager=True)
     counts = _counts(stored, batch, POS_KEYS, POS_COLUMNS[2:], "position_history")
     merge_into(spark, stored, batch, POS_KEYS, POS_COLUMNS, target)
-    pages = archive_batch(landed, products, force, start, facts=parsed)
+    pages = archive_batch(landed, products, force, start, facts=parsed, blocks=blocks)
     write_merged(spark, merge_archive(archive, pages), pages, archive_path)
-    blocks = pos.blocks_of(parsed, products)
     append_new(spark, pos.page_status(parsed, blocks, force).where(F.col("reason").isNotNull())
                .select(*REJECTS.fieldNames()), rejects_path, ["page_id"])
     append_new(spark, audit_rows(blocks), audit_path, AUDIT_KEYS)
+    blocks.unpersist()
     return counts
 
 

@@ -70,18 +70,19 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
         pages = spread(pages).persist()
         parsed = pos.page_facts(pages).persist()
         stored = _current(spark, target, initial, columns)
-        batch = pos.batch(parsed, products, force=False)
+        blocks = pos.blocks_of(parsed, products).persist()
+        batch = pos.batch(parsed, products, force=False, blocks=blocks)
         _apply(spark, stored, batch, jobs.POS_KEYS, columns, target)
         archive = (jobs.read_stored(spark, archive_path, jobs.ARCHIVE_COLUMNS + ["page_id"],
                                     bookkeeping=False)
                    if jobs.table_exists(spark, archive_path) else initial_archive)
-        landed_pages = jobs.archive_batch(pages, products, facts=parsed)
+        landed_pages = jobs.archive_batch(pages, products, facts=parsed, blocks=blocks)
         jobs.write_merged(spark, jobs.merge_archive(archive, landed_pages), landed_pages,
                           archive_path)
-        blocks = pos.blocks_of(parsed, products)
         status = pos.page_status(parsed, blocks).where(F.col("reason").isNotNull())
         jobs.append_new(spark, status.select(*REJECTS.fieldNames()), rejects_path, ["page_id"])
         jobs.append_new(spark, jobs.audit_rows(blocks), audit_path, jobs.AUDIT_KEYS)
+        blocks.unpersist()
         parsed.unpersist()
         pages.unpersist()
     return run
