@@ -45,10 +45,6 @@ def lenient_int(c: Column) -> Column:
             .when(kept.rlike("^-?[0-9]+$"), kept.try_cast("bigint")))
 
 
-def _blank(c: Column) -> Column:
-    return c.isNull() | (trim_ws(c) == "")
-
-
 def clean_number(c: Column) -> Column:
     """A printed number trimmed of white space, with its ',' separators removed."""
     return F.replace(trim_ws(c), F.lit(","), F.lit(""))
@@ -77,20 +73,6 @@ def strict_count(c: Column) -> Column:
     return parse_count(clean_number(c))
 
 
-def count_ok(c: Column) -> Column:
-    """True when strict_count accepts the text (blank counts as a valid NULL)."""
-    return _blank(c) | strict_count(c).isNotNull()
-
-
 def strict_ratio(c: Column) -> Column:
     """A ratio once trimmed and ',' removed; blank or malformed is NULL."""
     return parse_ratio(clean_number(c))
-
-
-def ratio_ok(c: Column) -> Column:
-    return _blank(c) | strict_ratio(c).isNotNull()
-
-
-def strict_date(c: Column) -> Column:
-    """A real calendar date written year/month/day, month and day of 1 or 2 digits."""
-    return parse_date(trim_ws(c))

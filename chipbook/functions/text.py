@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 # White_Space property plus the four ASCII separators U+001C..U+001F.
 WS = r"[\s\x1c-\x1f]"
 _TRIM = r"(?U)^" + WS + r"+|" + WS + r"+$"
-_LSTRIP = r"(?U)^" + WS + r"+"
 
 # Line breaks: CR LF, then any single LF, CR, VT, FF, FS, GS, RS, NEL,
 # LINE SEPARATOR or PARAGRAPH SEPARATOR.
@@ -27,11 +26,6 @@ def trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, _TRIM, "")
 
 
-def lstrip_ws(c: Column) -> Column:
-    """Remove leading Unicode white space; a byte-order mark is not white space."""
-    return F.regexp_replace(c, _LSTRIP, "")
-
-
 def strip_bom(c: Column) -> Column:
     """Remove leading U+FEFF characters."""
     return F.regexp_replace(c, "^\ufeff+", "")
