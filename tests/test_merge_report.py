@@ -275,3 +275,38 @@ def test_report_replay_against_plain_rules(spark, data_dir):
         ratios = {r for x, r in earlier if x == best}
         line = got[d].splitlines()[2]
         assert any(line.endswith("–" if r is None else f"{r:.2f}") for r in ratios) or not earlier
+
+
+def test_position_backfill_from_a_start_date(spark, tmp_path):
+    from chipbook.operators import positions as pos
+    from chipbook.schemas import PAGE_ARCHIVE
+    from conftest import landed_df, products_df
+    from test_positions import BLOCK, page
+    pages = landed_df(spark, [
+        (1, "positions", "2025-04-19 02:00:00", page(BLOCK)),
+        (2, "positions", "2025-04-20 02:00:00", page(BLOCK.replace("-1,500", "9"), "日期2025/04/17"))])
+    stored = positions(spark, [(D(2025, 4, 17), "mtx", 1, 1, 1, -3)])
+    archive = spark.createDataFrame([], PAGE_ARCHIVE)
+    root = str(tmp_path)
+    jobs.position_ingest(spark, pages, products_df(spark), stored, archive, root + "/pos",
+                         root + "/arch", root + "/rej", root + "/audit", force=True,
+                         start="2025-04-18")
+    got = {r.date: (r.prop_net, r.page_id) for r in
+           jobs.read_stored(spark, root + "/pos", POSITION_HISTORY.fieldNames()).collect()}
+    assert got == {D(2025, 4, 17): (1, None), D(2025, 4, 18): (-1500, 1)}
+    dates = [r.date for r in spark.read.parquet(root + "/arch").collect()]
+    assert dates == [D(2025, 4, 18)]
+    assert pos.batch(pos.parse_positions(pages), products_df(spark)).count() == 0
+
+
+def test_decoding_keeps_the_text_exactly(spark):
+    from chipbook.sources.landing import decode_landed_pages
+    from conftest import landed_df
+    text = "\ufeff日期\r\n 2025/4/18 ,1\r\n"
+    big5 = "臺指選擇權".encode("big5")
+    rows = {r.page_id: (r.charset, r.text) for r in decode_landed_pages(landed_df(spark, [
+        (1, "put_call", "2025-04-18 08:00:00", text),
+        (2, "put_call", "2025-04-18 08:00:00", big5),
+        (2, "put_call", "2025-04-18 08:00:00", big5),
+        (3, "positions", "2025-04-18 08:00:00", b"")])).collect()}
+    assert rows == {1: ("utf-8", text), 2: ("big5", "臺指選擇權"), 3: ("utf-8", "")}
