@@ -121,3 +121,17 @@ def test_tree_path_agrees_on_well_formed_pages(spark, data_dir):
     rows = {(r.page_id, r.table_idx, r.row_idx, r.is_header, tuple(r.cells))
             for r in folder.html_table_rows(spark, path).collect()}
     assert grid == rows
+
+
+def test_table_preview_formats_timestamps_in_utc(spark, data_dir):
+    import json
+    path = folder_path(data_dir, "sf0.01")
+    rows = folder.table_preview(spark, path, name="page_archive").orderBy("rank").collect()
+    want = duckdb.sql(
+        "select date, strftime(timezone('UTC', fetched_at), '%Y-%m-%dT%H:%M:%S.%fZ') "
+        f"from '{path}/page_archive.parquet' order by date desc limit 5").fetchall()
+    assert [r.rank for r in rows] == list(range(1, len(want) + 1))
+    for r, (date, stamp) in zip(rows, want):
+        doc = json.loads(r.record)
+        assert list(doc) == ["date", "html_content", "fetched_at"]
+        assert (doc["date"], doc["fetched_at"]) == (str(date), stamp)
