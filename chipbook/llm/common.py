@@ -1,15 +1,16 @@
 """Small helpers shared by the operators of this package."""
 
-import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chipbook.plans.jobs import checkpoint_root
 
-ALPHANUMERIC = re.compile(r"[^\W_]")
+BYTES_AT_ONCE = 1 << 19  # of text that a task works on at a time, one text at least
 
 
 def reliable(df: DataFrame) -> DataFrame:
@@ -27,6 +28,16 @@ def texts_of(column: pa.Array) -> list:
     return [x or "" for x in column.to_pylist()]
 
 
+def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Parts of the batch with about BYTES_AT_ONCE bytes of text, and the UTF-8 texts of each."""
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy()
+    part = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), batch.num_rows] if batch.num_rows else [0]
+    for a, b in zip(cuts, cuts[1:]):
+        own = batch.slice(a, b - a)
+        yield own, [x or b"" for x in own.column(column).cast(pa.binary()).to_pylist()]
+
+
 def ragged(lengths: np.ndarray) -> np.ndarray:
     """0, 1, ... up to each length, one run after another."""
     ends = np.cumsum(lengths)

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chipbook.llm.common import mixed, ragged, reliable
+from chipbook.llm.common import mixed, ragged, reliable, text_slices
 from chipbook.llm.components import connected_components
 
 BINS, BANDS = 128, 32  # at a similarity of 0.85, one pair in 10^10 shares no bucket
-BYTES_AT_ONCE = 1 << 21
 
 _random = np.random.default_rng(20240229)
 DONORS = _random.integers(0, BINS, (BINS, 4096), dtype=np.uint8)
@@ -79,19 +78,6 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about BYTES_AT_ONCE bytes of text, one text at least."""
-    sizes = np.cumsum([len(x) for x in _bytes(batch.column(column))])
-    part = sizes // BYTES_AT_ONCE
-    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), batch.num_rows]
-    for a, b in zip(cuts, cuts[1:]):
-        yield batch.slice(a, b - a)
-
-
-def _bytes(column: pa.Array) -> list[bytes]:
-    return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
-
-
 def sketches(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, set1 and set2 (a fingerprint of the set, NULL if empty), keys."""
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in
@@ -100,9 +86,9 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _slices(whole, 1) if whole.num_rows else ():
+            for batch, texts in text_slices(whole, "text"):
                 rows = []
-                for x in shingle_sets(_bytes(batch.column(1)), size):
+                for x in shingle_sets(texts, size):
                     rows.append((len(x), int(x.sum().view(np.int64)),
                                  int(np.bitwise_xor.reduce(mixed(x ^ PRIME)).view(np.int64)),
                                  band_keys(x)) if len(x) else (0, None, None, None))
@@ -123,9 +109,9 @@ def confirmed(candidates: DataFrame, docs: DataFrame, size: int, percent: int) -
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _slices(whole, 2) if whole.num_rows else ():
-                left = shingle_sets(_bytes(batch.column(2)), size)
-                texts = _bytes(batch.column(3))
+            for batch, own in text_slices(whole, "text_a"):
+                left = shingle_sets(own, size)
+                texts = [x or b"" for x in batch.column("text_b").cast(pa.binary()).to_pylist()]
                 other = dict(zip(unique := list(dict.fromkeys(texts)), shingle_sets(unique, size)))
                 keep = []
                 for x, text in zip(left, texts):

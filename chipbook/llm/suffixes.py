@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chipbook.llm.common import mixed, ragged, reliable, shuffle_width
+from chipbook.llm.common import mixed, ragged, reliable, shuffle_width, text_slices
 
 GRAM = 16
-BYTES_AT_ONCE = 1 << 21
-BYTES_PER_RANGE = 12 << 20  # of text whose anchors meet in one task; they take about as much
+BYTES_PER_RANGE = 4 << 20  # of text whose anchors meet in one task; they take about as much
 NO_ID = np.iinfo(np.int64).max  # a document without doc_id comes after all others
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -33,14 +32,10 @@ BYTE_HASH = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
 MOST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Parts of the batch with about BYTES_AT_ONCE bytes of text: the part, its bytes and bounds."""
-    texts = [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
-    part = np.cumsum([len(x) for x in texts]) // BYTES_AT_ONCE
-    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(texts)] if texts else [0]
-    for a, b in zip(cuts, cuts[1:]):
-        bounds = np.cumsum([0, *(len(x) for x in texts[a:b])])
-        yield batch.slice(a, b - a), np.frombuffer(b"".join(texts[a:b]), np.uint8), bounds
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batch, each with the bytes of its texts and where those begin and end."""
+    for part, texts in text_slices(batch, "text"):
+        yield part, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
 def _sliding(values: np.ndarray, width: int, of, beyond: np.uint64) -> np.ndarray:
@@ -93,7 +88,7 @@ def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
     """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, data, bounds in _slices(whole, "text"):
+            for batch, data, bounds in _slices(whole):
                 row, place, hashes, around = anchors(data, bounds, size)
                 to = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(to, kind="stable")
@@ -236,7 +231,7 @@ def compared_spans(marked: DataFrame, size: int, ranges: int) -> DataFrame:
     """ref, start and end of repeated strings around the anchors marked for comparison."""
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, data, bounds in _slices(whole, "text"):
+            for batch, data, bounds in _slices(whole):
                 marks = batch.column("marks")
                 row = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy())
                 mark = marks.flatten().to_numpy()
@@ -316,7 +311,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, data, bounds in _slices(whole, "text"):
+            for batch, data, bounds in _slices(whole):
                 rows = []
                 for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     marks, spans = batch.column("marks")[i].values, batch.column("spans")[i].values
