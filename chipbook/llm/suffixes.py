@@ -8,9 +8,9 @@ Which strings repeat is read off a suffix order that no task sorts as a whole:
 2. Only where surroundings differ, mostly at the edges of passages, they are compared. Tasks
    sort the suffixes of their own surroundings and send them as Burrows-Wheeler transforms.
 3. Transforms of equal anchors are merged. The merged order starts as one shard after the
-   other and is refined: each pass deals all suffixes out by the character before them, which
-   sorts them by one more character. Suffixes that `size` passes don't separate share a prefix
-   of that length, an interval of the suffix array; in it all but the smallest doc_id repeat.
+   other and is refined: each pass deals all suffixes out by the characters before them, which
+   sorts them by as many more. Suffixes that `size` characters don't separate share a prefix of
+   that length, an interval of the suffix array; in it all but the smallest doc_id repeat.
 """
 
 from collections.abc import Iterator
@@ -38,6 +38,11 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
         yield part, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
+def spread(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """A range from 0 for each hash, evenly even where small hashes are more common."""
+    return ((mixed(hashes) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+
+
 def _sliding(values: np.ndarray, width: int, of, beyond: np.uint64) -> np.ndarray:
     """of(values[i], ..., values[i + width - 1]) for every i; `beyond` stands past the end."""
     out = np.concatenate([values, np.full(width - 1, beyond)])
@@ -51,6 +56,8 @@ def _sliding(values: np.ndarray, width: int, of, beyond: np.uint64) -> np.ndarra
 def anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """Row, place in its text, hash and hash of the surroundings of every anchor.
 
+    A string of `size` bytes around an anchor holds at least half of what else fits in it on
+    one side. The last 32 bits of the surroundings' hash are those of the two sides alone.
     data: the bytes of several texts, which begin and end at `bounds`.
     """
     n = len(data)
@@ -70,8 +77,14 @@ def anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray
     row = np.searchsorted(bounds, at, side="right") - 1
     start = np.maximum(bounds[row], at - size + GRAM)
     end = np.minimum(bounds[row + 1], at + size)
-    around = mixed((sums[end] - sums[start]) * inverse[start]) + mixed(
-        ((at - start) * 4096 + end - start).astype(np.uint64))
+    half = (size - GRAM) // 2
+
+    def digest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return mixed((sums[b] - sums[a]) * inverse[a] + ((at - a) * 4096 + b - a).astype(np.uint64))
+
+    around = digest(start, end) & np.uint64(0xFFFFFFFF00000000)
+    around |= digest(np.maximum(start, at - half), at + GRAM) & np.uint64(0xFFFF0000)
+    around |= digest(at, np.minimum(end, at + GRAM + half)) & np.uint64(0xFFFF)
     return row, at - bounds[row], grams[at], around
 
 
@@ -90,7 +103,7 @@ def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
         for whole in batches:
             for batch, data, bounds in _slices(whole):
                 row, place, hashes, around = anchors(data, bounds, size)
-                to = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+                to = spread(hashes, ranges)
                 order = np.argsort(to, kind="stable")
                 ends = np.searchsorted(to[order], np.arange(ranges + 1))
                 ref, owner = (batch.column(c).to_numpy() for c in ("ref", "owner"))
@@ -129,6 +142,13 @@ def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
         outer = _firsts(group)
         several = np.add.reduceat(np.isin(np.arange(len(order)), first, assume_unique=True).astype(int), outer) > 1
         open_ = (own == least) & np.repeat(several, np.diff([*outer, len(order)]))
+        # Surroundings that differ from all others on both sides share no string with them.
+        alike = np.zeros(int(open_.sum()), bool)
+        for side in (np.uint64(0xFFFF0000), np.uint64(0xFFFF)):
+            _, which, times = np.unique(mixed(group[open_]) ^ mixed((around[open_] & side) + side),
+                                        return_inverse=True, return_counts=True)
+            alike |= times[which] > 1
+        open_[open_] = alike
         kept = (own > least) | open_
         place = joined("place", np.uint32)[order].astype(np.int64)
         return pa.table([pa.array(joined("ref", np.int64)[doc[order]][kept]),
@@ -181,37 +201,41 @@ def transform(strings: np.ndarray) -> np.ndarray:
     return before[real][order]
 
 
-def merged_intervals(shards: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merges transforms: the row of the joined `shards` at each place of the merged suffix
-    order, and the number of its interval of suffixes with `size` equal first characters."""
-    joined = np.concatenate(shards)
-    n, strings = len(joined), [int((x == 0).sum()) for x in shards]
-    kind = np.uint16 if len(shards) <= 1 << 16 else np.uint32
-    ends = np.repeat(np.arange(len(shards), dtype=kind), strings)
-    shard = np.repeat(np.arange(len(shards), dtype=kind), [len(x) for x in shards])
-    interval = np.zeros(n, np.int64)
-    before = np.empty(n, np.uint8)
-    for _ in range(size):
-        before[np.argsort(shard, kind="stable")] = joined
+def longer_suffixes(shards: list[np.ndarray]) -> np.ndarray:
+    """For each row of the joined transforms the row of the suffix one character longer."""
+    out, base = np.empty(sum(map(len, shards)), np.int32), 0
+    for shard in shards:
+        out[base + np.argsort(shard, kind="stable")] = np.arange(base, base + len(shard))
+        base += len(shard)
+    return out
+
+
+def merged_intervals(joined: np.ndarray, longer: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merges transforms: the row of the `joined` shards at each place of the merged suffix
+    order, and the number of its interval of suffixes with `size` equal first characters.
+
+    A pass deals out by the two characters before each suffix, the first pass by one if
+    `size` is odd. A suffix that reaches the end of its string has an interval of its own.
+    """
+    pairs = joined[longer].astype(np.uint16) << np.uint16(8) | joined
+    alone = (joined == 0) | (joined[longer] == 0)
+    row, interval = np.arange(len(joined), dtype=np.int32), np.zeros(len(joined), np.int32)
+    steps = [(joined, joined == 0, longer)] * (size % 2) + [(pairs, alone, longer[longer])] * (size // 2)
+    for characters, ends, next_row in steps:
+        before = characters[row]
         dealt = np.argsort(before, kind="stable")
-        shard, source, character = shard[dealt], interval[dealt], before[dealt]
-        shard[:len(ends)] = ends
-        new = np.ones(n, bool)
-        new[1:] = (character[1:] != character[:-1]) | (source[1:] != source[:-1])
-        new[:len(ends)] = True
-        interval = np.cumsum(new)
-    return np.argsort(shard, kind="stable"), interval
+        before, row, interval = before[dealt], row[dealt], interval[dealt]
+        new = ends[row]
+        new[1:] |= (before[1:] != before[:-1]) | (interval[1:] != interval[:-1]) | new[:-1]
+        interval = np.cumsum(new, dtype=np.int32)
+        row = next_row[row]
+    return row, interval
 
 
-def suffix_places(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def suffix_places(shards: list[np.ndarray], longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of the joined transforms its string and the characters from there to its end."""
     joined = np.concatenate(shards)
-    sizes = np.array([len(x) for x in shards])
-    base = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    order = np.lexsort((joined, base))
-    longer = np.empty(len(joined), np.int64)  # the row of the suffix one character longer
-    longer[order] = np.arange(len(joined))
-    strings = np.array([int((x == 0).sum()) for x in shards])
+    strings, sizes = (np.array([f(x) for x in shards]) for f in (lambda x: int((x == 0).sum()), len))
     row = ragged(strings) + np.repeat(np.cumsum(sizes) - sizes, strings)
     string, length = np.empty(len(joined), np.int64), np.empty(len(joined), np.int64)
     which, step = np.arange(len(row)), 0
@@ -227,41 +251,46 @@ SHARDS = T.StructType([T.StructField("range", T.IntegerType()),
 SPANS = T.StructType([*(T.StructField(c, T.LongType()) for c in ("ref", "start", "end"))])
 
 
+def surroundings(batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple]:
+    """The strings around the anchors marked for comparison, their anchors' hashes, and
+    the text, document and place that each comes from."""
+    marks = batch.column("marks")
+    row = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy())
+    mark = marks.flatten().to_numpy()
+    row, place = row[mark % 2 == 1], mark[mark % 2 == 1] // 2
+    if len(row):
+        at = place + bounds[row]
+        start = np.maximum(bounds[row], at - size + GRAM)
+        end = np.minimum(bounds[row + 1], at + size)
+        index = start[:, None] + np.arange(2 * size - GRAM)
+        around = np.where(index < end[:, None], data[np.minimum(index, len(data) - 1)] + np.uint8(1), np.uint8(0))
+        gram = np.ascontiguousarray(data[at[:, None] + np.arange(GRAM)]).view(np.uint64)
+        ref, owner = (batch.column(c).to_numpy()[row] for c in ("ref", "owner"))
+        yield around, mixed(gram[:, 0]) + gram[:, 1], ref, owner, start - bounds[row]
+
+
 def compared_spans(marked: DataFrame, size: int, ranges: int) -> DataFrame:
     """ref, start and end of repeated strings around the anchors marked for comparison."""
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, data, bounds in _slices(whole):
-                marks = batch.column("marks")
-                row = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy())
-                mark = marks.flatten().to_numpy()
-                row, place = row[mark % 2 == 1], mark[mark % 2 == 1] // 2
-                if not len(row):
-                    continue
-                at = place + bounds[row]
-                start = np.maximum(bounds[row], at - size + GRAM)
-                end = np.minimum(bounds[row + 1], at + size)
-                index = start[:, None] + np.arange(2 * size - GRAM)
-                around = np.where(index < end[:, None], data[np.minimum(index, len(data) - 1)] + np.uint8(1), 0)
-                gram = np.ascontiguousarray(data[at[:, None] + np.arange(GRAM)]).view(np.uint64)
-                hashes = mixed(mixed(gram[:, 0]) + gram[:, 1])
-                to = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
-                ref, owner = (batch.column(c).to_numpy() for c in ("ref", "owner"))
-                out = [(int(k), transform(around[own]).tobytes(), ref[row[own]].tobytes(),
-                        owner[row[own]].tobytes(), (start - bounds[row])[own].tobytes())
-                       for k in np.unique(to) for own in [np.flatnonzero(to == k)]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 4])],
-                    names=SHARDS.fieldNames())
+            found = [x for part in _slices(whole) for x in surroundings(*part, size)]
+            if not found:
+                continue
+            around, hashes, ref, owner, start = (np.concatenate(x) for x in zip(*found))
+            to = spread(hashes, ranges)
+            out = [(int(k), transform(around[own]).tobytes(), ref[own].tobytes(), owner[own].tobytes(),
+                    start[own].tobytes()) for k in np.unique(to) for own in [np.flatnonzero(to == k)]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 4])],
+                names=SHARDS.fieldNames())
 
     def merge(rows: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, np.uint8) for x in rows["transform"].to_pylist()]
         ref, owner, begin = (np.frombuffer(b"".join(rows[c].to_pylist()), np.int64)
                              for c in ("ref", "owner", "start"))
-        string, length = suffix_places(parts)
-        at, interval = merged_intervals(parts, size)
-        suffix = np.empty(len(at), np.int64)
-        suffix[at] = np.arange(len(at))
+        longer = longer_suffixes(parts)
+        string, length = suffix_places(parts, longer)
+        suffix, interval = merged_intervals(np.concatenate(parts), longer, size)
         own = owner[string[suffix]]
         first = _firsts(interval)
         repeats = own > np.repeat(np.minimum.reduceat(own, first), np.diff([*first, len(own)]))
@@ -303,10 +332,11 @@ def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     marks = reliable(anchor_marks(texts.select("ref", "owner", "text"), size, ranges)
                      .groupBy("ref").agg(F.collect_list("mark").alias("marks")))
     marked = texts.join(marks, "ref")
-    spans = (compared_spans(marked.select("ref", "owner", "text", "marks"), size, ranges)
+    spans = (compared_spans(marked, size, ranges)
              .groupBy("ref").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    joined = texts.join(marks, "ref", "left").join(spans, "ref", "left").select("rest", "text", "marks", "spans")
-    schema = T.StructType([*joined.schema.fields[:2], T.StructField("kept", T.BinaryType()),
+    # Both joins with the texts take all their columns, so that Spark shuffles the texts once.
+    joined = texts.join(marks, "ref", "left").join(spans, "ref", "left")
+    schema = T.StructType([joined.schema["rest"], joined.schema["text"], T.StructField("kept", T.BinaryType()),
                            *(T.StructField(c, T.LongType()) for c in added[1:])])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,7 +358,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
                     runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                     rows.append((data[a:b][~gone].tobytes(), b - a, int(gone.sum()), runs))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:2], *(pa.array(x, t) for x, t in
+                    [batch.column("rest"), batch.column("text"), *(pa.array(x, t) for x, t in
                                            zip(zip(*rows), [pa.binary(), *[pa.int64()] * 3]))],
                     names=schema.fieldNames())
 
