@@ -12,7 +12,7 @@ import sys
 from chipbook.plans import folder
 from chipbook.session import build_session
 
-OPTIONS = ["force", "start", "n", "product", "date", "as_of", "name"]
+OPTIONS = ["force", "start", "n", "product", "date", "as_of", "table"]
 
 
 def parse_args(argv):
@@ -27,7 +27,7 @@ def parse_args(argv):
     p.add_argument("--product", help="product code filter, e.g. mtx")
     p.add_argument("--date", help="exact date filter, yyyy-mm-dd")
     p.add_argument("--as-of", dest="as_of", help="report clock, 'yyyy-mm-dd hh:mm:ss' UTC")
-    p.add_argument("--table", dest="name", help="table of table_preview")
+    p.add_argument("--table", help="table of table_preview")
     return p.parse_args(argv)
 
 

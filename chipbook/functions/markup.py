@@ -109,8 +109,9 @@ def parse(text):
 
 
 def _span(node, name):
+    """The columns or rows a cell spans, within the limits that HTML sets."""
     try:
-        return max(1, int(node.attrs.get(name) or 1))
+        return min(max(1, int(node.attrs.get(name) or 1)), 1000 if name == "colspan" else 65534)
     except ValueError:
         return 1
 
@@ -184,18 +185,14 @@ def block_rows(text):
             continue
         tds = [c for c in tr.find_all("td", inside_tables=False)]
         values = [td for td in tds if td.attrs.get("align") == "right" and "nowrap" in td.attrs]
-        has_font, net = False, None
-        if len(values) > 12:
-            fonts = list(values[12].find_all("font"))
-            if fonts:
-                has_font, net = True, fonts[0].text()
+        net = next((font.text() for td in values[12:13] for font in td.find_all("font")), None)
         anchor = None
         tits = [td for td in tds if "left_tit" in td.classes() and td.attrs.get("rowspan") == "3"]
         if tits:
             divs = [d for d in tits[0].find_all("div") if d.attrs.get("align") == "center"]
             if divs:
                 anchor = divs[0].text().strip()
-        out.append((len(values), has_font, net, tr.text(), anchor))
+        out.append((len(values), net is not None, net, tr.text(), anchor))
     return out
 
 

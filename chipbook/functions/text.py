@@ -4,13 +4,17 @@ All of these are built-in Spark expressions (JVM side, code-generated);
 none evaluates Python per row.
 """
 
+import json
+import sys
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space as Python's str.strip() understands it: the Unicode
 # White_Space property plus the four ASCII separators U+001C..U+001F.
 WS = r"[\s\x1c-\x1f]"
-_TRIM = r"(?U)^" + WS + r"+|" + WS + r"+$"
+BLANKS = "".join(chr(i) for i in range(sys.maxunicode + 1) if chr(i).isspace())
 
 # Line breaks: CR LF, then any single LF, CR, VT, FF, FS, GS, RS, NEL,
 # LINE SEPARATOR or PARAGRAPH SEPARATOR.
@@ -23,7 +27,7 @@ DATE_TOKEN = r"^20[0-9]{2}/[0-9]{1,2}/[0-9]{1,2}$"
 
 def trim_ws(c: Column) -> Column:
     """Trim Unicode white space from both ends (Spark's trim keeps tabs and U+3000)."""
-    return F.regexp_replace(c, _TRIM, "")
+    return F.btrim(c, F.lit(BLANKS))
 
 
 def strip_bom(c: Column) -> Column:
@@ -49,35 +53,30 @@ def _code_point(num: Column) -> Column:
     return F.when(valid, F.decode(utf32, "UTF-32")).otherwise(F.lit("\ufffd"))
 
 
-def _decode_numeric_entities(c: Column) -> Column:
-    parts = F.split(c, "(?=&#)")
-
-    def one(p):
-        dec = F.regexp_extract(p, r"^&#([0-9]{1,7});", 1)
-        hexa = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,6});", 1)
-        return (F.when(dec != "", F.concat(_code_point(dec.cast("int")),
-                                           F.regexp_replace(p, r"^&#[0-9]{1,7};", "")))
-                .when(hexa != "", F.concat(_code_point(F.conv(hexa, 16, 10).cast("int")),
-                                           F.regexp_replace(p, r"^&#[xX][0-9a-fA-F]{1,6};", "")))
-                .otherwise(p))
+# Every named character reference that ends in ';', from the standard HTML table.
+_NAMED = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
 
-    return F.array_join(F.transform(parts, one), "")
 
-
-# Named character references decoded by html_text, as (reference, character).
-# '&amp;' comes last so that an escaped reference is not decoded twice.
-NAMED_ENTITIES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-    ("&nbsp;", "\u00a0"), ("&amp;", "&"),
-]
+def _reference(name: Column) -> Column:
+    """The text of a character reference without its '&' and ';', NULL if there is none."""
+    decimal = F.regexp_extract(name, "^#0*([0-9]+)$", 1)
+    hexa = F.regexp_extract(name, "^#[xX]0*([0-9a-fA-F]+)$", 1)
+    large = F.lit(0x110000)  # no character has so large a number
+    return (F.when(decimal != "", _code_point(F.when(F.length(decimal) > 7, large).otherwise(decimal.try_cast("int"))))
+            .when(hexa != "", _code_point(F.when(F.length(hexa) > 6, large)
+                                          .otherwise(F.conv(hexa, 16, 10).try_cast("int"))))
+            .when(name.rlike("^#[xX]?0+$"), F.lit("\ufffd"))
+            .otherwise(F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), name)))
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode numeric references and the common named ones."""
-    out = _decode_numeric_entities(c)
-    for ref, ch in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(ref), F.lit(ch))
-    return F.when(c.contains("&"), out).otherwise(c)
+    """Decode numeric and named character references, each once."""
+    def one(part: Column) -> Column:
+        name = F.regexp_extract(part, "^&(#?[0-9a-zA-Z]+);", 1)
+        text = F.when(name != "", _reference(name))
+        return F.coalesce(F.concat(text, F.substring(part, F.length(name) + 3, F.length(part))), part)
+
+    return F.when(c.contains("&"), F.array_join(F.transform(F.split(c, "(?=&)"), one), "")).otherwise(c)
 
 
 def strip_tags(c: Column) -> Column:

@@ -56,20 +56,22 @@ def _clean_lines(text: Column) -> Column:
     return F.filter(F.transform(lines, tx.trim_ws), lambda s: s != "")
 
 
-# A field is a quoted run ('""' inside stands for '"') or anything up to the next comma.
-# Possessive runs keep the match linear and its loop shallow on very long fields.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A field after its comma: a quoted run, in which '""' stands for '"', and what follows it, or
+# anything up to the next comma. Possessive runs keep the match linear on very long fields.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    body = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(f)
+    quoted = F.regexp_extract(f, r'(?s)^"((?:[^"]++|"")*+)"', 1)
+    rest = F.substring(f, F.length(quoted) + 3, F.length(f))
+    return F.when(f.rlike(r'(?s)^"(?:[^"]++|"")*+"'),
+                  F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(f)
 
 
 def split_comma(line: Column) -> Column:
     """Quote-aware comma split: quotes removed, '""' inside stands for '"'."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1), _unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.transform(fields, _unquote)
 
 
 def split_whitespace(line: Column) -> Column:
@@ -100,7 +102,7 @@ def with_delimited(pages: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------- html
 
 def _cell(fragment: Column) -> Column:
-    tag = F.lower(F.regexp_extract(fragment, r"^<(t[dhDH])", 1))
+    tag = F.lower(F.regexp_extract(fragment, r"^<((?i)t[dh])", 1))
     return F.struct(tag.alias("tag"),
                     tx.trim_ws(tx.html_text(tx.inner(fragment))).alias("text"))
 
@@ -207,10 +209,16 @@ def _named(cells: Column) -> Column:
 
 
 def _cleaned(r: Column) -> Column:
-    """The seven texts trimmed, with the numbers' ',' separators removed."""
-    out = [tx.trim_ws(r["date_text"]).alias("date")]
-    out += [clean_number(r[f"{n}_text"]).alias(n) for n in PC_FIELDS[1:]]
-    return F.struct(*out)
+    """The seven texts trimmed, with the numbers' ',' separators removed.
+
+    A text of separators alone stays as it is: it is no number, and not an empty value.
+    """
+    def number(text: Column) -> Column:
+        cleaned = clean_number(text)
+        return F.when(cleaned == "", tx.trim_ws(text)).otherwise(cleaned)
+
+    return F.struct(tx.trim_ws(r["date_text"]).alias("date"),
+                    *[number(r[f"{n}_text"]).alias(n) for n in PC_FIELDS[1:]])
 
 
 def _typed(r: Column, i: Column) -> Column:

@@ -147,8 +147,9 @@ def pc_history_diff(spark, folder, force=False):
 def _put_call_job(spark, folder, force, start, name):
     run = jobs.run_folder(spark, name)
     target = f"{run}/pc_history"
-    jobs.put_call_ingest(spark, landed(spark, folder), table(spark, folder, "pc_history"),
-                         target, f"{run}/rejects", force=force, start=start)
+    counts = jobs.put_call_ingest(spark, landed(spark, folder), table(spark, folder, "pc_history"),
+                                  target, f"{run}/rejects", force=force, start=start)
+    jobs.write_counts(spark, counts, f"{run}/counts")
     return jobs.read_stored(spark, target, PC_FIELDS)
 
 
@@ -269,20 +270,24 @@ def archive_reparse_diff(spark, folder):
 
 
 def raw_page_archive(spark, folder, force=False):
-    """The archive after merging the accepted pages of the landing table."""
+    """Write the archive merged with the accepted pages of the landing table, and return it."""
+    target = f"{jobs.run_folder(spark, 'raw_page_archive')}/page_archive"
     merged = jobs.merge_archive(table(spark, folder, "page_archive"),
                                 jobs.archive_batch(landed(spark, folder),
                                                    products(spark, folder), force))
-    return merged.select(*jobs.ARCHIVE_COLUMNS)
+    jobs.add_step(merged.select(*jobs.ARCHIVE_COLUMNS), target)
+    return jobs.read_stored(spark, target, jobs.ARCHIVE_COLUMNS, bookkeeping=False)
 
 
 def _position_job(spark, folder, force, start, name):
     run = jobs.run_folder(spark, name)
     target = f"{run}/position_history"
-    jobs.position_ingest(spark, landed(spark, folder), products(spark, folder),
-                         table(spark, folder, "position_history"),
-                         table(spark, folder, "page_archive"), target, f"{run}/page_archive",
-                         f"{run}/rejects", f"{run}/role_audit", force=force, start=start)
+    counts = jobs.position_ingest(spark, landed(spark, folder), products(spark, folder),
+                                  table(spark, folder, "position_history"),
+                                  table(spark, folder, "page_archive"), target,
+                                  f"{run}/page_archive", f"{run}/rejects", f"{run}/role_audit",
+                                  force=force, start=start)
+    jobs.write_counts(spark, counts, f"{run}/counts")
     return jobs.read_stored(spark, target, POSITION_HISTORY.fieldNames())
 
 
@@ -301,8 +306,7 @@ def position_backfill(spark, folder, start=None):
 def page_rejects(spark, folder, force=False):
     """Write the quarantine list as a side table in a fresh folder and return it."""
     path = f"{jobs.run_folder(spark, 'page_rejects')}/rejects"
-    jobs.write_side(rj.page_rejects(landed(spark, folder), products(spark, folder), force), path,
-                    mode="overwrite")
+    rj.page_rejects(landed(spark, folder), products(spark, folder), force).write.parquet(path)
     return spark.read.schema(REJECTS).parquet(path)
 
 
@@ -355,9 +359,9 @@ def archive_lookup(spark, folder, date=None):
     return lt.archive_lookup(table(spark, folder, "page_archive"), date)
 
 
-def table_preview(spark, folder, name="pc_history"):
+def table_preview(spark, folder, table="pc_history"):
     """The five newest rows of a stored table as JSON records."""
-    return rp.table_preview(table(spark, folder, name))
+    return rp.table_preview(read_table(spark, _path(folder, table), table))
 
 
 def duplicate_key_audit(spark, folder):

@@ -1,12 +1,9 @@
 """Whole ingest jobs: landed pages to merged histories, archive and side tables.
 
-Stored tables are Parquet, partitioned by `year` of their date. A merge
-rewrites only the year partitions its batch touches (dynamic partition
-overwrite) and leaves every other partition's files alone. The rows to
-write are first materialised with a reliable checkpoint in the session's
-checkpoint folder, which cuts the lineage from the files being replaced;
-a failed write is recovered by running the job again, since every merge
-is idempotent. One writer per table at a time.
+A stored table is a folder of steps. Each write adds a step with only the keys that it
+touches, and a key's rows are those of the latest step that holds it. A step counts once
+Spark has committed it, so a write that dies halfway leaves the table as it was, and no
+stored row is ever replaced in place. One writer per table at a time.
 """
 
 import tempfile
@@ -23,6 +20,7 @@ from chipbook.operators.common import bounded_broadcast
 from chipbook.schemas import PAGE_ARCHIVE, PC_FIELDS, PC_HISTORY, POSITION_HISTORY, REJECTS
 from chipbook.sources.landing import decoded_text, enable_charsets
 
+STEP = "step-"
 PC_KEYS = ["date"]
 POS_KEYS = ["product", "date"]
 PC_COLUMNS = PC_FIELDS
@@ -58,11 +56,37 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _steps(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """The committed steps of a stored table, oldest first, and a number free for the next."""
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    steps = sorted(n for n in names if n.startswith(STEP))
+    done = [f"{path}/{n}" for n in steps if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
+    return done, int(steps[-1].removeprefix(STEP)) + 1 if steps else 0
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return bool(_steps(spark, path)[0])
+
+
+def add_step(df: DataFrame, path: str) -> None:
+    """Write rows as the newest step of the table at `path`."""
+    df.write.parquet(f"{path}/{STEP}{_steps(df.sparkSession, path)[1]:09d}")
+
+
+def read_steps(spark: SparkSession, path: str, schema: T.StructType, keys) -> DataFrame:
+    """The rows of every key from the latest step that holds it."""
+    steps, _ = _steps(spark, path)
+    if not steps:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*steps)
+    if len(steps) == 1:
+        return rows
+    rows = rows.withColumn("_step", F.regexp_extract("_metadata.file_path", f"/{STEP}([0-9]+)/", 1))
+    latest = rows.groupBy(*keys).agg(F.max("_step").alias("_step"))
+    return rows.join(latest, [*keys, "_step"], "left_semi").select(*schema.fieldNames())
 
 
 _TYPES = {f.name: f.dataType for s in (PC_HISTORY, POSITION_HISTORY, PAGE_ARCHIVE) for f in s}
@@ -70,57 +94,59 @@ _TYPES.update({"page_id": T.LongType(), "fetched_at": T.TimestampType()})
 
 
 def read_stored(spark: SparkSession, path: str, columns, bookkeeping=True) -> DataFrame:
-    """A table written by these jobs, with a declared schema, without its partition column."""
+    """A history or archive written by these jobs, with a declared schema."""
     cols = list(dict.fromkeys(list(columns) + (mg.BOOKKEEPING if bookkeeping else [])))
     schema = T.StructType([T.StructField(c, _TYPES[c]) for c in cols])
-    return spark.read.schema(schema).parquet(path).select(*cols)
-
-
-def write_partitions(df: DataFrame, path: str, full: bool) -> None:
-    """Write rows partitioned by year; only the years present are replaced."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    rows = df.withColumn("year", F.year("date")).checkpoint(eager=True)
-    writer = rows.repartition("year").write.partitionBy("year").mode("overwrite")
-    if not full:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    return read_steps(spark, path, schema, POS_KEYS if "product" in cols else PC_KEYS)
 
 
 def merge_into(spark: SparkSession, stored: DataFrame, batch: DataFrame, keys, columns,
                target: str) -> None:
-    """Write the merge of `batch` into the table at `target` (touched years only).
+    """Write the merge of `batch` into the table at `target` (touched keys only).
 
     `stored` is the current content of the target, or the starting history
     when the target does not exist yet (then the whole merge is written).
     """
-    write_merged(spark, mg.merge_history(stored, batch, keys, columns), batch, target)
+    write_merged(spark, mg.merge_history(stored, batch, keys, columns), batch, target, keys)
 
 
-def write_merged(spark: SparkSession, merged: DataFrame, batch: DataFrame, target: str) -> None:
-    """Write the years of `merged` that `batch` touches, or all of it for a new table."""
+def write_merged(spark: SparkSession, merged: DataFrame, batch: DataFrame, target: str,
+                 keys=tuple(PC_KEYS)) -> None:
+    """Write the keys of `merged` that `batch` touches, or all of it for a new table."""
     if table_exists(spark, target):
-        # Years of a date column: at most 9,999 rows, safe to broadcast.
-        years = batch.select(F.year("date").alias("y")).distinct()
-        touched = merged.join(F.broadcast(years), F.year("date") == F.col("y"), "left_semi")
-        write_partitions(touched, target, full=False)
-    else:
-        write_partitions(merged, target, full=True)
-
-
-def write_side(df: DataFrame, path: str, mode: str = "append") -> None:
-    df.write.mode(mode).parquet(path)
+        merged = merged.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    add_step(merged, target)
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys) -> None:
-    """Append the rows whose keys the side table at `path` does not hold yet.
+    """Add the rows whose keys the side table at `path` does not hold yet.
 
     Re-running a job, or replaying a micro-batch, therefore adds nothing twice.
     """
-    if table_exists(spark, path):
-        seen = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
-        df = df.join(seen, keys, "left_anti")
-    write_side(df.dropDuplicates(keys), path)
+    seen = read_steps(spark, path, df.schema, keys).select(*keys).distinct()
+    add_step(df.join(seen, keys, "left_anti").dropDuplicates(keys), path)
+
+
+def update_rejects(spark: SparkSession, status: DataFrame, path: str) -> None:
+    """Bring the quarantine at `path` up to date with `status` (page_id, source, reason).
+
+    A page with a reason is set aside. One without a reason was accepted and leaves the
+    quarantine if it was there.
+    """
+    fields = REJECTS.fieldNames()
+    seen = read_steps(spark, path, REJECTS, ["page_id"]).select("page_id", F.col("reason").alias("_before"))
+    now = status.select(*fields).distinct().join(seen, "page_id", "left")
+    add_step(now.where(~F.col("reason").eqNullSafe(F.col("_before"))).select(*fields), path)
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The pages that are set aside now, each with its reason."""
+    return read_steps(spark, path, REJECTS, ["page_id"]).where("reason is not null")
+
+
+def write_counts(spark: SparkSession, counts: dict, path: str) -> None:
+    """Keep a run's counts of written, inserted and modified records beside its history."""
+    add_step(spark.createDataFrame([counts]), path)
 
 
 def _counts(stored: DataFrame, batch: DataFrame, keys, values, target: str) -> dict:
@@ -144,7 +170,8 @@ def put_call_ingest(spark: SparkSession, landed: DataFrame, stored: DataFrame,
     batch = pc.batch(landed, force, start, facts=facts).drop("row_idx").checkpoint(eager=True)
     counts = _counts(stored, batch, PC_KEYS, PC_COLUMNS[1:], "pc_history")
     merge_into(spark, stored, batch, PC_KEYS, PC_COLUMNS, target)
-    append_new(spark, pc.rejects_of(facts, force), rejects_path, ["page_id"])
+    status = facts.withColumn("reason", pc.reject_reason(force))
+    update_rejects(spark, status, rejects_path)
     return counts
 
 
@@ -207,8 +234,7 @@ def position_ingest(spark: SparkSession, landed: DataFrame, products: DataFrame,
     merge_into(spark, stored, batch, POS_KEYS, POS_COLUMNS, target)
     pages = archive_batch(landed, products, force, start, facts=parsed, blocks=blocks)
     write_merged(spark, merge_archive(archive, pages), pages, archive_path)
-    append_new(spark, pos.page_status(parsed, blocks, force).where(F.col("reason").isNotNull())
-               .select(*REJECTS.fieldNames()), rejects_path, ["page_id"])
+    update_rejects(spark, pos.page_status(parsed, blocks, force), rejects_path)
     append_new(spark, audit_rows(blocks), audit_path, AUDIT_KEYS)
     blocks.unpersist()
     return counts

@@ -23,7 +23,7 @@ from chipbook.operators import positions as pos
 from chipbook.operators import put_call as pc
 from chipbook.plans import jobs
 from chipbook.plans import rejects as rj
-from chipbook.schemas import LANDED_PAGES, PC_FIELDS, POSITION_HISTORY, REJECTS
+from chipbook.schemas import LANDED_PAGES, PC_FIELDS, POSITION_HISTORY
 from chipbook.sources.landing import spread
 
 
@@ -55,7 +55,7 @@ def put_call_batch_fn(spark, initial: DataFrame, target: str, rejects_path: str)
         stored = _current(spark, target, initial, PC_FIELDS)
         batch = pc.batch(pages, force=False, facts=facts).drop("row_idx")
         _apply(spark, stored, batch, jobs.PC_KEYS, PC_FIELDS, target)
-        jobs.append_new(spark, pc.rejects_of(facts), rejects_path, ["page_id"])
+        jobs.update_rejects(spark, facts.withColumn("reason", pc.reject_reason()), rejects_path)
         facts.unpersist()
     return run
 
@@ -79,8 +79,7 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
         landed_pages = jobs.archive_batch(pages, products, facts=parsed, blocks=blocks)
         jobs.write_merged(spark, jobs.merge_archive(archive, landed_pages), landed_pages,
                           archive_path)
-        status = pos.page_status(parsed, blocks).where(F.col("reason").isNotNull())
-        jobs.append_new(spark, status.select(*REJECTS.fieldNames()), rejects_path, ["page_id"])
+        jobs.update_rejects(spark, pos.page_status(parsed, blocks), rejects_path)
         jobs.append_new(spark, jobs.audit_rows(blocks), audit_path, jobs.AUDIT_KEYS)
         blocks.unpersist()
         parsed.unpersist()
@@ -92,7 +91,7 @@ def reject_batch_fn(spark, products: DataFrame, rejects_path: str):
     """foreachBatch body of the reject stream: append each rejected page once."""
     def run(pages: DataFrame, batch_id: int) -> None:
         rejects = rj.page_rejects(spread(pages), products)
-        jobs.append_new(spark, rejects, rejects_path, ["page_id"])
+        jobs.update_rejects(spark, rejects, rejects_path)
     return run
 
 
@@ -140,6 +139,4 @@ def reject_stream(spark: SparkSession, landing: str, products: DataFrame, root:
     path = f"{root}/rejects"
     run_stream(landing_stream(spark, landing, None, files_per_batch),
                reject_batch_fn(spark, products, path), f"{root}/_checkpoint", "reject_stream")
-    if not jobs.table_exists(spark, path):
-        return spark.createDataFrame([], REJECTS)
-    return spark.read.schema(REJECTS).parquet(path)
+    return jobs.read_rejects(spark, path)

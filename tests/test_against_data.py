@@ -126,7 +126,7 @@ def test_tree_path_agrees_on_well_formed_pages(spark, data_dir):
 def test_table_preview_formats_timestamps_in_utc(spark, data_dir):
     import json
     path = folder_path(data_dir, "sf0.01")
-    rows = folder.table_preview(spark, path, name="page_archive").orderBy("rank").collect()
+    rows = folder.table_preview(spark, path, table="page_archive").orderBy("rank").collect()
     want = duckdb.sql(
         "select date, strftime(timezone('UTC', fetched_at), '%Y-%m-%dT%H:%M:%S.%fZ') "
         f"from '{path}/page_archive.parquet' order by date desc limit 5").fetchall()

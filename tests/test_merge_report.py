@@ -7,7 +7,7 @@ from chipbook.operators import latest as lt
 from chipbook.operators import merge as mg
 from chipbook.operators import report as rp
 from chipbook.plans import jobs
-from chipbook.schemas import PC_HISTORY, POSITION_HISTORY
+from chipbook.schemas import PAGE_ARCHIVE, PC_HISTORY, POSITION_HISTORY
 from conftest import ts
 
 D = dt.date
@@ -189,8 +189,11 @@ def test_ingest_twice_changes_nothing(spark, tmp_path):
                     if jobs.table_exists(spark, root + "/arch") else arch0)
         jobs.position_ingest(spark, pages, products_df(spark), pos_now, arch_now, root + "/pos",
                              root + "/arch", root + "/rejects", root + "/audit")
-        snapshots.append([sorted(map(tuple, spark.read.parquet(root + "/" + t).collect()), key=repr)
-                          for t in ("pc", "pos", "arch", "rejects", "audit")])
+        tables = [jobs.read_stored(spark, root + "/pc", PC_HISTORY.fieldNames()),
+                  jobs.read_stored(spark, root + "/pos", POSITION_HISTORY.fieldNames()),
+                  jobs.read_stored(spark, root + "/arch", PAGE_ARCHIVE.fieldNames(), bookkeeping=False),
+                  jobs.read_rejects(spark, root + "/rejects"), spark.read.parquet(root + "/audit/step-*")]
+        snapshots.append([sorted(map(tuple, t.collect()), key=repr) for t in tables])
         snapshots[-1].append(counts)
     assert snapshots[0][:5] == snapshots[1][:5]
     assert snapshots[0][5] == {"target": "pc_history", "written": 1, "inserted": 1, "modified": 0}
@@ -214,7 +217,7 @@ def test_backfill_from_a_start_date(spark, tmp_path):
     stale = {r.date: r.page_id for r in
              jobs.read_stored(spark, str(tmp_path / "pc2"), PC_HISTORY.fieldNames()).collect()}
     assert stale == {D(2025, 4, 17): None, D(2025, 4, 18): None}
-    assert [r.reason for r in spark.read.parquet(str(tmp_path / "rej2")).collect()] == ["stale"]
+    assert [r.reason for r in jobs.read_rejects(spark, str(tmp_path / "rej2")).collect()] == ["stale"]
 
 
 def test_global_rank_matches_a_sorted_list(spark):
@@ -227,7 +230,10 @@ def test_global_rank_matches_a_sorted_list(spark):
     assert keys == sorted(keys, key=lambda k: (-k[0].toordinal(), k[1]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and all("_part" in line for line in windows)
+    # Rows are numbered within their month; the only other window sums the months' counts.
+    numbered = [line for line in windows if "row_number()" in line]
+    assert numbered and all("windowspecdefinition(_month" in line for line in numbered)
+    assert all("_rows" in line for line in windows if line not in numbered)
 
 
 def test_command_line_passes_options(spark, data_dir):
@@ -294,7 +300,7 @@ def test_position_backfill_from_a_start_date(spark, tmp_path):
     got = {r.date: (r.prop_net, r.page_id) for r in
            jobs.read_stored(spark, root + "/pos", POSITION_HISTORY.fieldNames()).collect()}
     assert got == {D(2025, 4, 17): (1, None), D(2025, 4, 18): (-1500, 1)}
-    dates = [r.date for r in spark.read.parquet(root + "/arch").collect()]
+    dates = [r.date for r in jobs.read_stored(spark, root + "/arch", PAGE_ARCHIVE.fieldNames(), bookkeeping=False).collect()]
     assert dates == [D(2025, 4, 18)]
     assert pos.batch(pos.parse_positions(pages), products_df(spark)).count() == 0
 
