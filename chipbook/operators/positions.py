@@ -11,7 +11,7 @@ foreign rows. retail_net = -(prop_net + itf_net + foreign_net).
 
 Every 12bk row is reduced to a few small facts inside the page's own row
 (array expressions, no shuffle). Only anchor rows are exploded; they meet
-the product dictionary in a size-checked broadcast join and are grouped
+the product dictionary in a join that Spark broadcasts if it is small and are grouped
 per page and product with partial aggregates, which also collapses copies
 of a landed file before the shuffle.
 """
@@ -25,7 +25,7 @@ from chipbook.functions import markup
 from chipbook.functions import text as tx
 from chipbook.functions.formats import is_weekend, local_date
 from chipbook.functions.numbers import lenient_int
-from chipbook.operators.common import bounded_broadcast, explode_array
+from chipbook.operators.common import explode_array
 from chipbook.sources.landing import with_text
 
 SOURCE = "positions"
@@ -209,7 +209,7 @@ def net_value_pick(landed: DataFrame) -> DataFrame:
 
 def product_code_join(landed: DataFrame, products: DataFrame) -> DataFrame:
     anchors = product_anchor_find(landed)
-    dim = bounded_broadcast(products.select("anchor_text", "product"))
+    dim = products.select("anchor_text", "product")
     return anchors.join(dim, "anchor_text").select("page_id", "row_idx", "anchor_text",
                                                    "product")
 
@@ -226,7 +226,7 @@ def _anchor_candidates(parsed: DataFrame, products: DataFrame) -> DataFrame:
     df = explode_array(parsed, F.col("anchors"), "row_idx", "anchor_text",
                        "page_id", "fetched_at", "page_date", "is_weekend", "facts")
     df = df.where(F.col("anchor_text").isNotNull())
-    dim = bounded_broadcast(products.select("anchor_text", "product"))
+    dim = products.select("anchor_text", "product")
     df = df.join(dim, "anchor_text")
     cols = [F.col(c) for c in ["page_id", "fetched_at", "page_date", "is_weekend", "product"]]
     cols.append(F.col("row_idx").cast("int").alias("row_idx"))
@@ -368,12 +368,10 @@ def batch(parsed: DataFrame, products: DataFrame, force: bool = False, start=Non
 
 def position_revisions(landed: DataFrame, products: DataFrame) -> DataFrame:
     rows = position_page_rows(landed, products)
-    tuples = rows.select("product", "date", "prop_net", "itf_net", "foreign_net").distinct()
-    versions = tuples.groupBy("product", "date").agg(F.count(F.lit(1)).alias("versions"))
-    pages = rows.select("product", "date", "page_id").distinct().groupBy("product", "date").agg(
-        F.count(F.lit(1)).alias("pages"))
-    return (versions.where(F.col("versions") >= 2).join(pages, ["product", "date"])
-            .select("product", "date", "pages", "versions"))
+    nets = F.struct("prop_net", "itf_net", "foreign_net")
+    return rows.groupBy("product", "date").agg(
+        F.count_distinct("page_id").alias("pages"),
+        F.count_distinct(nets).alias("versions")).where(F.col("versions") >= 2)
 
 
 def archive_reparse(archive: DataFrame, products: DataFrame,

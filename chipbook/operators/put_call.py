@@ -412,12 +412,9 @@ def batch(landed: DataFrame, force: bool = False, start=None,
 def put_call_revisions(landed: DataFrame) -> DataFrame:
     """Dates whose accepted pages carry two or more distinct value tuples.
 
-    distinct() treats NULL as equal to NULL, as the tuple comparison needs.
+    A NULL within a tuple equals another NULL.
     """
     rows = put_call_page_rows(landed)
-    tuples = rows.select("date", *PC_FIELDS[1:]).distinct()
-    versions = tuples.groupBy("date").agg(F.count(F.lit(1)).alias("versions"))
-    pages = rows.select("date", "page_id").distinct().groupBy("date").agg(
-        F.count(F.lit(1)).alias("pages"))
-    return (versions.where(F.col("versions") >= 2).join(pages, "date")
-            .select("date", "pages", "versions"))
+    return rows.groupBy("date").agg(
+        F.count_distinct("page_id").alias("pages"),
+        F.count_distinct(F.struct(*PC_FIELDS[1:])).alias("versions")).where(F.col("versions") >= 2)

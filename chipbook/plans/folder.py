@@ -15,6 +15,7 @@ from chipbook.operators import merge as mg
 from chipbook.operators import positions as pos
 from chipbook.operators import put_call as pc
 from chipbook.operators import report as rp
+from chipbook.operators import timeline as tl
 from chipbook.plans import jobs
 from chipbook.plans import rejects as rj
 from chipbook.schemas import PC_FIELDS, POSITION_HISTORY, POSITION_VALUES, REJECTS
@@ -327,6 +328,49 @@ def upsert_counts(spark, folder, force=False):
     return a.unionByName(b)
 
 
+def printed_products(spark, folder):
+    """The product names that positions pages print, with their codes, pages and dates."""
+    return tl.printed_products(landed(spark, folder), products(spark, folder))
+
+
+def position_store_rebuild(spark, folder):
+    """Write a positions store with unique keys and balanced nets; returns every key's origin.
+
+    The store and the old rows of keys that nothing settles are tables of a fresh folder.
+    """
+    run = jobs.run_folder(spark, "position_store_rebuild")
+    stored = table(spark, folder, "position_history")
+    reparsed = pos.archive_reparse(table(spark, folder, "page_archive"), products(spark, folder),
+                                   with_fetch=True)
+    tl.rebuilt_positions(position_batch(spark, folder, force=True), reparsed,
+                         stored).write.parquet(f"{run}/keys")
+    keys = spark.read.parquet(f"{run}/keys")
+    jobs.add_step(keys.where("origin <> 'unsettled'").select(*POSITION_HISTORY.fieldNames()),
+                  f"{run}/position_history")
+    jobs.add_step(stored.join(keys.where("origin = 'unsettled'"), jobs.POS_KEYS, "left_semi"),
+                  f"{run}/unsettled")
+    return keys
+
+
+def figure_versions(spark, folder, force=False):
+    """Every published figure with each value it has had and the time that value stood."""
+    pages = landed(spark, folder)
+    return tl.figure_versions(pc.dry_run(pages, force), pos.accepted_rows(
+        pos.parse_positions(pages), products(spark, folder), force))
+
+
+def refetch_days(spark, folder):
+    """Trading days that both ingests leave incomplete: to load again from pages, or to fetch."""
+    return tl.refetch_days(put_call_ingest(spark, folder), position_ingest(spark, folder),
+                           pc_batch(spark, folder, force=True),
+                           position_batch(spark, folder, force=True))
+
+
+def market_days(spark, folder, force=False):
+    """The report's headline figures as a daily series, with their changes."""
+    return tl.market_days(put_call_ingest(spark, folder, force), position_ingest(spark, folder, force))
+
+
 # ------------------------------------------------------------ stored tables
 
 def stored_table_read(spark, folder):

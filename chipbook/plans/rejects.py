@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 from chipbook.operators import positions as pos
 from chipbook.operators import put_call as pc
+from chipbook.plans.jobs import checkpoint_root
+
+
+def _position_facts(landed: DataFrame) -> DataFrame:
+    """The facts of all positions pages, checkpointed: several views of them need one body scan."""
+    checkpoint_root(landed.sparkSession)
+    return pos.page_facts(landed).checkpoint(eager=True)
 
 
 def put_call_rejects(landed: DataFrame, force: bool = False) -> DataFrame:
@@ -12,7 +19,7 @@ def put_call_rejects(landed: DataFrame, force: bool = False) -> DataFrame:
 
 
 def position_rejects(landed: DataFrame, products: DataFrame, force: bool = False) -> DataFrame:
-    parsed = pos.parse_positions(landed)
+    parsed = _position_facts(landed)
     status = pos.page_status(parsed, pos.blocks_of(parsed, products), force)
     return status.where(F.col("reason").isNotNull()).select("page_id", "source", "reason")
 
@@ -43,7 +50,7 @@ def fetch_retry_stats(landed: DataFrame, products: DataFrame) -> DataFrame:
         "page_id", "source", "fetched_at", "local_date",
         F.coalesce(pc.reject_reason(force=True).isNull() & F.col("fresh"),
                    F.lit(False)).alias("fresh"))
-    parsed = pos.parse_positions(landed)
+    parsed = _position_facts(landed)
     status = pos.page_status(parsed, pos.blocks_of(parsed, products), force=True)
     local = parsed.select("page_id", "local_date").distinct()
     pos_pages = status.join(local, "page_id").select(
