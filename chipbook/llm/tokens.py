@@ -3,14 +3,17 @@
 No pre-token of the supported tokenizers reaches over a blank that stands between two
 printing characters, other than as the first character of the next one. A text cut there
 therefore encodes to the ids of its pieces, one after another. Natural text repeats its
-pieces, so the library sees each of them once per worker process.
+pieces, so the library sees each of them once per worker process. Nor does a pre-token mix
+Latin letters with other printing characters, but for the apostrophe. New pieces are thus
+put together from runs of either kind, which repeat even more. Added tokens such as
+"<|endoftext|>" must hold some other character than letters.
 """
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Pieces a worker remembers before it starts afresh: bounds its memory, not the result.
@@ -19,6 +22,10 @@ TEXTS_AT_ONCE = 256
 
 WIDE_BLANK = re.compile(r" \s|\s ")
 CUT = re.compile(r"(?<=\S)(?= \S)")
+# Pieces that may be cut into runs, and the runs. The letter U+0130 grows a mark in lower case.
+PLAIN = re.compile("(?:[!-&(-~À-ÖØ-öø-įı-ɏ]|\n(?!\n))+")
+WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+RUN = re.compile("[A-Za-zÀ-ɏ]+|[^A-Za-zÀ-ɏ]+")
 
 
 def pieces(text: str) -> list[str]:
@@ -36,16 +43,61 @@ class PieceTokenizer:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        added = [re.escape(x.content) for x in self.library.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.first: dict[str, bytes] = {"": b""}
         self.later: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
+        for found in self.library.encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", found.ids).tobytes()
+
+    def _encode_words(self, words: list[str], blank: str) -> Iterator[bytes]:
+        """The ids of words of Latin letters, which the library splits from one long text."""
+        if not words:
+            return
+        text = blank + blank.join(words) if blank else "1".join(words)
+        if self.library.normalizer:
+            text = self.library.normalizer.normalize_str(text)
+        split = self.library.pre_tokenizer.pre_tokenize_str(text) if self.library.pre_tokenizer else []
+        if len(split) != (len(words) if blank else 2 * len(words) - 1):
+            yield from self._encode_each([blank + x for x in words])
+            return
+        if len(self.words) > KNOWN_PIECES:
+            self.words.clear()
+        for word, _ in split if blank else split[::2]:
+            if (ids := self.words.get(word)) is None:
+                ids = array("I", [x.id for x in self.library.model.tokenize(word)]).tobytes()
+                self.words[word] = ids
+            yield ids
+
+    def _encode_runs(self, runs: set[str], blank: str) -> dict[str, bytes]:
+        words = [x for x in runs if x[0].isalpha()]
+        others = [x for x in runs if not x[0].isalpha()]
+        return (dict(zip(words, self._encode_words(words, blank)))
+                | dict(zip(others, self._encode_each([blank + x for x in others]))))
 
     def _learn(self, known: dict[str, bytes], wanted: set[str], blank: str) -> None:
         new = [x for x in wanted if x not in known]
         if len(known) + len(new) > KNOWN_PIECES:
             known.clear()
             new = list(wanted)
-        found = self.library.encode_batch_fast([blank + x for x in new], add_special_tokens=False)
-        known.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(new, found))
+        words, whole, cut = [], [], []
+        for x in new:
+            if WORD.fullmatch(x):
+                words.append(x)
+            elif PLAIN.fullmatch(x) and not self.added.search(x):
+                cut.append(x)
+            else:
+                whole.append(x)
+        known.update(zip(words, self._encode_words(words, blank)))
+        known.update(zip(whole, self._encode_each([blank + x for x in whole])))
+        runs = [RUN.findall(x) for x in cut]
+        start = self._encode_runs({x[0] for x in runs}, blank)
+        inner = self._encode_runs({y for x in runs for y in x[1:]}, "")
+        known.update((x, start[run] + b"".join([inner[y] for y in rest]))
+                     for x, (run, *rest) in zip(cut, runs))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for i in range(0, len(texts), TEXTS_AT_ONCE):
