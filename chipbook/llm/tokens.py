@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from tokenizers import Tokenizer
 
 # Pieces a worker remembers before it starts afresh: bounds its memory, not the result.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 700_000
 TEXTS_AT_ONCE = 256
 
 WIDE_BLANK = re.compile(r" \s|\s ")
