@@ -145,3 +145,19 @@ def elements(c: Column, tag: str, stops: str = "") -> Column:
 def inner(fragment: Column) -> Column:
     """A fragment without its leading start tag."""
     return F.regexp_replace(fragment, r"^<[^>]*>", "")
+
+
+def is_tidy(text: Column) -> Column:
+    """Whether every table, row, cell and font element is closed before the next one opens.
+
+    Regular expressions read such markup exactly; any other needs a tree.
+    """
+    lower = F.lower(strip_comments(text))
+
+    def closed(opening: str, closing: str) -> Column:
+        parts = F.split(lower, opening)
+        return F.forall(F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))),
+                        lambda part: part.rlike(closing))
+
+    return (closed(r"<table\b", r"</table\s*>") & closed(r"<tr\b", r"</tr\s*>")
+            & closed(r"<t[dh]\b", r"</t[dh]\s*>") & closed(r"<font\b", r"</font\s*>"))

@@ -128,23 +128,27 @@ BLOCK_ROW = T.ArrayType(T.StructType([
 
 
 def tree_block_rows(text: Column) -> Column:
-    """12bk rows read from a forgiving HTML tree (for nested or unclosed markup)."""
+    """12bk rows of pages whose markup may be nested or left open.
+
+    Only such pages are read through a forgiving HTML tree in Python. The others reach
+    it as NULL and are read by `block_rows`.
+    """
     read = markup.shipped(markup.block_rows)
     keys = ["value_cells", "has_font", "net_text", "row_text", "anchor_text"]
 
     @F.pandas_udf(BLOCK_ROW)
     def rows(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [dict(zip(keys, r)) for r in read(t)])
+        return texts.map(lambda t: t and [dict(zip(keys, r)) for r in read(t)])
 
-    return rows(text)
+    tidy = tx.is_tidy(text)
+    return F.when(tidy, block_rows(text).cast(BLOCK_ROW)).otherwise(rows(F.when(~tidy, text)))
 
 
 def parse_positions(landed: DataFrame, tree: bool = False) -> DataFrame:
     """Every landed positions row with page_date, local_date, weekend flag and row facts.
 
-    With `tree`, the 12bk rows come from a forgiving HTML tree instead of the
-    regular expressions: slower (Python per page), but it reads nested
-    tables and cells or rows left open.
+    With `tree`, pages with nested tables or with cells or rows left open are
+    read through a forgiving HTML tree: slower (Python per page).
     """
     df = positions_pages(landed)
     df = df.withColumn("page_date", page_date(F.col("text")))

@@ -163,8 +163,23 @@ GRID_ROWS = T.ArrayType(T.StructType([
 ]))
 
 
+def _flat_grid_rows(text: Column) -> Column:
+    """Grid rows of tidy markup without sections and spans: the tables' rows as they are."""
+    def rows_of(table: Column, table_idx: Column) -> Column:
+        body = F.array_position(F.transform(table, lambda r: ~r["is_header"]), True)
+        return F.transform(table, lambda r, i: F.struct(
+            table_idx.alias("table_idx"), i.alias("row_idx"),
+            ((body == 0) | (i + 1 < body)).alias("is_header"), r["cells"].alias("cells")))
+
+    return F.flatten(F.transform(html_tables(text), rows_of)).cast(GRID_ROWS)
+
+
 def grid_rows(text: Column) -> Column:
-    """Every table of each page laid out as a grid (sections and spans expanded)."""
+    """Every table of each page laid out as a grid (sections and spans expanded).
+
+    Only pages with sections, spans, nested tables or elements left open are read through
+    an HTML tree in Python. The others reach it as NULL.
+    """
     grids = markup.shipped(markup.page_grids)
 
     def one(t):
@@ -173,9 +188,10 @@ def grid_rows(text: Column) -> Column:
 
     @F.pandas_udf(GRID_ROWS)
     def rows(texts: pd.Series) -> pd.Series:
-        return texts.map(one)
+        return texts.map(lambda t: t and one(t))
 
-    return rows(text)
+    flat = tx.is_tidy(text) & ~text.rlike(r"(?i)<(?:thead|tfoot)|(?:col|row)span")
+    return F.when(flat, _flat_grid_rows(text)).otherwise(rows(F.when(~flat, text)))
 
 
 def span_table_rows(landed: DataFrame) -> DataFrame:

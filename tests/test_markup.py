@@ -1,6 +1,9 @@
 """Grids of spanning tables and positions read from broken markup."""
 
+from pyspark.sql import functions as F
+
 from chipbook.functions import markup
+from chipbook.functions import text as tx
 from chipbook.operators import positions as pos
 from chipbook.operators import put_call as pc
 from conftest import landed_df, products_df
@@ -42,3 +45,24 @@ def test_broken_markup_positions(spark):
     got = {r.page_id: (r.date, r.product, r.prop_net, r.itf_net, r.foreign_net, r.retail_net)
            for r in pos.broken_markup_positions(landed, products_df(spark)).collect()}
     assert got == {1: MTX, 2: MTX}
+
+
+def test_only_closed_flat_markup_is_tidy(spark):
+    cases = {"<table><tr><td>1</td><TH>2</TH></tr></table>": True, "no markup": True, "": True,
+             "<table><tr><td><table></table></td></tr></table>": False,
+             "<table><tr><td>1<td>2</td></tr></table>": False,
+             "<table><tr><td>1</td></table>": False,
+             "<table><tr><td><font>1</td></tr></table>": False,
+             "<!-- <td> --><table></table>": True}
+    rows = spark.createDataFrame([(x,) for x in cases], "text string")
+    assert {r[0]: r[1] for r in rows.select("text", tx.is_tidy(F.col("text"))).collect()} == cases
+
+
+def test_tidy_tables_give_the_rows_of_their_grids(spark):
+    html = ("<table><tr><th>a</th></tr><tr><td>1</td></tr><tr><th>b</th></tr><tr></tr></table>"
+            "<table></table><table><tr><th>only</th></tr></table>")
+    landed = landed_df(spark, [(1, "put_call", FRESH, html)])
+    got = sorted((r.table_idx, r.row_idx, r.is_header, r.cells)
+                 for r in pc.span_table_rows(landed).collect())
+    assert got == [(t, i, header, cells) for t, grid in enumerate(markup.page_grids(html))
+                   for i, (header, cells) in enumerate(grid)]
