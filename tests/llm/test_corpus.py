@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from chipbook.llm import (bpe, extract, hnsw, language, lines, minhash, packing, projection, suffixes,
                           token_files)
-from chipbook.llm.tokens import definition_of
+from chipbook.llm.tokens import PieceTokenizer, definition_of
 
 WORD = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -69,6 +69,17 @@ def test_token_ids_equal_the_library(spark, docs, texts, file):
             i: library.decode(x, skip_special_tokens=False) for i, x in want.items()}
 
 
+@pytest.mark.parametrize("file", [WORD, BYTE])
+def test_pieces_encode_like_whole_texts(file):
+    # Made-up character soup: blanks, marks and letters wherever pieces and runs are cut.
+    soup = [*"abXY  \n\n\t.,'!?_-19éßİı×²中\u0308ʰ<|>`~\r\xa0Åﬁ", "'s", "<|endoftext|>", "don't", " word"]
+    draw = random.Random(5)
+    made = ["".join(draw.choices(soup, k=draw.randint(0, 25))) for _ in range(5000)]
+    tokenizer = PieceTokenizer(definition_of(file))
+    whole = Tokenizer.from_file(file).encode_batch(made, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode(made)] == [x.ids for x in whole]
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     library = Tokenizer.from_file(WORD)
     token_files.write_token_files(docs, definition_of(WORD), 1, str(tmp_path / "files"))
