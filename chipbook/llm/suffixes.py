@@ -54,10 +54,11 @@ def _sliding(values: np.ndarray, width: int, of, beyond: np.uint64) -> np.ndarra
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Row, place in its text, hash and hash of the surroundings of every anchor.
+    """Row, place in its text, hash, hash of the surroundings and of their sides of every anchor.
 
     A string of `size` bytes around an anchor holds at least half of what else fits in it on
-    one side. The last 32 bits of the surroundings' hash are those of the two sides alone.
+    one side. The two halves of the sides' hash are those of the two sides alone. The hash of
+    the surroundings has all its 64 bits, since equal ones are taken for equal bytes.
     data: the bytes of several texts, which begin and end at `bounds`.
     """
     n = len(data)
@@ -66,7 +67,7 @@ def anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_HASH[data] * powers[:-1])])
     lengths = np.diff(bounds)
     if not n or lengths.max() < size:
-        return (*[np.zeros(0, np.int64)] * 2, *[np.zeros(0, np.uint64)] * 2)
+        return (*[np.zeros(0, np.int64)] * 2, *[np.zeros(0, np.uint64)] * 2, np.zeros(0, np.uint32))
     grams = np.full(n, MOST)
     grams[:n - GRAM + 1] = mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[:n - GRAM + 1])
     left = np.repeat(bounds[1:], lengths) - np.arange(n)  # bytes from here to the text's end
@@ -82,14 +83,14 @@ def anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray
     def digest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return mixed((sums[b] - sums[a]) * inverse[a] + ((at - a) * 4096 + b - a).astype(np.uint64))
 
-    around = digest(start, end) & np.uint64(0xFFFFFFFF00000000)
-    around |= digest(np.maximum(start, at - half), at + GRAM) & np.uint64(0xFFFF0000)
-    around |= digest(at, np.minimum(end, at + GRAM + half)) & np.uint64(0xFFFF)
-    return row, at - bounds[row], grams[at], around
+    sides = digest(np.maximum(start, at - half), at + GRAM) & np.uint64(0xFFFF0000)
+    sides |= digest(at, np.minimum(end, at + GRAM + half)) & np.uint64(0xFFFF)
+    return row, at - bounds[row], grams[at], digest(start, end), sides.astype(np.uint32)
 
 
 ANCHORS = T.StructType([T.StructField("range", T.IntegerType()),
-                        *(T.StructField(c, T.BinaryType()) for c in ("ref", "owner", "row", "place", "hash", "around"))])
+                        *(T.StructField(c, T.BinaryType()) for c in ("ref", "owner", "row", "place", "hash", "around",
+                                                       "sides"))])
 MARKS = T.StructType([T.StructField("ref", T.LongType()), T.StructField("mark", T.LongType())])
 
 
@@ -102,7 +103,7 @@ def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch, data, bounds in _slices(whole):
-                row, place, hashes, around = anchors(data, bounds, size)
+                row, place, hashes, around, sides = anchors(data, bounds, size)
                 to = spread(hashes, ranges)
                 order = np.argsort(to, kind="stable")
                 ends = np.searchsorted(to[order], np.arange(ranges + 1))
@@ -114,9 +115,9 @@ def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
                         rows, local = np.unique(row[own], return_inverse=True)
                         out.append((k, ref[rows].tobytes(), owner[rows].tobytes(),
                                     local.astype(np.uint32).tobytes(), place[own].astype(np.uint32).tobytes(),
-                                    hashes[own].tobytes(), around[own].tobytes()))
+                                    hashes[own].tobytes(), around[own].tobytes(), sides[own].tobytes()))
                 if out:
-                    types = [pa.int32(), *[pa.binary()] * 6]
+                    types = [pa.int32(), *[pa.binary()] * 7]
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)],
                                                      names=ANCHORS.fieldNames())
 
@@ -144,8 +145,9 @@ def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
         open_ = (own == least) & np.repeat(several, np.diff([*outer, len(order)]))
         # Surroundings that differ from all others on both sides share no string with them.
         alike = np.zeros(int(open_.sum()), bool)
+        sides = joined("sides", np.uint32)[order[open_]].astype(np.uint64)
         for side in (np.uint64(0xFFFF0000), np.uint64(0xFFFF)):
-            _, which, times = np.unique(mixed(group[open_]) ^ mixed((around[open_] & side) + side),
+            _, which, times = np.unique(mixed(group[open_]) ^ mixed((sides & side) + side),
                                         return_inverse=True, return_counts=True)
             alike |= times[which] > 1
         open_[open_] = alike

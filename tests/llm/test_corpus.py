@@ -170,7 +170,8 @@ def test_near_duplicate_documents(docs, texts):
     assert got == {i: (len(s), want[i], want[i] == i) for i, s in sets.items()} and len(links) > 5
 
 
-def test_repeated_passages(docs, texts):
+def check_passages(docs, texts):
+    """Compares what is removed with a search for every string of 50 bytes; the bytes removed."""
     got = {r.doc_id: r for r in suffixes.drop_repeated_passages(docs, 50).collect()}
     seen = set()
     for i, t in texts.items():
@@ -182,7 +183,19 @@ def test_repeated_passages(docs, texts):
         seen |= new
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         assert (got[i].n_removed, bytes(got[i].kept), got[i].text) == (gone.sum(), kept, t)
-    assert sum(r.n_removed for r in got.values()) > 1000
+    return sum(r.n_removed for r in got.values())
+
+
+def test_repeated_passages(docs, texts):
+    assert check_passages(docs, texts) > 1000
+
+
+def test_unlike_edges_of_a_passage_stay(spark):
+    # Made-up texts; these numbers' surroundings agree in the upper half of their hashes.
+    passage = "et on a rainy morning to hear how the new bridge would carry trains and car"
+    numbers = [188989, 396789, 32046, 334489, 84933, 307251]
+    texts = {i: f"{n:012d} {passage}" for i, n in enumerate(numbers)}
+    assert check_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), texts) > 300
 
 
 def test_languages_of_held_out_texts(spark):
