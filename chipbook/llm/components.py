@@ -5,12 +5,29 @@ smaller neighbours at the smallest of those. The links shrink to one star per co
 a few steps, whatever its shape. Only minima are gathered per node, never its neighbours.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chipbook.llm.common import reliable
 
 
+def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row reachable from each of `n` rows by the links a-b."""
+    root = np.arange(n)
+    while True:
+        least = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        np.minimum.at(new, root[a], least)
+        np.minimum.at(new, root[b], least)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (its smallest reachable node) for every node of `links` (a, b).
 

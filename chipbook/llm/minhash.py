@@ -2,9 +2,10 @@
 
 One hash per shingle both places it in a bin and ranks it there; an empty bin borrows from a
 randomly chosen full one ("optimal densification"). Bins are banded into buckets. In every
-bucket two members, other ones in each band, are compared with all the rest, so that a large
-group costs links in proportion to its size and not to its square. Documents with equal
-shingle sets are one node, and every candidate link is confirmed on the full sets.
+bucket two members, other ones in each band, are compared with all the rest, which joins most
+groups at a cost in proportion to their size. Where a bucket's members are still apart after
+that, all pairs of them are compared in blocks. Documents with equal shingle sets are one
+node, and every candidate link is confirmed on the full sets.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chipbook.llm.common import mixed, ragged, reliable, text_slices
-from chipbook.llm.components import connected_components
+from chipbook.llm.components import connected_components, roots
 
 BINS, BANDS = 128, 32  # at a similarity of 0.85, one pair in 10^10 shares no bucket
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20  # sets, and shingles in them, that are compared at once
+PLACES = 4096
 
 _random = np.random.default_rng(20240229)
 DONORS = _random.integers(0, BINS, (BINS, 4096), dtype=np.uint8)
@@ -123,6 +126,91 @@ def confirmed(candidates: DataFrame, docs: DataFrame, size: int, percent: int) -
     return both.mapInArrow(compare, candidates.select("a", "b").schema)
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each of the sets on the left shares with each on the right."""
+    out = np.zeros((len(left), len(right)), np.float32)
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sides = []
+    for sets in (left, right):
+        values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        own = np.isin(values, shared)
+        place, row = np.searchsorted(shared, values[own]), row[own]
+        order = np.argsort(place)
+        sides.append((len(sets), place[order], row[order]))
+    for start in range(0, len(shared), PLACES):
+        parts = []
+        for n, place, row in sides:
+            a, b = np.searchsorted(place, [start, start + PLACES])
+            part = np.zeros((n, min(PLACES, len(shared) - start)), np.float32)
+            part[row[a:b], place[a:b] - start] = 1
+            parts.append(part)
+        out += parts[0] @ parts[1].T
+    return out
+
+
+def bucket_links(members: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join `groups` (node, component), from all pairs that share a bucket.
+
+    members: node, band, key. Pairs within the largest group of a bucket are left out. The
+    other members are cut into blocks, as are all members, and a cell compares two blocks.
+    """
+    bucket = ["band", "key"]
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch, texts in text_slices(whole, "text"):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([x.tobytes() for x in shingle_sets(texts, size)], pa.binary())],
+                    names=["node", "hashes"])
+
+    texts = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashes, "node long, hashes binary")
+    rows = (members.join(groups, "node", "left").join(sets, "node")
+            .select(*bucket, F.col("node").cast("long"), F.coalesce("component", "node").cast("long").alias("component"),
+                    "hashes"))
+    weight = F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("hashes")) / (8 * BLOCK_SHINGLES))
+    sizes = (rows.groupBy(*bucket, "component").agg(F.count("*").alias("n"), weight.alias("weight"))
+             .groupBy(*bucket).agg(F.max(F.struct("n", "component", "weight")).alias("largest"),
+                                   F.sum("weight").alias("weight"), F.count("*").alias("groups"))
+             .where("groups > 1")
+             .select(*bucket, F.col("largest.component").alias("largest"),
+                     F.ceil("weight").cast("int").alias("columns"),
+                     F.greatest(F.lit(1), F.ceil(F.col("weight") - F.col("largest.weight"))).cast("int").alias("lines")))
+    dealt = (rows.join(sizes, bucket)
+             .withColumn("column", F.pmod(F.xxhash64("node"), "columns").cast("int"))
+             .withColumn("line", F.when(F.col("component") != F.col("largest"),
+                                        F.pmod(F.xxhash64("node", F.lit(1)), "lines").cast("int"))))
+    across = F.expr("transform(sequence(0, lines - 1), x -> struct(column as c, x as l))")
+    along = F.expr("if(line is null, array(), transform(sequence(0, columns - 1), x -> struct(x as c, line as l)))")
+    cells = (dealt.withColumn("cell", F.explode(F.array_union(across, along)))
+             .groupBy(*bucket, "cell")
+             .agg(F.collect_list(F.struct("node", "component", "hashes", (F.col("column") == F.col("cell.c")).alias("in_column"),
+                                          F.coalesce(F.col("line") == F.col("cell.l"), F.lit(False)).alias("in_line")))
+                  .alias("rows")).select("rows"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell in batch.column(0):
+                node, component, in_column, in_line = (
+                    cell.values.field(c).to_numpy(zero_copy_only=False)
+                    for c in ("node", "component", "in_column", "in_line"))
+                line, column = np.flatnonzero(in_line), np.flatnonzero(in_column)
+                if not len(line) or not len(column):
+                    continue
+                found = [np.frombuffer(x, np.uint64) for x in cell.values.field("hashes").to_pylist()]
+                n = np.array([len(x) for x in found])
+                common = common_counts([found[i] for i in line], [found[i] for i in column]).astype(np.int64)
+                union = n[line][:, None] + n[column] - common
+                a, b = np.nonzero((100 * common >= percent * union) & (common > 0)
+                                  & (component[line][:, None] != component[column]))
+                root = roots(len(node), line[a], column[b])
+                linked = np.flatnonzero(root != np.arange(len(node)))
+                yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])],
+                                                 names=["a", "b"])
+
+    return cells.mapInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents (doc_id, text) that are linked by similar shingle sets.
 
@@ -143,9 +231,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = nodes.select(F.col("doc_id").alias("node"), F.posexplode("keys").alias("band", "key"))
     turn = F.struct(F.xxhash64("band", "node"), "node")
     centres = (members.groupBy("band", "key")
-               .agg(F.min(turn).alias("first"), F.max(turn).alias("last"))
+               .agg(F.min(turn).alias("first"), F.max(turn).alias("last"), F.count("*").alias("n"))
                .where("first.node <> last.node")
-               .select("band", "key", F.array("first.node", "last.node").alias("centres")))
+               .select("band", "key", "n", F.array("first.node", "last.node").alias("centres")))
     candidates = reliable(
         members.join(centres, ["band", "key"]).select("node", F.explode("centres").alias("centre"))
         .where("node <> centre").groupBy(F.greatest("node", "centre").alias("a"),
@@ -164,6 +252,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = links.unionByName(confirmed(reliable(rest), docs, size, percent))
     groups = connected_components(links)
 
+    # Pairs without a centre are left. The first bands join most of them, so that later ones
+    # have few groups to compare.
+    others = (members.join(centres.where("n > 3"), ["band", "key"])
+              .where(~F.array_contains("centres", F.col("node"))).select("node", "band", "key"))
+    for first, end in ((0, 1), (1, 4), (4, BANDS)):
+        own = others.where(F.col("band").between(first, end - 1))
+        apart = (own.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                 .groupBy("band", "key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                 .where("least <> most"))
+        own = reliable(own.join(apart, ["band", "key"], "left_semi"))
+        if not own.isEmpty():
+            links = reliable(bucket_links(own, groups, docs, size, percent))
+            groups = connected_components(links.unionByName(groups.toDF("a", "b")))
+
     joined = found.join(sets, ["set1", "set2"], "left").join(groups, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chipbook.llm.common import bucket_of, reliable
-from chipbook.llm.components import connected_components
+from chipbook.llm.components import connected_components, roots
 
 PASSES, WINDOW, BLOCK = 16, 48, 512
 SIGNS = 62
@@ -64,22 +64,6 @@ def projected(vectors: DataFrame, passes: int) -> DataFrame:
     return vectors.mapInArrow(project, schema)
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest row reachable from each of `n` rows by the links a-b."""
-    root = np.arange(n)
-    while True:
-        least = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, least)
-        np.minimum.at(new, b, least)
-        np.minimum.at(new, root[a], least)
-        np.minimum.at(new, root[b], least)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def window_links(ordered: DataFrame, cosine: float, window: int) -> DataFrame:
     """Links (a, b) between rows at most `window` apart, one per node and linked run."""
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
@@ -103,7 +87,7 @@ def window_links(ordered: DataFrame, cosine: float, window: int) -> DataFrame:
                     i = np.flatnonzero(np.einsum("ij,ij->i", unit[k:], unit[:-k]) >= cosine)
                     near.append((i, i + k))
                 if near and (pairs := np.concatenate(near, axis=1)).size:
-                    root = _roots(b - a, *pairs)
+                    root = roots(b - a, *pairs)
                     linked = np.flatnonzero(root != np.arange(b - a))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(node[a + linked]), pa.array(node[a + root[linked]])],

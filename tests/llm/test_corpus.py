@@ -170,6 +170,24 @@ def test_near_duplicate_documents(docs, texts):
     assert got == {i: (len(s), want[i], want[i] == i) for i, s in sets.items()} and len(links) > 5
 
 
+def test_copies_edited_about_equally(spark):
+    # Made-up copies of one text, each with four words changed: most are just too unlike.
+    rng = random.Random(3)
+    sets, rows = [], []
+    for i in range(1500):
+        words = [f"w{k}" for k in range(202)]
+        for k in rng.sample(range(202), 4):
+            words[k] = f"x{i}y{k}"
+        rows.append((i, " ".join(words)))
+        sets.append({tuple(words[k:k + 3]) for k in range(200)})
+    common = minhash.common_counts(*[[np.unique([hash(x) & (1 << 63) - 1 for x in s]).astype(np.uint64)
+                                      for s in sets]] * 2)
+    root = minhash.roots(len(sets), *np.nonzero(100 * common >= 85 * (400 - common)))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(df, 3, 85).collect()}
+    assert got == dict(enumerate(root.tolist())) and len(set(root)) < 1400
+
+
 def check_passages(docs, texts):
     """Compares what is removed with a search for every string of 50 bytes; the bytes removed."""
     got = {r.doc_id: r for r in suffixes.drop_repeated_passages(docs, 50).collect()}
