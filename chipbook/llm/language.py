@@ -119,6 +119,17 @@ def train(docs: DataFrame, per_language: int = 400, landmarks: int = 256,
     return fit(bits, [r.lang for r in rows], landmarks, ridge)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` (text, ...) whose text holds a letter."""
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([any(map(str.isalpha, x)) for x in texts_of(batch.column(text))], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` (text, ...) with lang_pred and score (0 to 1), from the whole of each text.
 

@@ -23,8 +23,11 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents in a language that the labelled ones teach; those without letters go."""
-    found = language.identify(docs, language.train(docs))
+    """Takes out documents without letters, and no others, whether or not any has a label."""
+    model = language.train(docs)
+    if not model.languages:
+        return language.with_letters(docs)
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chipbook.llm import (bpe, extract, hnsw, language, lines, minhash, packing, projection, suffixes,
                           token_files)
 from chipbook.llm.tokens import PieceTokenizer, definition_of
@@ -229,6 +230,12 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify(df, language.train(df.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "a clean text", None), (2, "12 %", None), (3, None, None), (4, "日本語", None)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, df, "").collect()) == [1, 4]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)
