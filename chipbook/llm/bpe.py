@@ -173,7 +173,7 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         first, *rest = pieces(text)
         cut = [first, *(" " + x for x in rest)]
-        for x in {*cut} - self.known.keys():
+        for x in {x for x in cut if x not in self.known}:
             self.known[x] = np.array(self.encoder.encode_piece(x), "<i4").tobytes()
         ids = b"".join(map(self.known.__getitem__, cut))
         if len(self.known) >= KNOWN:

@@ -6,11 +6,11 @@ are looked up in the folder that TOKENIZER_DIR names, unless `tokenizers` gives
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipbook.llm import (bpe, extract, hnsw, language, lines, minhash, packing, projection,
-                          suffixes, token_files)
+from chipbook.llm import (bpe, extract, fluency, hnsw, infill, language, lines, minhash, packing,
+                          phrases, projection, suffixes, token_files)
 from chipbook.llm.tokens import definition_of
 from chipbook.plans.jobs import run_folder
 
@@ -70,13 +70,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return hnsw.nearest(table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
 
 
+def fold(n: int) -> Column:
+    """A number under n for each document, from the checksum of its id in digits."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
 def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model that never saw a third of them."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
-    model = language.train(docs.where(fold != 1))
+    model = language.train(docs.where(fold(3) != 1))
     return language.identify(docs.select("doc_id", "text"), model).select(
-        "doc_id", F.coalesce(fold == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+        "doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +92,23 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract.extract_text(table(spark, folder, "pages"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, by a model that never saw a seventh of them."""
+    scored = fluency.score_texts(table(spark, folder, "documents"), fold(7) != 2)
+    return scored.select("doc_id", F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text put back."""
+    moved = infill.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return infill.restore(moved).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("text", 256).alias("restored_sha256"))
