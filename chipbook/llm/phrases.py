@@ -7,11 +7,11 @@ part's mass divided by the threshold, no frequent phrase can be lost. The second
 exactly what survived. All else is joins over the frequent phrases alone.
 """
 
+import zlib
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,25 +39,33 @@ def _blocks(docs: DataFrame) -> DataFrame:
                     n[lang] = n.get(lang, 0) + len(words) - words.count(BREAK)
                     ids.append(np.fromiter(map(own.__getitem__, words), np.uint32, len(words)))
             ids = np.concatenate(ids)
+            place = {lang: i for i, lang in enumerate(n)}
             words = sorted((i, lang, word) for lang, own in number.items() for word, i in own.items())
             columns = {"block": [bl.new_block()], "n": [len(ids)], "ids": [bl.packed(ids)],
-                       "words": [[w for _, _, w in words]], "langs": [[x for _, x, _ in words]],
+                       "words": [zlib.compress(b" ".join(w for _, _, w in words), 1)],
+                       "places": [bl.packed(np.array([place[x] for _, x, _ in words], np.uint32))],
                        "totals": [[{"lang": k, "n": v} for k, v in n.items()]]}
             yield pa.RecordBatch.from_pydict(columns, schema)
 
-    schema = pa.schema([("block", pa.int64()), ("n", pa.int64()), ("ids", pa.binary()), ("words", pa.list_(pa.binary())),
-                        ("langs", pa.list_(pa.string())),
+    schema = pa.schema([("block", pa.int64()), ("n", pa.int64()), ("ids", pa.binary()), ("words", pa.binary()),
+                        ("places", pa.binary()),
                         ("totals", pa.list_(pa.struct([("lang", pa.string()), ("n", pa.int64())])))])
-    return docs.mapInArrow(pack, "block long, n long, ids binary, words array<binary>, langs array<string>, "
+    return docs.mapInArrow(pack, "block long, n long, ids binary, words binary, places binary, "
                                  "totals array<struct<lang:string,n:long>>")
 
 
-def _phrases(row: dict, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's words as numbers, its vocabulary, and the place in `totals` of each entry's lang."""
+    words = zlib.decompress(row["words"]).split(b" ")
+    return (bl.unpacked(row["ids"], np.uint32, row["n"]), np.array(words, object),
+            bl.unpacked(row["places"], np.uint32, len(words)))
+
+
+def _phrases(row: dict, ids: np.ndarray, words: np.ndarray, places: np.ndarray,
+             longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from one word on: the hash of every phrase within a piece, and where it begins."""
-    ids = bl.unpacked(row["ids"], np.uint32, row["n"])
-    langs = pd.factorize(np.array(row["langs"], object))
-    word = bl.hashed(row["words"]) ^ mixed(bl.hashed(x.encode() for x in langs[1]))[langs[0]]
-    word, inside = word[ids], (np.array(row["words"], object) != BREAK)[ids]
+    word = (bl.hashed(words) ^ mixed(bl.hashed(x["lang"].encode() for x in row["totals"]))[places])[ids]
+    inside = (words != BREAK)[ids]
     at = np.flatnonzero(inside)
     key = word[at]
     yield key, at
@@ -100,7 +108,7 @@ def frequent_phrases(blocks: DataFrame, longest: int, min_count: int) -> DataFra
     def question(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found = [np.unique(key, return_counts=True) for key, _ in _phrases(row, longest)]
+                found = [np.unique(key, return_counts=True) for key, _ in _phrases(row, *_read(row), longest)]
                 yield bl.questions(row["block"], np.concatenate([k for k, _ in found]),
                                    np.concatenate([c for _, c in found]), parts, width=np.uint32)
 
@@ -111,10 +119,11 @@ def frequent_phrases(blocks: DataFrame, longest: int, min_count: int) -> DataFra
 
     def exact(block: pa.Table, found: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
-        each = [(*np.unique(key, return_index=True, return_counts=True), at) for key, at in _phrases(row, longest)]
+        ids, words, places = _read(row)
+        langs = np.array([x["lang"] for x in row["totals"]], object)[places]
+        each = [(*np.unique(key, return_index=True, return_counts=True), at)
+                for key, at in _phrases(row, ids, words, places, longest)]
         left = bl.answered(found, np.concatenate([x[0] for x in each]), parts, bool)
-        ids = bl.unpacked(row["ids"], np.uint32, row["n"])
-        words, langs = np.array(row["words"], object), np.array(row["langs"], object)
         out, done = [], 0
         for size, (keys, first, n, at) in enumerate(each, 1):
             kept = left[done:done + len(keys)]
