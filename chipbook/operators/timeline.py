@@ -1,5 +1,6 @@
 """Histories seen over time: rebuilt stores, versions of figures, gaps and daily changes."""
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,3 +150,53 @@ def market_days(put_call: DataFrame, positions: DataFrame) -> DataFrame:
     values = ["pc_oi_ratio", "mtx_retail", "imtx_retail"]
     return days.select("date", *values, *[
         F.try_subtract(F.col(c), F.lag(c).over(before)).alias(f"{c}_change") for c in values])
+
+
+def biggest_moves(facts: DataFrame, force: bool = False) -> DataFrame:
+    """Per date and investor group, the product in which its net position changed most, up or down.
+
+    facts: `positions.page_facts` of the landed pages. Every name that pages print counts as a
+    product of its own. A change is that from the name's own row before; of several names with
+    equal changes the first in code point order counts.
+    """
+    names = explode_array(facts, F.col("anchors"), "row_idx", "anchor_text").where("anchor_text is not null")
+    names = names.select("anchor_text", F.col("anchor_text").alias("product")).distinct()
+    rows = pos.batch(facts, names, force)
+    investors = [F.struct(F.lit(c.removesuffix("_net")).alias("investor"), F.col(c).alias("net"))
+                 for c in POSITION_VALUES]
+    nets = rows.select("date", F.col("product").alias("name"), F.inline(F.array(*investors)))
+    before = Window.partitionBy("name", "investor").orderBy("date")  # a row per calendar day at most
+    nets = nets.withColumn("change", F.try_subtract(F.col("net"), F.lag("net").over(before)))
+    # The largest size, as a negative number, since that never overflows.
+    size = F.when(F.col("change") > 0, -F.col("change")).otherwise(F.col("change"))
+    most = nets.where("change is not null").groupBy("date", "investor").agg(
+        F.min(F.struct(size.alias("size"), "name", "net", "change")).alias("most"))
+    return most.select("date", "investor", "most.name", "most.net", "most.change")
+
+
+def extremes_since(days: DataFrame) -> DataFrame:
+    """How long ago each figure of `market_days` was last as high, and last as low, as on each date.
+
+    Both are the latest earlier date with such a value, NULL if there is none.
+    """
+    figures = F.array(*[F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value"))
+                        for c in ("pc_oi_ratio", "mtx_retail", "imtx_retail")])
+    series = days.select("date", F.inline(figures)).where("value is not null")
+
+    def last_as_far(rows: pd.DataFrame, sign: int) -> list:
+        """For each row the latest earlier date whose signed value is at least as great."""
+        open_days, out = [], []  # earlier days that no later one has surpassed, values falling
+        for day, value in zip(rows["date"], rows["value"] * sign):
+            while open_days and open_days[-1][1] < value:
+                open_days.pop()
+            out.append(open_days[-1][0] if open_days else None)
+            open_days.append((day, value))
+        return out
+
+    def since(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date")
+        return rows.assign(as_high_on=last_as_far(rows, 1), as_low_on=last_as_far(rows, -1))
+
+    # A figure has a row per calendar day at most, so one task holds a whole series.
+    return series.groupBy("figure").applyInPandas(
+        since, "date date, figure string, value double, as_high_on date, as_low_on date")

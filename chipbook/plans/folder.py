@@ -16,11 +16,14 @@ from chipbook.operators import positions as pos
 from chipbook.operators import put_call as pc
 from chipbook.operators import report as rp
 from chipbook.operators import timeline as tl
+from chipbook.operators.common import bounded_broadcast
 from chipbook.plans import jobs
 from chipbook.plans import rejects as rj
+from chipbook.plans.steps import Table
 from chipbook.schemas import PC_FIELDS, POSITION_HISTORY, POSITION_VALUES, REJECTS
 from chipbook.sources import landing
 from chipbook.sources.stored import read_table
+from chipbook.streaming import ingest, reports
 
 
 def _path(folder: str, table: str) -> str:
@@ -39,7 +42,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def decode_landed_pages(spark, folder):
     """One row per landed file with its text: UTF-8 when valid, else Big5."""
-    return landing.decode_landed_pages(landed(spark, folder))
+    return landing.decode_landed_pages(landing.read_landed_once(spark, _path(folder, "landed_pages")))
 
 
 def landing_dedupe(spark, folder):
@@ -276,7 +279,7 @@ def raw_page_archive(spark, folder, force=False):
     merged = jobs.merge_archive(table(spark, folder, "page_archive"),
                                 jobs.archive_batch(landed(spark, folder),
                                                    products(spark, folder), force))
-    jobs.add_step(merged.select(*jobs.ARCHIVE_COLUMNS), target)
+    jobs.stored_table(spark, target, jobs.PC_KEYS).add(merged)
     return jobs.read_stored(spark, target, jobs.ARCHIVE_COLUMNS, bookkeeping=False)
 
 
@@ -345,10 +348,10 @@ def position_store_rebuild(spark, folder):
     tl.rebuilt_positions(position_batch(spark, folder, force=True), reparsed,
                          stored).write.parquet(f"{run}/keys")
     keys = spark.read.parquet(f"{run}/keys")
-    jobs.add_step(keys.where("origin <> 'unsettled'").select(*POSITION_HISTORY.fieldNames()),
-                  f"{run}/position_history")
-    jobs.add_step(stored.join(keys.where("origin = 'unsettled'"), jobs.POS_KEYS, "left_semi"),
-                  f"{run}/unsettled")
+    jobs.stored_table(spark, f"{run}/position_history", jobs.POS_KEYS).add(
+        keys.where("origin <> 'unsettled'").select(*POSITION_HISTORY.fieldNames()))
+    Table(spark, f"{run}/unsettled").add(
+        stored.join(keys.where("origin = 'unsettled'"), jobs.POS_KEYS, "left_semi"))
     return keys
 
 
@@ -371,6 +374,71 @@ def market_days(spark, folder, force=False):
     return tl.market_days(put_call_ingest(spark, folder, force), position_ingest(spark, folder, force))
 
 
+def landing_cleanup(spark, folder):
+    """Write a landing table without what no load needs; returns what each file is needed for."""
+    run = jobs.run_folder(spark, "landing_cleanup")
+    rj.landing_cleanup(landed(spark, folder), products(spark, folder)).write.parquet(f"{run}/pages")
+    pages = spark.read.parquet(f"{run}/pages")
+    once = landing.read_landed_once(spark, _path(folder, "landed_pages"))
+    gone = pages.where("status = 'superseded'").select("page_id")
+    landing.write_landed(once.join(bounded_broadcast(gone), "page_id", "left_anti").select(*once.columns),
+                         f"{run}/landed_pages.parquet")
+    return pages
+
+
+def biggest_moves(spark, folder, force=False):
+    """The market in which each investor group moved its position most, on each trading day."""
+    jobs.checkpoint_root(spark)
+    return tl.biggest_moves(pos.page_facts(landed(spark, folder)).checkpoint(eager=True), force)
+
+
+def extremes_since(spark, folder, force=False):
+    """When each day's headline figures were last as high or as low."""
+    return tl.extremes_since(market_days(spark, folder, force))
+
+
+def overlapping_loads(spark, folder):
+    """Run the scheduled positions load and a forced load of all other pages at once on one store."""
+    run, pages = jobs.run_folder(spark, "overlapping_loads"), landed(spark, folder)
+    scheduled = F.coalesce(~F.contains("url", F.lit("?")), F.lit(False))
+
+    def load(which, force):
+        return lambda: jobs.position_ingest(
+            spark, pages.where(which), products(spark, folder), table(spark, folder, "position_history"),
+            table(spark, folder, "page_archive"), f"{run}/position_history", f"{run}/page_archive",
+            f"{run}/rejects", f"{run}/role_audit", force=force)
+
+    jobs.at_once(spark, load(scheduled, False), load(~scheduled, True))
+    return jobs.read_stored(spark, f"{run}/position_history", POSITION_HISTORY.fieldNames())
+
+
+# ------------------------------------------------------------ streams
+
+def put_call_ingest_stream(spark, folder):
+    """The put/call job run incrementally in landing order, into a fresh folder."""
+    return ingest.put_call_ingest_stream(spark, _path(folder, "landed_pages"), table(spark, folder, "pc_history"),
+                                         jobs.run_folder(spark, "put_call_ingest_stream"))
+
+
+def position_ingest_stream(spark, folder):
+    """The positions job run incrementally in landing order, into a fresh folder."""
+    return ingest.position_ingest_stream(
+        spark, _path(folder, "landed_pages"), products(spark, folder), table(spark, folder, "position_history"),
+        table(spark, folder, "page_archive"), jobs.run_folder(spark, "position_ingest_stream"))
+
+
+def reject_stream(spark, folder):
+    """Rejected pages set aside as they land, into a fresh folder."""
+    return ingest.reject_stream(spark, _path(folder, "landed_pages"), products(spark, folder),
+                                jobs.run_folder(spark, "reject_stream"))
+
+
+def report_push_stream(spark, folder):
+    """Each trading day's report, sent once as soon as landed pages hold its figures."""
+    return reports.report_push_stream(spark, _path(folder, "landed_pages"), products(spark, folder),
+                                      jobs.run_folder(spark, "report_push_stream"))
+
+
 # ------------------------------------------------------------ stored tables
 
 def stored_table_read(spark, folder):

@@ -1,14 +1,16 @@
 """Whole ingest jobs: landed pages to merged histories, archive and side tables.
 
-A stored table is a folder of steps. Each write adds a step with only the keys that it
-touches, and a key's rows are those of the latest step that holds it. A step counts once
-Spark has committed it, so a write that dies halfway leaves the table as it was, and no
-stored row is ever replaced in place. One writer per table at a time.
+The stored tables are those of `steps`: several jobs may write one at the same time. Of the
+rows of a key, the one of the page fetched last counts (then the greatest page_id), whichever
+job wrote it. Rows that predate the jobs have no page and give way to any other.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +19,10 @@ from chipbook.operators import merge as mg
 from chipbook.operators import positions as pos
 from chipbook.operators import put_call as pc
 from chipbook.operators.common import bounded_broadcast
+from chipbook.plans.steps import Table
 from chipbook.schemas import PAGE_ARCHIVE, PC_FIELDS, PC_HISTORY, POSITION_HISTORY, REJECTS
 from chipbook.sources.landing import decoded_text, enable_charsets
 
-STEP = "step-"
 PC_KEYS = ["date"]
 POS_KEYS = ["product", "date"]
 PC_COLUMNS = PC_FIELDS
@@ -56,97 +58,70 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _steps(spark: SparkSession, path: str) -> tuple[list[str], int]:
-    """The committed steps of a stored table, oldest first, and a number free for the next."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
-    steps = sorted(n for n in names if n.startswith(STEP))
-    done = [f"{path}/{n}" for n in steps if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
-    return done, int(steps[-1].removeprefix(STEP)) + 1 if steps else 0
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return bool(_steps(spark, path)[0])
-
-
-def add_step(df: DataFrame, path: str) -> None:
-    """Write rows as the newest step of the table at `path`."""
-    df.write.parquet(f"{path}/{STEP}{_steps(df.sparkSession, path)[1]:09d}")
+_TYPES = {f.name: f.dataType for s in (PC_HISTORY, POSITION_HISTORY, PAGE_ARCHIVE) for f in s}
+_TYPES.update({"page_id": T.LongType(), "fetched_at": T.TimestampType()})
 
 
-def read_steps(spark: SparkSession, path: str, schema: T.StructType, keys) -> DataFrame:
-    """The rows of every key from the latest step that holds it."""
-    steps, _ = _steps(spark, path)
-    if not steps:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*steps)
-    if len(steps) == 1:
-        return rows
-    rows = rows.withColumn("_step", F.regexp_extract("_metadata.file_path", f"/{STEP}([0-9]+)/", 1))
-    latest = rows.groupBy(*keys).agg(F.max("_step").alias("_step"))
-    return rows.join(latest, [*keys, "_step"], "left_semi").select(*schema.fieldNames())
+def stored_table(spark: SparkSession, path: str, keys) -> Table:
+    """A history or archive, in which the page fetched last counts for each key."""
+    return Table(spark, path, tuple(keys), tuple(mg.BOOKKEEPING))
 
 
-_TYPES = {f.name: f.dataType for s in (PC_HISTORY, POSITION_HISTORY, PAGE_ARCHIVE) for f in s}
-_TYPES.update({"page_id": T.LongType(), "fetched_at": T.TimestampType()})
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return Table(spark, path).exists()
 
 
-def read_stored(spark: SparkSession, path: str, columns, bookkeeping=True) -> DataFrame:
-    """A history or archive written by these jobs, with a declared schema."""
-    cols = list(dict.fromkeys(list(columns) + (mg.BOOKKEEPING if bookkeeping else [])))
+def read_stored(spark: SparkSession, path: str, columns, bookkeeping=True, day: str = None) -> DataFrame:
+    """A history or archive written by these jobs, with a declared schema; with `day`, only that date."""
+    cols = list(dict.fromkeys([*columns, *mg.BOOKKEEPING]))
     schema = T.StructType([T.StructField(c, _TYPES[c]) for c in cols])
-    return read_steps(spark, path, schema, POS_KEYS if "product" in cols else PC_KEYS)
+    rows = stored_table(spark, path, POS_KEYS if "product" in cols else PC_KEYS).read(schema, day)
+    return rows if bookkeeping else rows.select(*columns)
 
 
 def merge_into(spark: SparkSession, stored: DataFrame, batch: DataFrame, keys, columns,
                target: str) -> None:
-    """Write the merge of `batch` into the table at `target` (touched keys only).
-
-    `stored` is the current content of the target, or the starting history
-    when the target does not exist yet (then the whole merge is written).
-    """
-    write_merged(spark, mg.merge_history(stored, batch, keys, columns), batch, target, keys)
+    """Merge `batch` into the table at `target`, which begins with the rows of `stored`."""
+    table = stored_table(spark, target, keys)
+    if table.exists():
+        table.add(batch.select(*columns, *mg.BOOKKEEPING))
+    else:
+        table.add(mg.merge_history(stored, batch, keys, columns))
 
 
-def write_merged(spark: SparkSession, merged: DataFrame, batch: DataFrame, target: str,
-                 keys=tuple(PC_KEYS)) -> None:
-    """Write the keys of `merged` that `batch` touches, or all of it for a new table."""
-    if table_exists(spark, target):
-        merged = merged.join(batch.select(*keys).distinct(), list(keys), "left_semi")
-    add_step(merged, target)
+def archive_into(spark: SparkSession, archive: DataFrame, pages: DataFrame, target: str) -> None:
+    """Merge archived pages into the table at `target`, which begins with the rows of `archive`."""
+    table = stored_table(spark, target, PC_KEYS)
+    table.add(pages if table.exists() else merge_archive(archive, pages))
 
 
-def append_new(spark: SparkSession, df: DataFrame, path: str, keys) -> None:
-    """Add the rows whose keys the side table at `path` does not hold yet.
-
-    Re-running a job, or replaying a micro-batch, therefore adds nothing twice.
-    """
-    seen = read_steps(spark, path, df.schema, keys).select(*keys).distinct()
-    add_step(df.join(seen, keys, "left_anti").dropDuplicates(keys), path)
+def quarantine(spark: SparkSession, path: str) -> Table:
+    """The latest verdict on each page: its reason to be set aside, or none if it was accepted."""
+    return Table(spark, path, ("page_id",))
 
 
 def update_rejects(spark: SparkSession, status: DataFrame, path: str) -> None:
-    """Bring the quarantine at `path` up to date with `status` (page_id, source, reason).
+    """Note the verdicts of `status` (page_id, source, reason) in the quarantine at `path`.
 
-    A page with a reason is set aside. One without a reason was accepted and leaves the
-    quarantine if it was there.
+    What it holds already isn't read, so a small batch stays cheap. A page without a reason
+    was accepted, and thereby leaves the quarantine if it was there.
     """
-    fields = REJECTS.fieldNames()
-    seen = read_steps(spark, path, REJECTS, ["page_id"]).select("page_id", F.col("reason").alias("_before"))
-    now = status.select(*fields).distinct().join(seen, "page_id", "left")
-    add_step(now.where(~F.col("reason").eqNullSafe(F.col("_before"))).select(*fields), path)
+    quarantine(spark, path).add(status.select(*REJECTS.fieldNames()).distinct())
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The pages that are set aside now, each with its reason."""
-    return read_steps(spark, path, REJECTS, ["page_id"]).where("reason is not null")
+    return quarantine(spark, path).read(REJECTS).where("reason is not null")
+
+
+def role_audit(spark: SparkSession, path: str) -> Table:
+    """The side table of rows whose role label doesn't match their place."""
+    return Table(spark, path, tuple(AUDIT_KEYS))
 
 
 def write_counts(spark: SparkSession, counts: dict, path: str) -> None:
     """Keep a run's counts of written, inserted and modified records beside its history."""
-    add_step(spark.createDataFrame([counts]), path)
+    Table(spark, path).add(spark.createDataFrame([counts]))
 
 
 def _counts(stored: DataFrame, batch: DataFrame, keys, values, target: str) -> dict:
@@ -233,13 +208,19 @@ def position_ingest(spark: SparkSession, landed: DataFrame, products: DataFrame,
     counts = _counts(stored, batch, POS_KEYS, POS_COLUMNS[2:], "position_history")
     merge_into(spark, stored, batch, POS_KEYS, POS_COLUMNS, target)
     pages = archive_batch(landed, products, force, start, facts=parsed, blocks=blocks)
-    write_merged(spark, merge_archive(archive, pages), pages, archive_path)
+    archive_into(spark, archive, pages, archive_path)
     update_rejects(spark, pos.page_status(parsed, blocks, force), rejects_path)
-    append_new(spark, audit_rows(blocks), audit_path, AUDIT_KEYS)
+    role_audit(spark, audit_path).add(audit_rows(blocks).distinct())
     blocks.unpersist()
     return counts
 
 
+def at_once(spark: SparkSession, *loads: Callable[[], object]) -> list:
+    """Run several loads at the same time and return their results; the first error is raised."""
+    with ThreadPoolExecutor(len(loads)) as pool:
+        return [x.result() for x in [pool.submit(inheritable_thread_target(spark)(load)) for load in loads]]
+
+
 AUDIT_KEYS = ["page_id", "product", "role"]
 
 

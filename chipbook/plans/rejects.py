@@ -62,3 +62,29 @@ def fetch_retry_stats(landed: DataFrame, products: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fetches"),
         F.count_if("fresh").alias("fresh_fetches"),
         F.min(F.when(F.col("fresh"), F.col("fetched_at"))).alias("first_fresh_at"))
+
+
+def landing_cleanup(landed: DataFrame, products: DataFrame) -> DataFrame:
+    """What each landed file is still needed for, and what can be deleted of it.
+
+    A page is `unreadable` if even a forced load rejects it, `in_use` if a load, forced or not,
+    takes a row from it, and `superseded` otherwise. All rows of a superseded page can go, and
+    of any other page all copies but one.
+    """
+    checkpoint_root(landed.sparkSession)
+    put_call = pc.page_facts(landed).checkpoint(eager=True)
+    positions = _position_facts(landed)
+    blocks = pos.blocks_of(positions, products)
+    status = pos.page_status(positions, blocks, force=True)
+    unreadable = pc.rejects_of(put_call, force=True).select("page_id").unionByName(
+        status.where("reason is not null").select("page_id"))
+    used = [df.select("page_id") for force in (False, True)
+            for df in (pc.batch(landed, force, facts=put_call), pos.batch(positions, products, force, blocks=blocks))]
+    used = used[0].unionByName(used[1]).unionByName(used[2]).unionByName(used[3])
+    known = (unreadable.withColumn("status", F.lit("unreadable")).unionByName(used.withColumn("status", F.lit("in_use")))
+             .groupBy("page_id").agg(F.max("status").alias("status")))  # unreadable comes last, and first
+    pages = landed.groupBy("page_id", "source").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("body")).alias("size"))
+    pages = pages.join(known, "page_id", "left").withColumn("status", F.coalesce("status", F.lit("superseded")))
+    freed = F.col("n") - F.when(F.col("status") == "superseded", 0).otherwise(1)
+    return pages.select("page_id", "source", "status", freed.alias("freed_rows"),
+                        (freed * F.col("size")).alias("freed_bytes"))

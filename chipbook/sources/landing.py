@@ -10,9 +10,11 @@ never cross the network.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chipbook.operators.common import bounded_broadcast
 from chipbook.schemas import LANDED_PAGES
 
 FALLBACK_CHARSET = "Big5"
+ROW_GROUP = 32 << 20
 
 
 def enable_charsets(spark: SparkSession) -> None:
@@ -26,6 +28,26 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(LANDED_PAGES).parquet(path))
 
 
+def read_landed_once(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the landing table with one row per landed file, of several copies the first.
+
+    Copies are found by page_id alone. What goes is a short list of places in the Parquet
+    files, so no page body is shuffled unless copies are too many to broadcast.
+    """
+    pages = spark.read.schema(LANDED_PAGES).parquet(path)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    rows = pages.select("page_id", place.alias("place"))
+    first = rows.groupBy("page_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    surplus = rows.join(first, "page_id").where("place <> first").select("place")
+    kept = pages.withColumn("place", place).join(bounded_broadcast(surplus), "place", "left_anti")
+    return spread(kept.select(*LANDED_PAGES.fieldNames()))
+
+
+def write_landed(pages: DataFrame, path: str) -> None:
+    """Write landed pages so that scans can share them out, in row groups of at most ROW_GROUP bytes."""
+    pages.write.option("parquet.block.size", ROW_GROUP).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the session has cores.
 
@@ -59,15 +81,10 @@ def with_text(landed: DataFrame, fallback: str = FALLBACK_CHARSET) -> DataFrame:
             .withColumn("text", decoded_text(F.col("body"), fallback)))
 
 
-def decode_landed_pages(landed: DataFrame, fallback: str = FALLBACK_CHARSET) -> DataFrame:
-    """One row per distinct page_id with its decoded text.
-
-    This is the one operator whose output is the page text itself, so its
-    dedupe necessarily moves the text; every extraction job instead works
-    on the per-row decode of `with_text`.
-    """
+def decode_landed_pages(once: DataFrame, fallback: str = FALLBACK_CHARSET) -> DataFrame:
+    """The decoded text of every landed file; `once` holds each file once (see read_landed_once)."""
     cols = ["page_id", "source", "url", "fetched_at", "landed_at", "charset", "text"]
-    return with_text(landed, fallback).select(*cols).dropDuplicates(["page_id"])
+    return with_text(once, fallback).select(*cols)
 
 
 def landing_dedupe(landed: DataFrame) -> DataFrame:

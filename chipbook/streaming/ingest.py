@@ -1,60 +1,33 @@
 """Incremental ingest of pages as they land (Structured Streaming).
 
-The landing area is a folder of Parquet files with the landing table's
-schema; new files are picked up as they appear. Each micro-batch runs the
-batch extraction on its own pages (a page is one row and never spans
-batches) and merges into the stored tables with last-wins on
-(fetched_at, page_id), so the final tables do not depend on how pages are
-split into micro-batches or in which order they land. There is no
-watermark: a page that lands late still applies, since every page may
-correct old dates.
-
-Progress lives in the checkpoint folder; the target tables are the only
-other state. A micro-batch that is replayed after a failure finds its rows
-already written and changes nothing, and rejected pages are appended only
-when their page_id is not in the rejects table yet.
+Pages are taken in the order in which they landed (see `slices`). Each micro-batch runs the
+batch extraction on its own pages (a page is one row and never spans batches) and adds its
+rows to the stored tables, in which the page fetched last counts. So the final tables do not
+depend on how pages are split into micro-batches. There is no watermark: a page that lands
+late still applies, since every page may correct old dates.
+
+Progress lives in the checkpoint folder; the target tables are the only other state. A
+micro-batch reads none of them, so it costs the same however much they hold. One that is
+replayed after a failure adds rows that are there already, which changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chipbook.operators import merge as mg
 from chipbook.operators import positions as pos
 from chipbook.operators import put_call as pc
 from chipbook.plans import jobs
 from chipbook.plans import rejects as rj
-from chipbook.schemas import LANDED_PAGES, PC_FIELDS, POSITION_HISTORY
-from chipbook.sources.landing import spread
-
-
-def landing_stream(spark: SparkSession, landing: str, source: str = None,
-                   files_per_batch: int = 1) -> DataFrame:
-    """Stream of landed rows from a folder of Parquet files, oldest files first."""
-    df = (spark.readStream.schema(LANDED_PAGES)
-          .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    if source is not None:
-        df = df.where(F.col("source") == source)
-    return df
-
-
-def _current(spark, target, initial, columns):
-    if jobs.table_exists(spark, target):
-        return jobs.read_stored(spark, target, columns)
-    return mg.with_bookkeeping(initial)
-
-
-def _apply(spark, stored, batch, keys, columns, target):
-    fresh = mg.later_than_stored(stored, batch, keys)
-    jobs.merge_into(spark, stored, fresh, keys, columns, target)
+from chipbook.schemas import PC_FIELDS, POSITION_HISTORY
+from chipbook.streaming.slices import run_in_landing_order
 
 
 def put_call_batch_fn(spark, initial: DataFrame, target: str, rejects_path: str):
-    """foreachBatch body of the put/call stream."""
+    """What the put/call stream does with each batch of pages."""
     def run(pages: DataFrame, batch_id: int) -> None:
-        facts = pc.page_facts(spread(pages)).persist()
-        stored = _current(spark, target, initial, PC_FIELDS)
+        facts = pc.page_facts(pages).persist()
         batch = pc.batch(pages, force=False, facts=facts).drop("row_idx")
-        _apply(spark, stored, batch, jobs.PC_KEYS, PC_FIELDS, target)
+        jobs.merge_into(spark, initial, batch, jobs.PC_KEYS, PC_FIELDS, target)
         jobs.update_rejects(spark, facts.withColumn("reason", pc.reject_reason()), rejects_path)
         facts.unpersist()
     return run
@@ -63,80 +36,56 @@ def put_call_batch_fn(spark, initial: DataFrame, target: str, rejects_path: str)
 def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
                       initial_archive: DataFrame, target: str, archive_path: str,
                       rejects_path: str, audit_path: str):
-    """foreachBatch body of the positions stream."""
-    columns = POSITION_HISTORY.fieldNames()
-
+    """What the positions stream does with each batch of pages."""
     def run(pages: DataFrame, batch_id: int) -> None:
-        pages = spread(pages).persist()
+        pages = pages.persist()
         parsed = pos.page_facts(pages).persist()
-        stored = _current(spark, target, initial, columns)
         blocks = pos.blocks_of(parsed, products).persist()
         batch = pos.batch(parsed, products, force=False, blocks=blocks)
-        _apply(spark, stored, batch, jobs.POS_KEYS, columns, target)
-        archive = (jobs.read_stored(spark, archive_path, jobs.ARCHIVE_COLUMNS + ["page_id"],
-                                    bookkeeping=False)
-                   if jobs.table_exists(spark, archive_path) else initial_archive)
+        jobs.merge_into(spark, initial, batch, jobs.POS_KEYS, POSITION_HISTORY.fieldNames(), target)
         landed_pages = jobs.archive_batch(pages, products, facts=parsed, blocks=blocks)
-        jobs.write_merged(spark, jobs.merge_archive(archive, landed_pages), landed_pages,
-                          archive_path)
+        jobs.archive_into(spark, initial_archive, landed_pages, archive_path)
         jobs.update_rejects(spark, pos.page_status(parsed, blocks), rejects_path)
-        jobs.append_new(spark, jobs.audit_rows(blocks), audit_path, jobs.AUDIT_KEYS)
+        jobs.role_audit(spark, audit_path).add(jobs.audit_rows(blocks).distinct())
         blocks.unpersist()
         parsed.unpersist()
         pages.unpersist()
     return run
 
 
-def reject_batch_fn(spark, products: DataFrame, rejects_path: str):
-    """foreachBatch body of the reject stream: append each rejected page once."""
-    def run(pages: DataFrame, batch_id: int) -> None:
-        rejects = rj.page_rejects(spread(pages), products)
-        jobs.update_rejects(spark, rejects, rejects_path)
-    return run
-
-
-def run_stream(stream: DataFrame, fn, checkpoint: str, name: str) -> None:
-    """Process everything landed so far, then stop (restartable from `checkpoint`)."""
-    q = (stream.writeStream.queryName(name).foreachBatch(fn)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+def _begun(spark: SparkSession, target: str, initial: DataFrame, keys, columns) -> DataFrame:
+    """The history at `target`, begun with `initial` if no page has landed yet."""
+    if not jobs.table_exists(spark, target):
+        none = mg.with_bookkeeping(initial.limit(0))
+        jobs.merge_into(spark, initial, none, keys, columns, target)
+    return jobs.read_stored(spark, target, columns)
 
 
 def put_call_ingest_stream(spark: SparkSession, landing: str, initial: DataFrame,
-                           root: str, files_per_batch: int = 1) -> DataFrame:
+                           root: str, batches: int = None) -> DataFrame:
     """Put/call stream into `root`/pc_history; returns the table when all is processed."""
     target = f"{root}/pc_history"
-    fn = put_call_batch_fn(spark, initial, target, f"{root}/rejects")
-    run_stream(landing_stream(spark, landing, pc.SOURCE, files_per_batch), fn,
-               f"{root}/_checkpoint", "put_call_ingest_stream")
-    if not jobs.table_exists(spark, target):
-        jobs.merge_into(spark, initial, initial.limit(0).withColumns(
-            {"fetched_at": F.lit(None).cast("timestamp"),
-             "page_id": F.lit(None).cast("bigint")}), jobs.PC_KEYS, PC_FIELDS, target)
-    return jobs.read_stored(spark, target, PC_FIELDS)
+    run_in_landing_order(spark, landing, put_call_batch_fn(spark, initial, target, f"{root}/rejects"),
+                         f"{root}/_checkpoint", "put_call_ingest_stream", pc.SOURCE, batches)
+    return _begun(spark, target, initial, jobs.PC_KEYS, PC_FIELDS)
 
 
 def position_ingest_stream(spark: SparkSession, landing: str, products: DataFrame,
                            initial: DataFrame, initial_archive: DataFrame, root: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           batches: int = None) -> DataFrame:
     """Positions stream into `root`; returns the history when all is processed."""
-    columns = POSITION_HISTORY.fieldNames()
     target = f"{root}/position_history"
     fn = position_batch_fn(spark, products, initial, initial_archive, target,
                            f"{root}/page_archive", f"{root}/rejects", f"{root}/role_audit")
-    run_stream(landing_stream(spark, landing, pos.SOURCE, files_per_batch), fn,
-               f"{root}/_checkpoint", "position_ingest_stream")
-    if not jobs.table_exists(spark, target):
-        jobs.merge_into(spark, initial, initial.limit(0).withColumns(
-            {"fetched_at": F.lit(None).cast("timestamp"),
-             "page_id": F.lit(None).cast("bigint")}), jobs.POS_KEYS, columns, target)
-    return jobs.read_stored(spark, target, columns)
+    run_in_landing_order(spark, landing, fn, f"{root}/_checkpoint", "position_ingest_stream", pos.SOURCE, batches)
+    return _begun(spark, target, initial, jobs.POS_KEYS, POSITION_HISTORY.fieldNames())
 
 
 def reject_stream(spark: SparkSession, landing: str, products: DataFrame, root: str,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Stream of rejected pages appended to `root`/rejects; returns that table."""
-    path = f"{root}/rejects"
-    run_stream(landing_stream(spark, landing, None, files_per_batch),
-               reject_batch_fn(spark, products, path), f"{root}/_checkpoint", "reject_stream")
-    return jobs.read_rejects(spark, path)
+                  batches: int = None) -> DataFrame:
+    """Stream of rejected pages into `root`/rejects; returns that table, each page once."""
+    def run(pages: DataFrame, batch_id: int) -> None:
+        jobs.update_rejects(spark, rj.page_rejects(pages, products), f"{root}/rejects")
+
+    run_in_landing_order(spark, landing, run, f"{root}/_checkpoint", "reject_stream", None, batches)
+    return jobs.read_rejects(spark, f"{root}/rejects")

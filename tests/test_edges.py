@@ -84,10 +84,11 @@ def test_a_write_that_died_leaves_the_history(spark, tmp_path):
         return {str(r.date) for r in jobs.read_stored(spark, target, PC_FIELDS).collect()}
 
     (tmp_path / "pc" / "_temporary" / "0").mkdir(parents=True)
-    (tmp_path / "pc" / "step-000000000" / "_temporary").mkdir(parents=True)
+    (tmp_path / "pc" / "step-00" / "_temporary").mkdir(parents=True)
     assert not jobs.table_exists(spark, target)
     assert ingest(start, "2024-05-02", 1) == {"2020-01-02", "2024-05-02"}
-    (tmp_path / "pc" / "step-000000002" / "_temporary").mkdir(parents=True)
+    (tmp_path / "pc" / "step-02" / "_temporary").mkdir(parents=True)
+    start.write.parquet(str(tmp_path / "pc" / "step-03"))  # whole, but in no version
     stored = jobs.read_stored(spark, target, PC_FIELDS)
     assert ingest(stored, "2024-05-03", 2) == {"2020-01-02", "2024-05-02", "2024-05-03"}
 

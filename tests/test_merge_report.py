@@ -192,7 +192,7 @@ def test_ingest_twice_changes_nothing(spark, tmp_path):
         tables = [jobs.read_stored(spark, root + "/pc", PC_HISTORY.fieldNames()),
                   jobs.read_stored(spark, root + "/pos", POSITION_HISTORY.fieldNames()),
                   jobs.read_stored(spark, root + "/arch", PAGE_ARCHIVE.fieldNames(), bookkeeping=False),
-                  jobs.read_rejects(spark, root + "/rejects"), spark.read.parquet(root + "/audit/step-*")]
+                  jobs.read_rejects(spark, root + "/rejects"), jobs.role_audit(spark, root + "/audit").read()]
         snapshots.append([sorted(map(tuple, t.collect()), key=repr) for t in tables])
         snapshots[-1].append(counts)
     assert snapshots[0][:5] == snapshots[1][:5]

@@ -2,10 +2,14 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from chipbook.plans import jobs
 from chipbook.plans.rejects import page_rejects
 from chipbook.schemas import PAGE_ARCHIVE, PC_HISTORY, POSITION_HISTORY
 from chipbook.streaming import ingest
+from chipbook.streaming.slices import run_in_landing_order
 from conftest import landed_df, products_df
 from test_positions import BLOCK, page
 from test_put_call import COMMA
@@ -44,18 +48,19 @@ def test_streams_equal_batch_after_restart(spark, tmp_path):
     initial_archive = spark.createDataFrame([], PAGE_ARCHIVE)
     products = products_df(spark)
     root = str(tmp_path / "out")
+    rows.sort(key=lambda r: r[4])  # pages land in time order, some long after they were fetched
     for chunk in (rows[:2], rows[2:4]):
         land(spark, chunk, landing)
-    ingest.put_call_ingest_stream(spark, landing, initial_pc, root + "/pc")
+    ingest.put_call_ingest_stream(spark, landing, initial_pc, root + "/pc", batches=2)
     ingest.position_ingest_stream(spark, landing, products, initial_pos, initial_archive,
-                                  root + "/pos")
-    ingest.reject_stream(spark, landing, products, root + "/rej")
+                                  root + "/pos", batches=1)
+    ingest.reject_stream(spark, landing, products, root + "/rej", batches=2)
     for chunk in (rows[4:6], rows[6:]):
         land(spark, chunk, landing)
-    pc_out = ingest.put_call_ingest_stream(spark, landing, initial_pc, root + "/pc")
+    pc_out = ingest.put_call_ingest_stream(spark, landing, initial_pc, root + "/pc", batches=2)
     pos_out = ingest.position_ingest_stream(spark, landing, products, initial_pos,
-                                            initial_archive, root + "/pos")
-    rej_out = ingest.reject_stream(spark, landing, products, root + "/rej")
+                                            initial_archive, root + "/pos", batches=2)
+    rej_out = ingest.reject_stream(spark, landing, products, root + "/rej", batches=2)
 
     all_pages = landed_df(spark, rows)
     jobs.put_call_ingest(spark, all_pages, initial_pc, root + "/b/pc", root + "/b/pc_rej")
@@ -77,3 +82,33 @@ def test_streams_equal_batch_after_restart(spark, tmp_path):
     archive = jobs.read_stored(spark, root + "/pos/page_archive", PAGE_ARCHIVE.fieldNames(),
                                bookkeeping=False).collect()
     assert [(r.date, "5</font>" in r.html_content) for r in archive] == [(D(2025, 4, 18), True)]
+
+
+def test_pages_come_in_landing_order_also_after_a_restart(spark, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    seen = []
+
+    def take(pages, batch_id):
+        if len(seen) == 5 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("made up: the job dies within a batch")
+        seen.append((batch_id, sorted((r.landed_at, r.page_id) for r in pages.select("landed_at", "page_id").collect())))
+
+    def minutes(which):
+        return [(i, "put_call", "2025-04-18 08:00:00", "x", f"2025-04-18 09:{i // 2:02}:00") for i in which]
+
+    failed = [0]
+    land(spark, minutes([11, 3, 8, 1, 6]), landing)  # the files are in no order
+    land(spark, minutes([0, 10, 2, 9, 4, 7, 5]), landing)
+    run_in_landing_order(spark, landing, take, checkpoint, "order", batches=4)
+    assert len(seen) == 4
+    land(spark, minutes(range(12, 24)), landing)
+    failed.clear()
+    with pytest.raises(StreamingQueryException):
+        run_in_landing_order(spark, landing, take, checkpoint, "order", batches=8)
+    run_in_landing_order(spark, landing, take, checkpoint, "order", batches=8)
+    run_in_landing_order(spark, landing, take, checkpoint, "order", batches=8)
+    assert [i for i, _ in seen] == list(range(len(seen))) and len(seen) > 6
+    pages = [page for _, batch in seen for page in batch]
+    assert [i for _, i in pages] == list(range(24))  # each once, in order
+    assert all(a[-1][0] < b[0][0] for (_, a), (_, b) in zip(seen, seen[1:]))
