@@ -4,6 +4,7 @@ All of these are built-in Spark expressions (JVM side, code-generated);
 none evaluates Python per row.
 """
 
+import html
 import json
 import sys
 from html.entities import html5
@@ -46,35 +47,50 @@ def first_token(line: Column) -> Column:
     return F.regexp_extract(head, r"(?U)^" + WS + r"*([^\s\x1c-\x1f]*)", 1)
 
 
-def _code_point(num: Column) -> Column:
-    """The character of an integer code point (U+FFFD when it is not a scalar value)."""
-    valid = (num.between(1, 0x10FFFF)) & ~num.between(0xD800, 0xDFFF)
-    utf32 = F.unhex(F.lpad(F.hex(num), 8, "0"))
-    return F.when(valid, F.decode(utf32, "UTF-32")).otherwise(F.lit("\ufffd"))
+# Characters that references to 128 to 159 stand for: those of Windows' Latin code page.
+_LATIN = html.unescape("".join(f"&#{n};" for n in range(128, 160)))
+# The standard table of named character references, and the names that need no ';', longest first.
+_NAMED = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
+_BARE = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
 
 
-# Every named character reference that ends in ';', from the standard HTML table.
-_NAMED = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
+def _code_point(num: Column) -> Column:
+    """The character that a numeric reference stands for; numbers of no character give U+FFFD or nothing."""
+    scalar = num.between(1, 0x10FFFF) & ~num.between(0xD800, 0xDFFF)
+    control = num.between(1, 8) | num.between(14, 31) | num.isin(11, 127)
+    unassigned = num.between(0xFDD0, 0xFDEF) | (num.bitwiseAND(0xFFFE) == 0xFFFE)
+    return (F.when(~scalar, "\ufffd").when(control | unassigned, "")
+            .when(num.between(128, 159), F.substring(F.lit(_LATIN), num - 127, F.lit(1)))
+            .otherwise(F.decode(F.unhex(F.lpad(F.hex(num), 8, "0")), "UTF-32")))
 
 
-def _reference(name: Column) -> Column:
-    """The text of a character reference without its '&' and ';', NULL if there is none."""
-    decimal = F.regexp_extract(name, "^#0*([0-9]+)$", 1)
-    hexa = F.regexp_extract(name, "^#[xX]0*([0-9a-fA-F]+)$", 1)
-    large = F.lit(0x110000)  # no character has so large a number
-    return (F.when(decimal != "", _code_point(F.when(F.length(decimal) > 7, large).otherwise(decimal.try_cast("int"))))
-            .when(hexa != "", _code_point(F.when(F.length(hexa) > 6, large)
-                                          .otherwise(F.conv(hexa, 16, 10).try_cast("int"))))
-            .when(name.rlike("^#[xX]?0+$"), F.lit("\ufffd"))
-            .otherwise(F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), name)))
+def _number(digits: Column, longest: int, base: int) -> Column:
+    """The number that the digits state; any with over `longest` digits is too large for a character."""
+    number = digits.try_cast("int") if base == 10 else F.conv(digits, base, 10).try_cast("int")
+    return F.when(F.length(digits) > longest, F.lit(0x110000)).otherwise(number)
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode numeric and named character references, each once."""
+    """Decode numeric and named character references, each once, also those without their ';'.
+
+    Where a name goes on in letters or digits and isn't known as a whole, the longest known
+    name it begins with counts, as in `&notit;` (`¬it;`).
+    """
     def one(part: Column) -> Column:
-        name = F.regexp_extract(part, "^&(#?[0-9a-zA-Z]+);", 1)
-        text = F.when(name != "", _reference(name))
-        return F.coalesce(F.concat(text, F.substring(part, F.length(name) + 3, F.length(part))), part)
+        decimal = F.regexp_extract(part, "^&#0*([0-9]+)", 1)
+        hexa = F.regexp_extract(part, "^&#[xX]0*([0-9a-fA-F]+)", 1)
+        name = F.regexp_extract(part, "^&([0-9a-zA-Z]+);", 1)
+        bare = F.regexp_extract(part, f"^&({_BARE})", 1)
+        whole = F.when(name != "", F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), name))
+        numeric = (F.when(decimal != "", _code_point(_number(decimal, 7, 10)))
+                   .when(hexa != "", _code_point(_number(hexa, 6, 16))))
+        after_number = F.regexp_replace(part, "^&#(?:[0-9]+|[xX][0-9a-fA-F]+);?", "")
+        return F.coalesce(
+            F.concat(numeric, after_number),
+            F.concat(whole, F.substring(part, F.length(name) + 3, F.length(part))),
+            F.when(bare != "", F.concat(F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), bare),
+                                        F.substring(part, F.length(bare) + 2, F.length(part)))),
+            part)
 
     return F.when(c.contains("&"), F.array_join(F.transform(F.split(c, "(?=&)"), one), "")).otherwise(c)
 

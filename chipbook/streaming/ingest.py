@@ -9,6 +9,9 @@ late still applies, since every page may correct old dates.
 Progress lives in the checkpoint folder; the target tables are the only other state. A
 micro-batch reads none of them, so it costs the same however much they hold. One that is
 replayed after a failure adds rows that are there already, which changes nothing.
+
+What a batch extracts from its pages is checkpointed before use: several tables take rows from
+it, and the plans behind them would otherwise each hold the whole extraction.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +28,10 @@ from chipbook.streaming.slices import run_in_landing_order
 def put_call_batch_fn(spark, initial: DataFrame, target: str, rejects_path: str):
     """What the put/call stream does with each batch of pages."""
     def run(pages: DataFrame, batch_id: int) -> None:
-        facts = pc.page_facts(pages).persist()
+        facts = pc.page_facts(pages).checkpoint()
         batch = pc.batch(pages, force=False, facts=facts).drop("row_idx")
         jobs.merge_into(spark, initial, batch, jobs.PC_KEYS, PC_FIELDS, target)
         jobs.update_rejects(spark, facts.withColumn("reason", pc.reject_reason()), rejects_path)
-        facts.unpersist()
     return run
 
 
@@ -38,8 +40,7 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
                       rejects_path: str, audit_path: str):
     """What the positions stream does with each batch of pages."""
     def run(pages: DataFrame, batch_id: int) -> None:
-        pages = pages.persist()
-        parsed = pos.page_facts(pages).persist()
+        parsed = pos.page_facts(pages).checkpoint()
         blocks = pos.blocks_of(parsed, products).persist()
         batch = pos.batch(parsed, products, force=False, blocks=blocks)
         jobs.merge_into(spark, initial, batch, jobs.POS_KEYS, POSITION_HISTORY.fieldNames(), target)
@@ -48,8 +49,6 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
         jobs.update_rejects(spark, pos.page_status(parsed, blocks), rejects_path)
         jobs.role_audit(spark, audit_path).add(jobs.audit_rows(blocks).distinct())
         blocks.unpersist()
-        parsed.unpersist()
-        pages.unpersist()
     return run
 
 
@@ -64,6 +63,7 @@ def _begun(spark: SparkSession, target: str, initial: DataFrame, keys, columns)
 def put_call_ingest_stream(spark: SparkSession, landing: str, initial: DataFrame,
                            root: str, batches: int = None) -> DataFrame:
     """Put/call stream into `root`/pc_history; returns the table when all is processed."""
+    jobs.checkpoint_root(spark)
     target = f"{root}/pc_history"
     run_in_landing_order(spark, landing, put_call_batch_fn(spark, initial, target, f"{root}/rejects"),
                          f"{root}/_checkpoint", "put_call_ingest_stream", pc.SOURCE, batches)
@@ -74,6 +74,7 @@ def position_ingest_stream(spark: SparkSession, landing: str, products: DataFram
                            initial: DataFrame, initial_archive: DataFrame, root: str,
                            batches: int = None) -> DataFrame:
     """Positions stream into `root`; returns the history when all is processed."""
+    jobs.checkpoint_root(spark)
     target = f"{root}/position_history"
     fn = position_batch_fn(spark, products, initial, initial_archive, target,
                            f"{root}/page_archive", f"{root}/rejects", f"{root}/role_audit")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chipbook.operators import positions as pos
 from chipbook.operators import put_call as pc
 from chipbook.operators.report import report_column
+from chipbook.plans.jobs import checkpoint_root
 from chipbook.plans.steps import Table
 from chipbook.schemas import NETS
 from chipbook.streaming.slices import run_in_landing_order
@@ -18,18 +19,14 @@ OUTBOX = "date date, ready_at timestamp, report string"
 
 
 def landed_figures(pages: DataFrame, products: DataFrame) -> DataFrame:
-    """Per date and series that accepted pages hold: when it first landed, and the row fetched last.
-
-    All rows of a page share its landing time, so this is right only within one landing time or
-    as a summary of earlier ones; see `ready_reports`.
-    """
+    """The put/call, mtx and imtx rows of accepted pages, each with the time at which its page landed."""
     def rows(df: DataFrame, series, row_idx) -> DataFrame:
         values = [F.col(c) if c in df.columns else F.lit(None) for c in FIGURES]
         last = F.struct("fetched_at", "page_id", row_idx, *values)
         return df.select("page_id", "date", series.alias("series"), last.alias("last"))
 
-    put_call = rows(pc.dry_run(pages), F.lit("put_call"), F.col("row_idx"))
-    positions = pos.accepted_rows(pos.page_facts(pages), products)
+    put_call = rows(pc.dry_run(pages, facts=pc.page_facts(pages).checkpoint()), F.lit("put_call"), F.col("row_idx"))
+    positions = pos.accepted_rows(pos.page_facts(pages).checkpoint(), products)
     positions = rows(positions.where(F.col("product").isin(SERIES)), F.col("product"), F.lit(0))
     landed = pages.groupBy("page_id").agg(F.min("landed_at").alias("landed_at"))
     kind = FOUND[FOUND.index("struct"):]
@@ -72,18 +69,18 @@ def report_push_stream(spark: SparkSession, landing: str, products: DataFrame, r
     its reports before it notes its figures. One that is repeated after a failure therefore
     finds either none of its figures or all its reports there, and sends nothing twice.
     """
+    checkpoint_root(spark)
     outbox = Table(spark, f"{root}/outbox", ("date",))
     state = Table(spark, f"{root}/figures", ("date", "series"))
     sent = spark.createDataFrame([], OUTBOX).schema
     noted = spark.createDataFrame([], FOUND).schema
 
     def run(pages: DataFrame, batch_id: int) -> None:
-        new = landed_figures(pages, products).persist()
+        new = landed_figures(pages, products).checkpoint()
         known = state.read(noted).join(new.select("date").distinct(), "date", "left_semi")
         figures = new.unionByName(known)
         outbox.add(ready_reports(figures, outbox.read(sent).select("date")))
         state.add(figures.groupBy("date", "series").agg(F.min("landed_at").alias("landed_at"), F.max("last").alias("last")))
-        new.unpersist()
 
     run_in_landing_order(spark, landing, run, f"{root}/_checkpoint", "report_push_stream", None, batches)
     return outbox.read(sent)

@@ -1,6 +1,7 @@
 """Column expressions on small rows built here."""
 
 import datetime as dt
+import html
 
 from pyspark.sql import functions as F
 
@@ -84,3 +85,11 @@ def test_huge_pages_neither_overflow_nor_slow_down(spark):
     assert tuple(got) == (60000, 7)
     deep = "<table><tr class='12bk'><td>" + "<b>" * 5000 + "x</td></tr></table>"
     assert markup.block_rows(deep)[0][3] == "x"
+
+
+def test_character_references_equal_the_standard_rules(spark):
+    odd = ["&nbsp", "a&nbspb", "&notit;", "&notin;", "&not", "&amp;lt;", "&amplt;", "&ampamp;", "&copy2025", "&#65", "&#65b",
+           "&#x41", "&#X41g;", "&#0;", "&#000", "&#128;", "&#150", "&#x9f;", "&#129;", "&#1;", "&#11;", "&#127;", "&#xD800;",
+           "&#x110000;", "&#99999999999;", "&#xFDD0;", "&#xFFFE;", "&#x1FFFF;", "&#13;", "&#9;", "&;", "&", "&&", "&#", "&#;",
+           "&#x;", "&zz;", "&LT", "&lt&gt", "&Aacute&aacutex;", "1 & 2", "&thetasym;", "&fjlig;", "&NotEqualTilde;", "&nbsp;;"]
+    assert col_values(spark, odd, text.decode_entities) == [html.unescape(x) for x in odd]

@@ -1,8 +1,12 @@
 """Rebuilt stores, versions, gaps and daily changes on small rows made up for the tests."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
+from chipbook.operators import positions as pos
 from chipbook.operators import timeline as tl
+from conftest import landed_df, products_df
+from test_positions import page, row
 
 PC = "date date, put_volume long, call_volume long, pc_volume_ratio double, put_oi long, call_oi long, pc_oi_ratio double"
 NETS = "prop_net long, itf_net long, foreign_net long"
@@ -57,3 +61,36 @@ def test_gaps_and_changes(spark):
     assert [tuple(r) for r in days] == [
         (D[0], 100.0, None, None, None, None, None), (D[1], None, -3, None, None, None, None),
         (D[2], None, None, None, None, None, None), (D[3], 90.0, 5, 7, None, None, None)]
+
+
+def test_extremes_since_equals_a_plain_search(spark):
+    rng = random.Random(4)
+    days = [(date(2020, 1, 1) + timedelta(i), rng.choice([None, *map(float, range(6))]), rng.randint(-3, 3), None)
+            for i in range(120)]
+    df = spark.createDataFrame(days, "date date, pc_oi_ratio double, mtx_retail long, imtx_retail long").repartition(3)
+    want = set()
+    for k, figure in enumerate(["pc_oi_ratio", "mtx_retail"], 1):
+        series = [(d[0], float(d[k])) for d in days if d[k] is not None]
+        for i, (day, value) in enumerate(series):
+            high = max((d for d, v in series[:i] if v >= value), default=None)
+            low = max((d for d, v in series[:i] if v <= value), default=None)
+            want.add((day, figure, value, high, low))
+    assert {tuple(r) for r in tl.extremes_since(df).collect()} == want
+
+
+def test_biggest_moves_and_printed_products(spark):
+    def block(name, *nets):
+        return "".join(row(label, net, name if i == 0 else None)
+                       for i, (label, net) in enumerate(zip(("自營商", "投信", "外資"), nets)))
+
+    pages = landed_df(spark, [
+        (1, "positions", "2025-04-16 08:00:00", page(block("B", 0, 0, 0) + block("A", 1, 1, 1), "日期2025/04/16")),
+        (2, "positions", "2025-04-17 08:00:00", page(block("小型臺指期貨", 9, 9, 9), "日期2025/04/17")),
+        (3, "positions", "2025-04-18 08:00:00", page(block("B", 5, -7, 0) + block("A", -4, 8, 1), "日期2025/04/18")),
+        (3, "positions", "2025-04-18 08:00:00", page(block("B", 5, -7, 0) + block("A", -4, 8, 1), "日期2025/04/18"))])
+    moves = {tuple(r)[1:] for r in tl.biggest_moves(pos.page_facts(pages)).collect()}
+    assert moves == {("prop", "A", -4, -5), ("itf", "A", 8, 7), ("foreign", "A", 1, 0), ("retail", "A", -5, -2)}
+    shown = {tuple(r) for r in tl.printed_products(pages, products_df(spark)).collect()}
+    first, last = date(2025, 4, 16), date(2025, 4, 18)
+    assert shown == {("A", None, 2, first, last), ("B", None, 2, first, last), ("臺指選擇權", "txo", 0, None, None),
+                     ("小型臺指期貨", "mtx", 1, date(2025, 4, 17), date(2025, 4, 17)), ("微型臺指期貨", "imtx", 0, None, None)}
