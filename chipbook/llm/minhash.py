@@ -228,14 +228,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             .agg(F.min("doc_id").alias("node")))
     nodes = found.join(sets.select(F.col("node").alias("doc_id"), "set1", "set2"),
                        ["doc_id", "set1", "set2"], "left_semi")
-    members = nodes.select(F.col("doc_id").alias("node"), F.posexplode("keys").alias("band", "key"))
-    turn = F.struct(F.xxhash64("band", "node"), "node")
+    members = nodes.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("keys").alias("band", "key"))
+    turn = F.struct(F.xxhash64("band", "node"), "node", "n_shingles")
     centres = (members.groupBy("band", "key")
                .agg(F.min(turn).alias("first"), F.max(turn).alias("last"), F.count("*").alias("n"))
                .where("first.node <> last.node")
-               .select("band", "key", "n", F.array("first.node", "last.node").alias("centres")))
+               .select("band", "key", "n", F.array("first", "last").alias("centres")))
+    # A set can't share enough with one that is too much larger, whatever they hold.
+    larger = F.greatest("n_shingles", "other.n_shingles")
     candidates = reliable(
-        members.join(centres, ["band", "key"]).select("node", F.explode("centres").alias("centre"))
+        members.join(centres, ["band", "key"]).select("node", "n_shingles", F.explode("centres").alias("other"))
+        .where(100 * F.least("n_shingles", "other.n_shingles") >= percent * larger)
+        .select("node", F.col("other.node").alias("centre"))
         .where("node <> centre").groupBy(F.greatest("node", "centre").alias("a"),
                                          F.least("node", "centre").alias("b"))
         .agg(F.count("*").alias("bands")))
@@ -255,7 +259,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # Pairs without a centre are left. The first bands join most of them, so that later ones
     # have few groups to compare.
     others = (members.join(centres.where("n > 3"), ["band", "key"])
-              .where(~F.array_contains("centres", F.col("node"))).select("node", "band", "key"))
+              .where(~F.array_contains("centres.node", F.col("node"))).select("node", "band", "key"))
     for first, end in ((0, 1), (1, 4), (4, BANDS)):
         own = others.where(F.col("band").between(first, end - 1))
         apart = (own.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

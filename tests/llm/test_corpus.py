@@ -217,6 +217,14 @@ def test_unlike_edges_of_a_passage_stay(spark):
     assert check_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), texts) > 300
 
 
+def test_the_pipeline_keeps_replacement_characters_of_texts(spark):
+    passage = "é" * 40  # made up: 80 bytes, cut in the middle of a character by what stands before it
+    docs = spark.createDataFrame([(1, "a\ufffdb " + passage), (2, "\ufffd" + passage + " c\ufffd"), (3, "\ufffd alone")],
+                                 "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.unrepeated_passages(spark, docs, "").collect()}
+    assert kept == {1: "a\ufffdb " + passage, 2: "\ufffd c\ufffd", 3: "\ufffd alone"}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     kinds = {"aa": "the of and to in is that for".split(), "bb": "der die und zu ist das nicht mit".split()}
