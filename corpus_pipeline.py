@@ -13,6 +13,8 @@ from chipbook.llm import language, lines, minhash, packing, suffixes
 from chipbook.llm.queries import BYTES, table, tokenizer
 from chipbook.plans.jobs import run_folder
 
+ASIDE = "\ufffe\uffff\ufffe"  # no characters, so no text holds them
+
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """`changed` with the columns of `docs` alone and n_chars, if there, counted anew."""
@@ -45,7 +47,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out passages that a smaller doc_id holds, and characters cut in half at their ends."""
     found = suffixes.drop_repeated_passages(docs)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # A text's own U+FFFD stays: it steps aside while halves of characters turn into that sign.
+    marked = F.replace(F.col("kept").cast("string"), F.lit("\ufffd"), F.lit(ASIDE))
+    whole = F.replace(F.replace(F.make_valid_utf8(marked), F.lit("\ufffd"), F.lit("")), F.lit(ASIDE), F.lit("\ufffd"))
     return _with_text(docs, found.withColumn("text", whole))
 
 
