@@ -4,9 +4,13 @@ A pass turns every vector into the signs of random projections, read as one numb
 in order of that number have their likes close by, so each is compared with a bounded window
 of those before it. Other projections order them anew in each pass, and the links of all
 passes are united. Equal vectors are one node from the start, so they don't fill the windows.
-Within the groups found, all links are then counted in blocks.
+
+A dense group has more near vectors than any window holds. So the passes also note pairs that
+are only roughly alike, which join such a group into one region whatever its size. All pairs of
+a region are then compared in blocks, which finds the links that the windows missed.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +22,11 @@ from pyspark.sql import types as T
 from chipbook.llm.common import bucket_of, reliable
 from chipbook.llm.components import connected_components, roots
 
-PASSES, WINDOW, BLOCK = 16, 48, 512
+WINDOW, BLOCK = 48, 512
+LINE = 8  # blocks of a region that one task compares with all the others
 SIGNS = 62
+MISSED = 1e-5  # odds at which all passes may miss a pair that has no others near it
+ROUGHLY = 1.5  # how much wider than a link's the angle between vectors of one region may be
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -64,9 +71,24 @@ def projected(vectors: DataFrame, passes: int) -> DataFrame:
     return vectors.mapInArrow(project, schema)
 
 
-def window_links(ordered: DataFrame, cosine: float, window: int) -> DataFrame:
-    """Links (a, b) between rows at most `window` apart, one per node and linked run."""
-    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
+def passes_for(rows: int, cosine: float, window: int) -> int:
+    """How many passes find a pair at `cosine` among `rows` vectors but for odds of MISSED.
+
+    A pass finds it if the first signs agree, as many as leave no more than a window of rows.
+    """
+    signs = math.log2(max(1.0, rows / window))
+    found = (1 - math.acos(cosine) / math.pi) ** signs
+    return 1 if found >= 1 - MISSED else math.ceil(math.log(MISSED) / math.log1p(-found))
+
+
+def window_links(ordered: DataFrame, cosine: float, rough: float, window: int) -> DataFrame:
+    """Pairs (a, b) of rows at most `window` apart, one per node and linked run.
+
+    close: whether their cosine, or that of each step between them, is at least `cosine`
+    and not only `rough`.
+    """
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
+                           T.StructField("close", T.BooleanType())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -82,49 +104,65 @@ def window_links(ordered: DataFrame, cosine: float, window: int) -> DataFrame:
             node = rows.column("node").to_numpy()
             for a, b in zip([0, *cuts], [*cuts, rows.num_rows]):
                 unit = unit_rows(matrix(rows.column("vector").slice(a, b - a)))
-                near = []
+                near = {True: [], False: []}
                 for k in range(1, min(window + 1, b - a)):
-                    i = np.flatnonzero(np.einsum("ij,ij->i", unit[k:], unit[:-k]) >= cosine)
-                    near.append((i, i + k))
-                if near and (pairs := np.concatenate(near, axis=1)).size:
-                    root = roots(b - a, *pairs)
-                    linked = np.flatnonzero(root != np.arange(b - a))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(node[a + linked]), pa.array(node[a + root[linked]])],
-                        names=schema.fieldNames())
+                    cosines = np.einsum("ij,ij->i", unit[k:], unit[:-k])
+                    for close, least in ((True, cosine), (False, rough)):
+                        i = np.flatnonzero(cosines >= least)
+                        near[close].append((i, i + k))
+                for close, pairs in near.items():
+                    if pairs and (pairs := np.concatenate(pairs, axis=1)).size:
+                        root = roots(b - a, *pairs)
+                        linked = np.flatnonzero(root != np.arange(b - a))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(node[a + linked]), pa.array(node[a + root[linked]]),
+                             pa.array(np.full(len(linked), close))], names=schema.fieldNames())
 
     return ordered.mapInArrow(compare, schema)
 
 
-def count_links(members: DataFrame, cosine: float) -> DataFrame:
-    """node and near: the vectors linked with each of `members`, copies and itself included.
+def region_links(members: DataFrame, cosine: float) -> DataFrame:
+    """All links within regions: node, other and near, from node, region, component, vector, copies.
 
-    members: node, component, vector, copies. A component is cut into blocks, and each pair
-    of blocks is compared at once.
+    A row of a node with itself counts in `near` the vectors linked with it, copies and itself
+    included. The other rows are links that join different components. A region is cut into
+    blocks, and each pair of blocks is compared at once. Its blocks are dealt to lines, so that
+    a large region is the work of many tasks.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    item = F.struct("node", "copies", "vector")
-    blocks = reliable(members.join(sizes, "component")
-                      .groupBy("component", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-                      .agg(F.collect_list(item).alias("rows")))
-    pairs = (blocks.select("component", F.col("rows").alias("own")).repartition("component", "own")
-             .join(blocks.select("component", F.col("rows").alias("other")), "component")
+    sizes = members.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    item = F.struct("node", "component", "copies", "vector")
+    blocks = reliable(members.join(sizes, "region")
+                      .groupBy("region", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+                      .agg(F.collect_list(item).alias("rows"))
+                      .withColumn("lines", F.ceil(F.col("blocks") / LINE).cast("int")))
+    pairs = (blocks.select("region", F.pmod("block", "lines").cast("int").alias("line"), F.col("rows").alias("own"))
+             .join(blocks.select("region", F.explode(F.expr("sequence(0, lines - 1)")).alias("line"),
+                                 F.col("rows").alias("other")), ["region", "line"])
              .select("own", "other"))
-    schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("near", T.LongType())])
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("node", "other", "near")])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, other in zip(*batch.columns):
-                own, other = own.values, other.values
-                near = unit_rows(matrix(own.field("vector"))) @ unit_rows(matrix(other.field("vector"))).T
+                sides = own.values, other.values
+                units = [unit_rows(matrix(x.field("vector"))) for x in sides]
+                near = units[0] @ units[1].T >= cosine
+                component = [x.field("component").to_numpy() for x in sides]
+                i, j = np.nonzero(near & (component[0][:, None] != component[1]))
+                nodes = np.concatenate([x.field("node").to_numpy() for x in sides])
+                root = roots(len(nodes), i, len(own) + j)
+                linked = np.flatnonzero(root != np.arange(len(nodes)))
+                rows = np.concatenate([np.arange(len(own)), linked])
+                counts = np.zeros(len(rows), np.int64)
+                counts[:len(own)] = near @ sides[1].field("copies").to_numpy()
                 yield pa.RecordBatch.from_arrays(
-                    [own.field("node"), pa.array((near >= cosine) @ other.field("copies").to_numpy())],
-                    names=schema.fieldNames())
+                    [pa.array(nodes[rows]), pa.array(nodes[np.concatenate([rows[:len(own)], root[linked]])]),
+                     pa.array(counts)], names=schema.fieldNames())
 
-    return pairs.mapInArrow(count, schema).groupBy("node").agg(F.sum("near").alias("near"))
+    return pairs.mapInArrow(compare, schema).groupBy("node", "other").agg(F.sum("near").alias("near"))
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.98, passes: int = PASSES,
+def near_duplicates(vectors: DataFrame, cosine: float = 0.98, passes: int | None = None,
                     window: int = WINDOW) -> DataFrame:
     """Groups of vectors (vec_id, embedding, label) linked by a cosine of at least `cosine`.
 
@@ -132,7 +170,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, passes: int = PASS
     vectors linked directly), component_id (the smallest vec_id reachable by links, itself
     included) and kept (whether that is its own). Rows without a vec_id or label, and vectors
     that are NULL, zero or hold NULL or non-finite components, are linked with nothing.
-    Repeated rows are vectors of their own. Other columns are ignored.
+    Repeated rows are vectors of their own. Other columns are ignored. Without `passes`, their
+    number follows the largest label.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
     good = F.expr(f"vec_id is not null and label is not null and {usable('vector')}")
@@ -145,11 +184,23 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, passes: int = PASS
                           F.count("*").alias("copies"))
                      .select(*keys, F.col("first.vec_id").alias("node"), F.xxhash64("first.label").alias("label"),
                              "first.vector", "copies"))
+    if passes is None:
+        largest = found.groupBy("label").count().agg(F.max("count")).first()[0]
+        passes = passes_for(largest or 0, cosine, window)
     ordered = (projected(found.select("node", "label", "vector"), passes)
                .repartitionByRange("pass", "label", "order", "node")
                .sortWithinPartitions("pass", "label", "order", "node"))
-    groups = connected_components(window_links(ordered, cosine, window).distinct())
-    near = count_links(found.join(groups, "node").select("node", "component", "vector", "copies"), cosine)
+    rough = math.cos(min(math.pi, ROUGHLY * math.acos(cosine)))
+    pairs = reliable(window_links(ordered, cosine, rough, window).distinct())
+    groups = connected_components(pairs.where("close"))
+    regions = connected_components(pairs).withColumnRenamed("component", "region")
+    compared = reliable(region_links(
+        found.join(regions, "node").join(groups, "node", "left")
+        .select("node", "region", F.coalesce("component", "node").alias("component"), "vector", "copies"), cosine))
+    missed = compared.where("node <> other").select(F.col("node").alias("a"), F.col("other").alias("b"))
+    if not missed.isEmpty():
+        groups = connected_components(missed.unionByName(groups.toDF("a", "b")))
+    near = compared.where("node = other").select("node", "near")
     nodes = found.select(*keys, "node", "copies").join(groups, "node", "left").join(near, "node", "left")
     links = F.coalesce(F.greatest("near", "copies"), F.lit(1)) - 1
     component = F.coalesce("component", "node", "vec_id")

@@ -12,12 +12,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from chipbook.llm import (bpe, extract, hnsw, language, lines, minhash, packing, projection, suffixes,
+from chipbook.llm import (bpe, components, extract, hnsw, language, lines, minhash, packing, projection, suffixes,
                           token_files)
 from chipbook.llm.tokens import PieceTokenizer, definition_of
 
@@ -266,6 +267,26 @@ def test_near_duplicate_embeddings(vectors):
     assert got == {i: (near[i].sum() - 1, want[i]) for i in want} | {i: (0, i) for i in range(900, 906)}
 
 
+def test_links_of_a_dense_group(spark):
+    """Vectors scattered about one direction, so that most links lie near the threshold."""
+    rng = np.random.default_rng(7)
+    centre = rng.standard_normal(64) / 8
+    x = centre + rng.uniform(0.01, 0.03, (12_000, 1)) * rng.standard_normal((12_000, 64))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    count, a, b = np.zeros(len(x), int), [], []
+    for i in range(0, len(x), 2000):
+        near = unit[i:i + 2000] @ unit.T >= 0.98
+        count[i:i + 2000] = near.sum(1) - 1
+        for part, out in zip(np.nonzero(near), (a, b)):
+            out.append(part + (i if out is a else 0))
+    want = components.roots(len(x), np.concatenate(a), np.concatenate(b))
+    assert 100 < len(set(want)) < 11_000
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": x.tolist(), "label": 1}))
+    got = projection.near_duplicates(df).orderBy("vec_id").toPandas()
+    assert got.component_id.tolist() == want.tolist()
+    assert got.n_links.tolist() == count.tolist()
+
+
 def test_nearest_neighbours(vectors):
     rows, df = vectors
     x = np.array([r[1] for r in rows] + [rows[0][1]])
@@ -280,6 +301,21 @@ def test_nearest_neighbours(vectors):
     assert hits >= 0.9 * 150 and all(len(got[q]) == 10 for q in range(0, 300, 20))
 
 
+def test_nearest_neighbours_of_unequal_length(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((8000, 64)) * rng.lognormal(0, 0.5, (8000, 1))
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": x.tolist()}))
+    got = hnsw.nearest(df, "vec_id % 20 = 0", 20).orderBy("query_id", "rank").toPandas()
+    assert got["rank"].tolist() == [*range(1, 21)] * 400
+    assert np.allclose(got.score, np.einsum("ij,ij->i", x[got.query_id], x[got.vec_id]), rtol=1e-12)
+    hits = 0
+    for q, found in got.groupby("query_id"):
+        order = np.argsort(-(x @ x[q]))
+        hits += len({*order[order != q][:20]} & {*found.vec_id})
+        assert found.score.is_monotonic_decreasing
+    assert hits >= 0.9 * len(got)
+
+
 def test_main_text():
     page = """<html><head><title>No</title><script>var x = "</p>";</script></head><body class="has-sidebar">
       <div class="menu"><a href=a>Home</a> <a href=b>News</a></div><div id=wrap><h1>A &amp; B</h1><div>
