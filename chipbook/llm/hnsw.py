@@ -4,9 +4,11 @@ Every shard links its vectors to diverse near ones in layers, each with a fracti
 vectors below it, and keeps the links as flat arrays. Rows are added and queries answered in
 batches that walk the graph side by side. Each query visits every shard, and the shards'
 best are merged. An extra dimension gives all vectors of a shard equal length, which makes
-the largest inner product the smallest distance.
+the largest inner product the smallest distance. It must not outweigh the others, so a shard
+holds only vectors of similar length.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,7 @@ from chipbook.llm.projection import matrix, usable
 
 SHARD_ROWS, QUERY_ROWS = 8192, 512
 LINKS, BEAM = 24, 96  # links per vector (twice as many in the lowest layer); candidates kept
+STRETCH = 1.4  # the longest vector of a shard by the shortest
 
 
 class Graph:
@@ -143,7 +146,8 @@ def build_graph(vectors: np.ndarray) -> Graph:
     return graph
 
 
-INDEX = T.StructType([T.StructField("width", T.IntegerType()), T.StructField("shard", T.IntegerType()),
+SHARD = ["width", "band", "shard"]
+INDEX = T.StructType([*(T.StructField(c, T.IntegerType()) for c in SHARD),
                       *(T.StructField(c, T.BinaryType()) for c in ("ids", "ends", "originals", "vectors")),
                       T.StructField("entry", T.IntegerType()),
                       T.StructField("links", T.ArrayType(T.BinaryType()))])
@@ -152,9 +156,15 @@ INDEX = T.StructType([T.StructField("width", T.IntegerType()), T.StructField("sh
 def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row per shard with its graph, from vec_id, vector (array<double>) and width.
 
+    Vectors are put into bands by length, and each band into shards of about `shard_rows`.
     Equal vectors of a shard are one node that lists its ids in order.
     """
-    shards = max(1, -(-vectors.count() // shard_rows))
+    largest = F.expr("aggregate(vector, 0D, (most, x) -> greatest(most, abs(x)))")
+    squares = F.expr("aggregate(vector, 0D, (sum, x) -> sum + (x / largest) * (x / largest))")
+    length = F.log("largest") + F.log(squares) / 2
+    banded = (vectors.withColumn("largest", largest)
+              .withColumn("band", F.round(length / math.log(STRETCH)).cast("int")).drop("largest"))
+    shards = banded.groupBy("width", "band").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id").combine_chunks()
@@ -165,14 +175,16 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
         node = np.argsort(shuffle)[node.ravel()]
         order = np.argsort(node, kind="stable")
         graph = build_graph(originals / np.abs(originals).max())
-        values = [rows["width"][0].as_py(), rows["shard"][0].as_py(),
+        values = [*(rows[c][0].as_py() for c in SHARD),
                   rows["vec_id"].to_numpy()[order].astype(np.int64).tobytes(),
                   np.cumsum(np.bincount(node)).tobytes(), originals.tobytes(),
                   graph.vectors.tobytes(), graph.entry, [x.tobytes() for x in graph.links]]
-        types = [pa.int32(), pa.int32(), *[pa.binary()] * 4, pa.int32(), pa.list_(pa.binary())]
+        types = [*[pa.int32()] * 3, *[pa.binary()] * 4, pa.int32(), pa.list_(pa.binary())]
         return pa.table([pa.array([x], t) for x, t in zip(values, types)], names=INDEX.fieldNames())
 
-    return vectors.withColumn("shard", bucket_of(shards, "vec_id")).groupBy("width", "shard").applyInArrow(build, INDEX)
+    return (banded.join(shards, ["width", "band"])
+            .withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards").cast("int"))
+            .groupBy(*SHARD).applyInArrow(build, INDEX))
 
 
 def search_shard(index: dict, queries: np.ndarray, own: np.ndarray, k: int) -> tuple:
@@ -222,7 +234,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, shard_rows: int = SH
     # The stated queries against all shards, a block of queries at a time.
     asked = (queries.groupBy("width", bucket_of(blocks, "vec_id").alias("block"))
              .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-             .join(index.select("width", "shard"), "width"))
+             .join(index.select(*SHARD), "width"))
     schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()),
                            T.StructField("score", T.DoubleType())])
 
@@ -237,7 +249,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, shard_rows: int = SH
                 yield pa.RecordBatch.from_arrays([pa.array(own[who]), pa.array(vec), pa.array(score)],
                                                  names=schema.fieldNames())
 
-    found = asked.join(index, ["width", "shard"]).mapInArrow(search, schema)
+    found = asked.join(index, SHARD).mapInArrow(search, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
