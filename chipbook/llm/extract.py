@@ -1,10 +1,10 @@
 """The main text of web pages by composite text density.
 
-Every element gets its characters per tag, scaled down by how much of it is links. The element
-whose children have the largest densities in sum holds the article. The smallest density on the
-way from the body down to it is the threshold by which further elements beside that way belong
-to the article too. Elements that announce themselves as menus, notices, adverts, forms or
-reader comments are left out from the start.
+Every block gets its characters per tag, scaled down by how much of it is links. The block whose
+children have the largest densities in sum holds the article. The smallest density on the way
+from the body down to it is the threshold by which further blocks beside that way belong to the
+article too. Formatting inside a line makes no difference to density. Elements that announce
+themselves as menus, notices, adverts, forms or reader comments are left out from the start.
 """
 
 import html
@@ -34,9 +34,12 @@ ASIDE = set("nav footer aside form button select datalist dialog menu object can
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot", "thead"},
             "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
             "option": {"option", "optgroup"}, "rt": {"rt", "rp"}, "rp": {"rt", "rp"}}
+ENDS = {tag: {name for name, by in ENDED_BY.items() if tag in by} for tag in set().union(*ENDED_BY.values())}
 HOLDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar "
             "form toolbar".split())
+# Blocks of running text, which an article may have beside the element that holds most of it.
+PROSE = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 # Words in class names and ids of what isn't the article.
 BESIDE = set("ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion "
              "sidebar nav navbar navigation menu breadcrumb breadcrumbs footer cookie cookies consent gdpr "
@@ -53,8 +56,26 @@ class Page:
         self.tags, self.parents, self.aside = ["html"], [-1], [False]
         self.pieces: list[tuple[int, int, str]] = []  # element, block, text
         self.block = 0
+        self.stack = [0]  # open elements
+        self.places: dict[str, list[int]] = {"": [0]}  # where each tag is in the stack; "": all but inline ones
         self._read(source)
 
+    def _last(self, *tags: str) -> int:
+        """The innermost place of any of the tags in the stack, -1 if none is open."""
+        return max((self.places[x][-1] for x in tags if self.places.get(x)), default=-1)
+
+    def _push(self, tag: str, attributes: str) -> None:
+        for name in (tag,) if tag in INLINE else (tag, ""):
+            self.places.setdefault(name, []).append(len(self.stack))
+        self.stack.append(self._open(tag, self.stack[-1], attributes))
+
+    def _cut(self, place: int) -> None:
+        """Closes the open element at `place` and all inside it."""
+        while len(self.stack) > place:
+            tag = self.tags[self.stack.pop()]
+            for name in (tag,) if tag in INLINE else (tag, ""):
+                self.places[name].pop()
+
     def _open(self, tag: str, parent: int, attributes: str) -> int:
         self.tags.append(tag)
         self.parents.append(parent)
@@ -62,7 +83,7 @@ class Page:
         return len(self.tags) - 1
 
     def _read(self, source: str) -> None:
-        stack, at = [0], 0
+        stack, at = self.stack, 0
         while True:
             found = MARKUP.search(source, at)
             if text := source[at:found.start() if found else len(source)]:
@@ -77,36 +98,38 @@ class Page:
             if not inline:
                 self.block += 1
             if found[1] or found[4]:
-                self._close(stack, tag, inline)
+                self._close(tag)
             elif tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).search(source, at)
                 at = end.end() if end else len(source)
             elif tag == "br":
                 self.pieces.append((stack[-1], self.block, " "))
             elif tag not in EMPTY and tag != "html":
-                self._end_implied(stack, tag, inline)
-                stack.append(self._open(tag, stack[-1], found[3] or found[6] or ""))
-
-    def _end_implied(self, stack: list[int], tag: str, inline: bool) -> None:
-        if tag == "body" or not inline and self.tags[stack[-1]] == "head" and tag not in RAW:
-            del stack[1:]
-        for k in range(len(stack) - 1, 0, -1):
-            name = self.tags[stack[k]]
-            if name == "p" and not inline or tag in ENDED_BY.get(name, ()):
-                del stack[k:]
-                return
-            if name in HOLDS.get(tag, ()) or name in ("table", "article", "body", "button") \
-                    or name not in INLINE and tag not in ENDED_BY:
-                return
-
-    def _close(self, stack: list[int], tag: str, inline: bool) -> None:
-        for k in range(len(stack) - 1, 0, -1):
-            name = self.tags[stack[k]]
-            if name == tag:
-                del stack[k:]
-                return
-            if inline and name not in INLINE or name == "table" and tag not in ("body", "html"):
-                return
+                self._end_implied(tag)
+                self._push(tag, found[3] or found[6] or "")
+
+    def _end_implied(self, tag: str) -> None:
+        """Closes the elements that a new one ends without their end tags."""
+        block = self._last("")
+        if tag in INLINE:
+            if tag == "a" and self._last("a") > block:
+                self._cut(self._last("a"))
+            return
+        if tag == "body" or self.tags[self.stack[-1]] == "head":
+            self._cut(1)
+        elif self.tags[self.stack[block]] == "p":
+            self._cut(block)
+        if tag in ENDS:
+            holder = self._last("table", "article", "body", "button", *HOLDS.get(tag, ()))
+            ended = [k for name in ENDS[tag] if (k := self._last(name)) > holder]
+            if ended:
+                self._cut(min(ended))
+
+    def _close(self, tag: str) -> None:
+        place = self._last(tag)
+        within = "" if tag in INLINE else "table"
+        if place > 0 and (place >= self._last(within) or tag == "body"):
+            self._cut(place)
 
 
 def beside(attributes: str) -> bool:
@@ -144,16 +167,18 @@ def main_text(source: str) -> str:
     """The article of an HTML page: its blocks in order, one a line. Empty if there is none."""
     page = Page(source)
     n, tags, parents = len(page.tags), page.tags, page.parents
-    depth_main = [False] * n
+    within = [False] * n
     out = page.aside
-    holds = [tags[i] in ("h1", "main") for i in range(n)]
+    titled = [tag == "h1" for tag in tags]
+    holds = [tag in ("h1", "main") for tag in tags]
     for i in range(n - 1, 0, -1):
+        titled[parents[i]] |= titled[i]
         holds[parents[i]] |= holds[i]
     for i in range(1, n):
         p = parents[i]
-        depth_main[i] = depth_main[p] or tags[i] in ("article", "main")
+        within[i] = within[p] or tags[i] in ("article", "main")
         # A page's own header goes, an article's stays.
-        own = tags[i] == "header" and not depth_main[i] or out[i] and not (holds[i] and tags[i] not in ASIDE)
+        own = tags[i] == "header" and not (within[i] or holds[i]) or out[i] and not (holds[i] and tags[i] not in ASIDE)
         out[i] = own or out[p]
     pieces = [(i, block, html.unescape(text)) for i, block, text in page.pieces if not out[i]]
 
@@ -161,7 +186,8 @@ def main_text(source: str) -> str:
     in_link = [False] * n
     for i in range(1, n):
         in_link[i] = in_link[parents[i]] or tags[i] == "a"
-        marks[i], link_tags[i] = int(not out[i]), int(tags[i] == "a" and not out[i])
+        link_tags[i] = int(tags[i] == "a" and not out[i])
+        marks[i] = int(tags[i] not in INLINE and not out[i]) or link_tags[i]
     for i, _, text in pieces:
         size = len("".join(text.split()))
         chars[i] += size
@@ -172,27 +198,33 @@ def main_text(source: str) -> str:
     if not chars[0]:
         return ""
     share = link_chars[0] / chars[0]
-    dense = [density(*x, share) for x in zip(chars, marks, link_chars, link_tags)]
+    dense = [0.0 if tag in INLINE else density(*x, share)
+             for tag, *x in zip(tags, chars, marks, link_chars, link_tags)]
     sums = [0.0] * n
-    for i in range(1, n):
-        sums[parents[i]] += dense[i]
-    best = max(range(n), key=lambda i: (sums[i], -i))
+    for i in range(n - 1, 0, -1):
+        # What an inline element holds counts for the block around it.
+        sums[parents[i]] += sums[i] if tags[i] in INLINE else dense[i]
+    best = max((i for i in range(n) if tags[i] not in INLINE), key=lambda i: (sums[i], -i))
+    # On a short page a notice weighs as much as the article, which then is where the title stands.
+    for i in range(best + 1, n):
+        if parents[i] == best and titled[i] and 2 * sums[i] >= sums[best]:
+            best = i
     way = [best]
     while way[-1]:
         way.append(parents[way[-1]])
-    threshold = min(dense[i] for i in way)
-    root = next((i for i in way if tags[i] in ("article", "main")), None)
+    threshold = min(dense[i] for i in way if tags[i] not in INLINE)
 
-    chosen = [False] * n
-    on_way = set(way)
+    chosen, on_way = [False] * n, set(way)
     for i in range(n):
-        if i and chosen[parents[i]] or i == (best if root is None else root):
+        p = parents[i]
+        if i == best or i and chosen[p]:
             chosen[i] = True
-        elif root is None and i and parents[i] in on_way and i not in on_way:
-            chosen[i] = dense[i] >= threshold and not in_link[i] or tags[i] == "h1"
+        elif i and p in on_way and i not in on_way and tags[i] not in INLINE:
+            around = tags[i] in PROSE and tags[p] not in ("html", "body") and 2 * link_chars[i] < chars[i]
+            chosen[i] = tags[i] == "h1" or around or dense[i] >= threshold and (tags[i] in PROSE or sums[i] > 0)
     blocks: dict[int, list[str]] = {}
     for i, block, text in pieces:
-        if chosen[i] or root is None and i in on_way and best == i:
+        if chosen[i]:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(x for x in lines if x)

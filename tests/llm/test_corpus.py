@@ -8,6 +8,7 @@ import os
 import random
 import re
 import string
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -327,6 +328,24 @@ def test_main_text():
     assert extract.main_text("") == extract.main_text("<nav>x</nav>") == ""
 
 
+def test_density_finds_articles_without_telling_names():
+    rng = random.Random(11)
+    prose = lambda n: " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(n)) + "."
+    for _ in range(300):
+        blocks = [prose(rng.randint(3, 9)), *(prose(rng.randint(1, 80)) for _ in range(rng.randint(3, 12))), prose(60)]
+        links = "".join(f"<li><a href=/{k}>{prose(2)}</a>" for k in range(rng.randint(3, 20)))
+        inner = f"<h1>{blocks[0]}</h1>" + "".join(rng.choice(["<p>%s</p>", "<p>%s", "<p><b>%s<br>"]) % x for x in blocks[1:])
+        page = f"<title>x</title><body><div><ul>{links}</ul></div><div>{prose(8)}</div><div>{inner}</div><div>{prose(5)}</div>"
+        assert extract.main_text(page) == "\n".join(blocks)
+
+
+@pytest.mark.parametrize("part", ["<b><p>some text</p>", "<div></x>", "<section><table><div></section>"])
+def test_unclosed_tags_take_linear_time(part):
+    start = time.process_time()
+    extract.main_text("<body>" + part * 8000)
+    assert time.process_time() - start < 3
+
+
 def test_empty_tables(spark, docs, vectors, tmp_path):
     none, word = docs.limit(0), definition_of(WORD)
     token_files.write_token_files(none, word, 1, str(tmp_path / "none"))
