@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chipbook.llm.common import bucket_of, reliable
+from chipbook.llm.common import bucket_of, reliable, shuffle_width
 from chipbook.llm.projection import matrix, usable
 
 SHARD_ROWS, QUERY_ROWS = 8192, 512
@@ -159,11 +159,10 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     Vectors are put into bands by length, and each band into shards of about `shard_rows`.
     Equal vectors of a shard are one node that lists its ids in order.
     """
-    largest = F.expr("aggregate(vector, 0D, (most, x) -> greatest(most, abs(x)))")
-    squares = F.expr("aggregate(vector, 0D, (sum, x) -> sum + (x / largest) * (x / largest))")
-    length = F.log("largest") + F.log(squares) / 2
-    banded = (vectors.withColumn("largest", largest)
-              .withColumn("band", F.round(length / math.log(STRETCH)).cast("int")).drop("largest"))
+    squares = F.expr("aggregate(vector, 0D, (sum, x) -> sum + x * x)")
+    # Lengths beyond a double's range join the outermost bands.
+    length = F.log(F.least(F.greatest(squares, F.lit(1e-300)), F.lit(1e300))) / 2
+    banded = vectors.withColumn("band", F.round(length / math.log(STRETCH)).cast("int"))
     shards = banded.groupBy("width", "band").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
 
     def build(rows: pa.Table) -> pa.Table:
@@ -184,6 +183,7 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
 
     return (banded.join(shards, ["width", "band"])
             .withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards").cast("int"))
+            .repartition(shuffle_width(vectors), *SHARD)  # a set number, so that small shards don't share a task
             .groupBy(*SHARD).applyInArrow(build, INDEX))
 
 
