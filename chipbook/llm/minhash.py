@@ -103,6 +103,24 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
+def sets_of(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """node and hashes (its full shingle set) of each document that `nodes` (node) lists."""
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch, texts in text_slices(whole, "text"):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([x.tobytes() for x in shingle_sets(texts, size)], pa.binary())],
+                    names=["node", "hashes"])
+
+    texts = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashes, "node long, hashes binary")
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common) > 0
+
+
 def confirmed(candidates: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidate links (a, b) whose full shingle sets are `percent` % similar."""
     texts = docs.select("doc_id", "text")
@@ -116,16 +134,26 @@ def confirmed(candidates: DataFrame, docs: DataFrame, size: int, percent: int) -
                 left = shingle_sets(own, size)
                 texts = [x or b"" for x in batch.column("text_b").cast(pa.binary()).to_pylist()]
                 other = dict(zip(unique := list(dict.fromkeys(texts)), shingle_sets(unique, size)))
-                keep = []
-                for x, text in zip(left, texts):
-                    y = other[text]
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * common >= percent * (len(x) + len(y) - common) > 0)
+                keep = [similar(x, other[text], percent) for x, text in zip(left, texts)]
                 yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return both.mapInArrow(compare, candidates.select("a", "b").schema)
 
 
+def confirmed_sets(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The candidate links (a, b) that are `percent` % similar by `sets` (node, hashes)."""
+    both = (candidates.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+            .select("a", "b", "set_a", "set_b"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                    for x, y in zip(batch.column("set_a"), batch.column("set_b"))]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    return both.mapInArrow(compare, candidates.select("a", "b").schema)
+
+
 def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many hashes each of the sets on the left shares with each on the right."""
     out = np.zeros((len(left), len(right)), np.float32)
@@ -148,27 +176,18 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return out
 
 
-def bucket_links(members: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def bucket_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join `groups` (node, component), from all pairs that share a bucket.
 
-    members: node, band, key. Pairs within the largest group of a bucket are left out. The
-    other members are cut into blocks, as are all members, and a cell compares two blocks.
+    members: node, n_shingles, band, key; sets: node, hashes. Pairs within the largest group
+    of a bucket are left out. The other members are cut into blocks, as are all members, and a
+    cell compares two blocks. Cells are laid out by node numbers; the sets join them last.
     """
     bucket = ["band", "key"]
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch, texts in text_slices(whole, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([x.tobytes() for x in shingle_sets(texts, size)], pa.binary())],
-                    names=["node", "hashes"])
-
-    texts = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashes, "node long, hashes binary")
-    rows = (members.join(groups, "node", "left").join(sets, "node")
-            .select(*bucket, F.col("node").cast("long"), F.coalesce("component", "node").cast("long").alias("component"),
-                    "hashes"))
-    weight = F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("hashes")) / (8 * BLOCK_SHINGLES))
+    rows = (members.join(groups, "node", "left")
+            .select(*bucket, F.col("node").cast("long"), "n_shingles",
+                    F.coalesce("component", "node").cast("long").alias("component")))
+    weight = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
     sizes = (rows.groupBy(*bucket, "component").agg(F.count("*").alias("n"), weight.alias("weight"))
              .groupBy(*bucket).agg(F.max(F.struct("n", "component", "weight")).alias("largest"),
                                    F.sum("weight").alias("weight"), F.count("*").alias("groups"))
@@ -182,11 +201,12 @@ def bucket_links(members: DataFrame, groups: DataFrame, docs: DataFrame, size: i
                                         F.pmod(F.xxhash64("node", F.lit(1)), "lines").cast("int"))))
     across = F.expr("transform(sequence(0, lines - 1), x -> struct(column as c, x as l))")
     along = F.expr("if(line is null, array(), transform(sequence(0, columns - 1), x -> struct(x as c, line as l)))")
-    cells = (dealt.withColumn("cell", F.explode(F.array_union(across, along)))
-             .groupBy(*bucket, "cell")
-             .agg(F.collect_list(F.struct("node", "component", "hashes", (F.col("column") == F.col("cell.c")).alias("in_column"),
-                                          F.coalesce(F.col("line") == F.col("cell.l"), F.lit(False)).alias("in_line")))
-                  .alias("rows")).select("rows"))
+    placed = (dealt.withColumn("cell", F.explode(F.array_union(across, along)))
+              .select(*bucket, "cell", "node", "component", (F.col("column") == F.col("cell.c")).alias("in_column"),
+                      F.coalesce(F.col("line") == F.col("cell.l"), F.lit(False)).alias("in_line")))
+    cells = (placed.join(sets, "node").groupBy(*bucket, "cell")
+             .agg(F.collect_list(F.struct("node", "component", "hashes", "in_column", "in_line")).alias("rows"))
+             .select("rows"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,21 +273,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rest = (candidates.join(best, ["a", "b"], "left_anti")
             .join(of("a"), "a", "left").join(of("b"), "b", "left")
             .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
-    links = links.unionByName(confirmed(reliable(rest), docs, size, percent))
+    rest = reliable(rest)
+
+    # Pairs without a centre are left, in buckets whose members are still apart.
+    def apart(rows: DataFrame) -> DataFrame:
+        several = (rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                   .groupBy("band", "key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                   .where("least <> most"))
+        return reliable(rows.join(several, ["band", "key"], "left_semi"))
+
+    others = apart(members.join(centres.where("n > 3"), ["band", "key"])
+                   .where(~F.array_contains("centres.node", F.col("node"))).select("node", "n_shingles", "band", "key"))
+    # All that follows works on the sets of these few, so that the texts move only once more.
+    ends = rest.select(F.explode(F.array("a", "b")).alias("node"))
+    open_sets = reliable(sets_of(ends.unionByName(others.select("node")), docs, size))
+    links = reliable(links.unionByName(confirmed_sets(rest, open_sets, percent)))
     groups = connected_components(links)
 
-    # Pairs without a centre are left. The first bands join most of them, so that later ones
-    # have few groups to compare.
-    others = (members.join(centres.where("n > 3"), ["band", "key"])
-              .where(~F.array_contains("centres.node", F.col("node"))).select("node", "band", "key"))
+    # The first bands join most of what is apart, so that later ones have few groups to compare.
     for first, end in ((0, 1), (1, 4), (4, BANDS)):
-        own = others.where(F.col("band").between(first, end - 1))
-        apart = (own.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-                 .groupBy("band", "key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                 .where("least <> most"))
-        own = reliable(own.join(apart, ["band", "key"], "left_semi"))
+        own = apart(others.where(F.col("band").between(first, end - 1)))
         if not own.isEmpty():
-            links = reliable(bucket_links(own, groups, docs, size, percent))
+            links = reliable(bucket_links(own, groups, open_sets, percent))
             groups = connected_components(links.unionByName(groups.toDF("a", "b")))
 
     joined = found.join(sets, ["set1", "set2"], "left").join(groups, "node", "left")
