@@ -88,78 +88,88 @@ def anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray
     return row, at - bounds[row], grams[at], digest(start, end), sides.astype(np.uint32)
 
 
-ANCHORS = T.StructType([T.StructField("range", T.IntegerType()),
-                        *(T.StructField(c, T.BinaryType()) for c in ("ref", "owner", "row", "place", "hash", "around",
-                                                       "sides"))])
+ANCHOR = np.dtype([("ref", np.int64), ("owner", np.int64), ("around", np.uint64), ("hash", np.uint32),
+                   ("sides", np.uint32), ("place", np.uint32)])
+SETTLED = np.dtype([("ref", np.int64), ("place", np.uint32)])
 MARKS = T.StructType([T.StructField("ref", T.LongType()), T.StructField("mark", T.LongType())])
 
 
+def packed(kind: np.dtype, **columns: np.ndarray) -> bytes:
+    """The columns as records, all first bytes first, so that like bytes lie side by side and compress."""
+    records = np.empty(len(next(iter(columns.values()))), kind)
+    for name, values in columns.items():
+        records[name] = values
+    return records.view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()
+
+
+def unpacked(kind: np.dtype, parts: list[bytes | None]) -> np.ndarray:
+    """The records of all `parts`."""
+    found = [np.frombuffer(x, np.uint8).reshape(kind.itemsize, -1).T for x in parts if x]
+    return np.concatenate([np.zeros((0, kind.itemsize), np.uint8), *found]).view(kind)[:, 0]
+
+
 def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
     """ref and mark for the anchors that several documents hold.
 
     mark: twice the place; one more if the surroundings must be compared, otherwise a smaller
-    doc_id holds them all.
+    doc_id holds them all. Each task settles what repeats within its own texts, so that a
+    passage of very many documents sends only one anchor of a kind from each.
     """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch, data, bounds in _slices(whole):
                 row, place, hashes, around, sides = anchors(data, bounds, size)
-                to = spread(hashes, ranges)
-                order = np.argsort(to, kind="stable")
-                ends = np.searchsorted(to[order], np.arange(ranges + 1))
-                ref, owner = (batch.column(c).to_numpy() for c in ("ref", "owner"))
-                out = []
-                for k, (a, b) in enumerate(zip(ends, ends[1:])):
-                    if a < b:
-                        own = order[a:b]
-                        rows, local = np.unique(row[own], return_inverse=True)
-                        out.append((k, ref[rows].tobytes(), owner[rows].tobytes(),
-                                    local.astype(np.uint32).tobytes(), place[own].astype(np.uint32).tobytes(),
-                                    hashes[own].tobytes(), around[own].tobytes(), sides[own].tobytes()))
-                if out:
-                    types = [pa.int32(), *[pa.binary()] * 7]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)],
-                                                     names=ANCHORS.fieldNames())
+                if not len(row):
+                    continue
+                ref, owner = (batch.column(c).to_numpy()[row] for c in ("ref", "owner"))
+                order = np.argsort(around)
+                first = _firsts(around[order])
+                least = np.repeat(np.minimum.reduceat(owner[order], first), np.diff([*first, len(order)]))
+                settled = np.zeros(len(row), bool)
+                settled[order] = owner[order] > least
+                own = np.flatnonzero(~settled)
+                to = spread(hashes[own], ranges)
+                own, to = own[order := np.argsort(to, kind="stable")], to[order]
+                starts = _firsts(to)
+                found = [packed(ANCHOR, ref=ref[x], owner=owner[x], around=around[x], sides=sides[x], place=place[x],
+                                hash=hashes[x] & np.uint64(0xFFFFFFFF)) for x in np.split(own, starts[1:])]
+                done = [None] * len(found)
+                done[int(ref[0]) % len(found)] = packed(SETTLED, ref=ref[settled], place=place[settled])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(to[starts]), pa.array(found, pa.binary()), pa.array(done, pa.binary())],
+                    names=["range", "anchors", "settled"])
 
     def match(rows: pa.Table) -> pa.Table:
-        def joined(name, kind):
-            return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-        docs = np.array([len(x) // 8 for x in rows["ref"].to_pylist()])
-        counts = np.array([len(x) // 4 for x in rows["row"].to_pylist()])
-        doc = joined("row", np.uint32) + np.repeat(np.cumsum(docs) - docs, counts)
-        hashes, owner = joined("hash", np.uint64), joined("owner", np.int64)[doc]
-        order = np.argsort(hashes)
-        first = _firsts(hashes[order])
-        shared = np.minimum.reduceat(owner[order], first) < np.maximum.reduceat(owner[order], first)
-        order = order[np.repeat(shared, np.diff([*first, len(order)]))]
-        if not len(order):
-            return MARKS_EMPTY
-        around = joined("around", np.uint64)[order]
-        order = order[np.lexsort((around, hashes[order]))]
-        around, own = joined("around", np.uint64)[order], owner[order]
-        group = hashes[order]
-        first = _firsts(group, around)
-        least = np.repeat(np.minimum.reduceat(own, first), np.diff([*first, len(order)]))
-        outer = _firsts(group)
-        several = np.add.reduceat(np.isin(np.arange(len(order)), first, assume_unique=True).astype(int), outer) > 1
-        open_ = (own == least) & np.repeat(several, np.diff([*outer, len(order)]))
-        # Surroundings that differ from all others on both sides share no string with them.
-        alike = np.zeros(int(open_.sum()), bool)
-        sides = joined("sides", np.uint32)[order[open_]].astype(np.uint64)
-        for side in (np.uint64(0xFFFF0000), np.uint64(0xFFFF)):
-            _, which, times = np.unique(mixed(group[open_]) ^ mixed((sides & side) + side),
-                                        return_inverse=True, return_counts=True)
-            alike |= times[which] > 1
-        open_[open_] = alike
-        kept = (own > least) | open_
-        place = joined("place", np.uint32)[order].astype(np.int64)
-        return pa.table([pa.array(joined("ref", np.int64)[doc[order]][kept]),
-                         pa.array((2 * place + open_)[kept])], names=MARKS.fieldNames())
-
-    return (texts.mapInArrow(collect, ANCHORS).groupBy("range").applyInArrow(match, MARKS))
-
-
-MARKS_EMPTY = pa.table({"ref": pa.array([], pa.int64()), "mark": pa.array([], pa.int64())})
+        settled = unpacked(SETTLED, rows["settled"].to_pylist())
+        found = unpacked(ANCHOR, rows["anchors"].to_pylist())
+        found = found[np.argsort(found["hash"])]
+        first = _firsts(found["hash"])
+        shared = np.minimum.reduceat(found["owner"], first) < np.maximum.reduceat(found["owner"], first)
+        found = found[np.repeat(shared, np.diff([*first, len(found)]))]
+        ref, mark = settled["ref"], 2 * settled["place"].astype(np.int64)
+        if len(found):
+            found = found[np.lexsort((found["around"], found["hash"]))]
+            own, group = found["owner"], found["hash"].astype(np.uint64)
+            first = _firsts(group, found["around"])
+            least = np.repeat(np.minimum.reduceat(own, first), np.diff([*first, len(own)]))
+            outer = _firsts(group)
+            several = np.add.reduceat(np.isin(np.arange(len(own)), first, assume_unique=True).astype(int), outer) > 1
+            open_ = (own == least) & np.repeat(several, np.diff([*outer, len(own)]))
+            # Surroundings that differ from all others on both sides share no string with them.
+            alike = np.zeros(int(open_.sum()), bool)
+            sides = found["sides"][open_].astype(np.uint64)
+            for side in (np.uint64(0xFFFF0000), np.uint64(0xFFFF)):
+                _, which, times = np.unique(mixed(group[open_]) ^ mixed((sides & side) + side),
+                                            return_inverse=True, return_counts=True)
+                alike |= times[which] > 1
+            open_[open_] = alike
+            kept = (own > least) | open_
+            ref = np.concatenate([ref, found["ref"][kept]])
+            mark = np.concatenate([mark, (2 * found["place"].astype(np.int64) + open_)[kept]])
+        return pa.table([pa.array(ref), pa.array(mark)], names=MARKS.fieldNames())
+
+    return (texts.mapInArrow(collect, "range int, anchors binary, settled binary")
+            .groupBy("range").applyInArrow(match, MARKS))
 
 
 def _firsts(*sorted_columns: np.ndarray) -> np.ndarray:
