@@ -2,7 +2,7 @@
 
 Which strings repeat is read off a suffix order that no task sorts as a whole:
 
-1. Every string of `size` bytes holds an anchor: the 16-byte gram with the smallest hash in
+1. Every string of `size` bytes holds an anchor: the 12-byte gram with the smallest hash in
    it. Equal strings have equal anchors, so anchors, not texts, are shuffled. An anchor whose
    surroundings equal those of a smaller doc_id settles all strings around it.
 2. Only where surroundings differ, mostly at the edges of passages, they are compared. Tasks
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from chipbook.llm.common import mixed, ragged, reliable, shuffle_width, text_slices
 
-GRAM = 16
+GRAM = 12
 BYTES_PER_RANGE = 4 << 20  # of text whose anchors meet in one task; they take about as much
 NO_ID = np.iinfo(np.int64).max  # a document without doc_id comes after all others
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -199,7 +199,7 @@ def transform(strings: np.ndarray) -> np.ndarray:
     reach = 8
     while True:
         flat = key[real]
-        order = np.argsort(flat, kind="stable")
+        order = np.argsort(flat, kind="stable" if reach > width else None)
         if reach > width:
             break
         rank = np.zeros(len(flat), np.uint64)
@@ -222,23 +222,23 @@ def longer_suffixes(shards: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def merged_intervals(joined: np.ndarray, longer: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def merged_intervals(joined: np.ndarray, longer: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Merges transforms: the row of the `joined` shards at each place of the merged suffix
     order, and the number of its interval of suffixes with `size` equal first characters.
 
     A pass deals out by the two characters before each suffix, the first pass by one if
-    `size` is odd. A suffix that reaches the end of its string has an interval of its own.
+    `size` is odd. row: the suffixes to begin with, each with `size` characters before it in
+    its string. The result holds the suffixes longer by those, the only ones that can repeat.
     """
     pairs = joined[longer].astype(np.uint16) << np.uint16(8) | joined
-    alone = (joined == 0) | (joined[longer] == 0)
-    row, interval = np.arange(len(joined), dtype=np.int32), np.zeros(len(joined), np.int32)
-    steps = [(joined, joined == 0, longer)] * (size % 2) + [(pairs, alone, longer[longer])] * (size // 2)
-    for characters, ends, next_row in steps:
+    interval = np.zeros(len(row), np.int32)
+    steps = [(joined, longer)] * (size % 2) + [(pairs, longer[longer])] * (size // 2)
+    for characters, next_row in steps:
         before = characters[row]
         dealt = np.argsort(before, kind="stable")
         before, row, interval = before[dealt], row[dealt], interval[dealt]
-        new = ends[row]
-        new[1:] |= (before[1:] != before[:-1]) | (interval[1:] != interval[:-1]) | new[:-1]
+        new = np.zeros(len(row), bool)
+        new[1:] = (before[1:] != before[:-1]) | (interval[1:] != interval[:-1])
         interval = np.cumsum(new, dtype=np.int32)
         row = next_row[row]
     return row, interval
@@ -258,8 +258,7 @@ def suffix_places(shards: list[np.ndarray], longer: np.ndarray) -> tuple[np.ndar
     return string, length
 
 
-SHARDS = T.StructType([T.StructField("range", T.IntegerType()),
-                       *(T.StructField(c, T.BinaryType()) for c in ("transform", "ref", "owner", "start"))])
+STRING = np.dtype([("ref", np.int64), ("owner", np.int64), ("start", np.int64)])
 SPANS = T.StructType([*(T.StructField(c, T.LongType()) for c in ("ref", "start", "end"))])
 
 
@@ -276,9 +275,9 @@ def surroundings(batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, si
         end = np.minimum(bounds[row + 1], at + size)
         index = start[:, None] + np.arange(2 * size - GRAM)
         around = np.where(index < end[:, None], data[np.minimum(index, len(data) - 1)] + np.uint8(1), np.uint8(0))
-        gram = np.ascontiguousarray(data[at[:, None] + np.arange(GRAM)]).view(np.uint64)
+        gram = np.ascontiguousarray(data[at[:, None] + np.arange(GRAM)]).view(np.uint32).astype(np.uint64)
         ref, owner = (batch.column(c).to_numpy()[row] for c in ("ref", "owner"))
-        yield around, mixed(gram[:, 0]) + gram[:, 1], ref, owner, start - bounds[row]
+        yield around, mixed(gram[:, 0] << np.uint64(32) | gram[:, 1]) + gram[:, 2], ref, owner, start - bounds[row]
 
 
 def compared_spans(marked: DataFrame, size: int, ranges: int) -> DataFrame:
@@ -290,24 +289,26 @@ def compared_spans(marked: DataFrame, size: int, ranges: int) -> DataFrame:
                 continue
             around, hashes, ref, owner, start = (np.concatenate(x) for x in zip(*found))
             to = spread(hashes, ranges)
-            out = [(int(k), transform(around[own]).tobytes(), ref[own].tobytes(), owner[own].tobytes(),
-                    start[own].tobytes()) for k in np.unique(to) for own in [np.flatnonzero(to == k)]]
+            out = [(int(k), transform(around[own]).tobytes(),
+                    packed(STRING, ref=ref[own], owner=owner[own], start=start[own]))
+                   for k in np.unique(to) for own in [np.flatnonzero(to == k)]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 4])],
-                names=SHARDS.fieldNames())
+                [pa.array(x, t) for x, t in zip(zip(*out), [pa.int32(), pa.binary(), pa.binary()])],
+                names=["range", "transform", "strings"])
 
     def merge(rows: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, np.uint8) for x in rows["transform"].to_pylist()]
-        ref, owner, begin = (np.frombuffer(b"".join(rows[c].to_pylist()), np.int64)
-                             for c in ("ref", "owner", "start"))
+        strings = unpacked(STRING, rows["strings"].to_pylist())
+        ref, owner, begin = (strings[c] for c in STRING.names)
         longer = longer_suffixes(parts)
         string, length = suffix_places(parts, longer)
-        suffix, interval = merged_intervals(np.concatenate(parts), longer, size)
+        whole = np.bincount(string, minlength=len(ref)) - 1  # characters of each string
+        ends = np.flatnonzero(length <= whole[string] - size).astype(np.int32)
+        suffix, interval = merged_intervals(np.concatenate(parts), longer, ends, size)
         own = owner[string[suffix]]
         first = _firsts(interval)
         repeats = own > np.repeat(np.minimum.reduceat(own, first), np.diff([*first, len(own)]))
         suffix = suffix[repeats]
-        whole = np.bincount(string, minlength=len(ref)) - 1  # characters of each string
         which = string[suffix]
         start = whole[which] - length[suffix]
         # Strings around one anchor overlap, so those that repeat make up one span.
@@ -318,7 +319,7 @@ def compared_spans(marked: DataFrame, size: int, ranges: int) -> DataFrame:
         return pa.table([pa.array(ref[found]), pa.array((begin + low)[found]), pa.array((begin + high)[found])],
                         names=SPANS.fieldNames())
 
-    return marked.mapInArrow(shards, SHARDS).groupBy("range").applyInArrow(merge, SPANS)
+    return marked.mapInArrow(shards, "range int, transform binary, strings binary").groupBy("range").applyInArrow(merge, SPANS)
 
 
 # ------------------------------------------------------------ the operator
