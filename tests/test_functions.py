@@ -93,3 +93,21 @@ def test_character_references_equal_the_standard_rules(spark):
            "&#x110000;", "&#99999999999;", "&#xFDD0;", "&#xFFFE;", "&#x1FFFF;", "&#13;", "&#9;", "&;", "&", "&&", "&#", "&#;",
            "&#x;", "&zz;", "&LT", "&lt&gt", "&Aacute&aacutex;", "1 & 2", "&thetasym;", "&fjlig;", "&NotEqualTilde;", "&nbsp;;"]
     assert col_values(spark, odd, text.decode_entities) == [html.unescape(x) for x in odd]
+
+
+def test_attributes_are_found_in_one_match(spark):
+    tags = ['<td align="right" nowrap>', "<td nowrap ALIGN = 'right'>x", "<td align=right>", '<td align="Right">',
+            '<td valign="right">', '<td align="left" align="right">', "<td align=rights>", '<td>align="right"',
+            '<td title="a"align="right">', "<td align= right/>", '<td align="" align=right>', "<td align='right align=right>"]
+    rows = spark.createDataFrame([(t,) for t in tags], "tag string")
+    value = F.coalesce(text.attr_value(text.start_tag(F.col("tag")), "align") == "right", F.lit(False))
+    got = rows.select(text.attr_is(F.col("tag"), "align", "right").alias("one"), value.alias("two")).collect()
+    assert [r.one for r in got] == [r.two for r in got]
+    assert [r.one for r in got[:4]] == [True, True, True, False]
+
+
+def test_elements_that_match_all_patterns(spark):
+    html = '<td align=right>1</td><td nowrap align=right>2</td><td align=left <td nowrap align=right>3</td><TD align="right" NOWRAP>4'
+    where = (text.with_attr("nowrap"), text.with_value("align", "right"))
+    row = spark.createDataFrame([(html,)], "html string").select(text.elements(F.col("html"), "td", where=where).alias("e"))
+    assert row.first().e == ["<td nowrap align=right>2", '<TD align="right" NOWRAP>4']

@@ -66,3 +66,9 @@ def test_tidy_tables_give_the_rows_of_their_grids(spark):
                  for r in pc.span_table_rows(landed).collect())
     assert got == [(t, i, header, cells) for t, grid in enumerate(markup.page_grids(html))
                    for i, (header, cells) in enumerate(grid)]
+
+
+def test_markup_is_judged_once_per_page(spark):
+    landed = landed_df(spark, [(1, "positions", FRIDAY, page(BLOCK))])
+    plan = pos.broken_markup_positions(landed, products_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"(?:<font\b|\z)") == 1
