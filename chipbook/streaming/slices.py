@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from chipbook.schemas import LANDED_PAGES
-from chipbook.sources.landing import spread
 
 SOURCE = "landing_spans"
 PAGES_PER_BATCH = 100_000
@@ -81,8 +80,9 @@ def run_in_landing_order(spark: SparkSession, landing: str, fn: Callable[[DataFr
     def batch(spans: DataFrame, batch_id: int) -> None:
         for after, upto in spans.collect():  # the one span of this batch
             landed = F.col("landed_at")
-            fn(spread(pages.where((landed > F.timestamp_micros(F.lit(after))) & (landed <= F.timestamp_micros(F.lit(upto))))),
-               batch_id)
+            span = pages.where((landed > F.timestamp_micros(F.lit(after))) & (landed <= F.timestamp_micros(F.lit(upto))))
+            # Pages of one span often lie in a few files, so the scan alone would leave most cores idle.
+            fn(span.repartition(2 * spark.sparkContext.defaultParallelism), batch_id)
 
     spark.dataSource.register(_span_source())
     spans = spark.readStream.format(SOURCE).option("bounds", json.dumps(bounds)).load()

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from chipbook.plans import jobs
 from chipbook.plans.rejects import page_rejects
@@ -112,3 +113,18 @@ def test_pages_come_in_landing_order_also_after_a_restart(spark, tmp_path):
     pages = [page for _, batch in seen for page in batch]
     assert [i for _, i in pages] == list(range(24))  # each once, in order
     assert all(a[-1][0] < b[0][0] for (_, a), (_, b) in zip(seen, seen[1:]))
+
+
+def test_a_span_in_few_files_is_shared_out(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for day in range(1, 9):  # a file a day; every page here is made up for the test
+        land(spark, [(100 * day + i, "put_call", f"2025-04-0{day} 08:00:{i:02}", "junk") for i in range(20)], landing)
+    shares = []
+
+    def batch(pages, batch_id):
+        shares.append(sorted(r["count"] for r in pages.groupBy(F.spark_partition_id()).count().collect()))
+
+    run_in_landing_order(spark, landing, batch, str(tmp_path / "checkpoint"), "shares", batches=4)
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(map(sum, shares)) == 160
+    assert len(shares) == 4 and all(len(share) >= cores and share[-1] <= sum(share) / 2 for share in shares)
