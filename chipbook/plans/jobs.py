@@ -134,14 +134,15 @@ def _counts(stored: DataFrame, batch: DataFrame, keys, values, target: str) -> d
 
 def put_call_ingest(spark: SparkSession, landed: DataFrame, stored: DataFrame,
                     target: str, rejects_path: str, force: bool = False,
-                    start=None) -> dict:
+                    start=None, facts: DataFrame = None) -> dict:
     """Landed put/call pages merged into the date-keyed history at `target`.
 
     Rejected pages (with their first reason) are appended to `rejects_path`
     and stay in the landing area. Returns written/inserted/modified counts.
+    `facts` may pass in what `put_call.page_facts` found on these pages.
     """
     checkpoint_root(spark)
-    facts = pc.page_facts(landed).checkpoint(eager=True)
+    facts = pc.page_facts(landed).checkpoint(eager=True) if facts is None else facts
     batch = pc.batch(landed, force, start, facts=facts).drop("row_idx").checkpoint(eager=True)
     counts = _counts(stored, batch, PC_KEYS, PC_COLUMNS[1:], "pc_history")
     merge_into(spark, stored, batch, PC_KEYS, PC_COLUMNS, target)
@@ -194,14 +195,15 @@ def merge_archive(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def position_ingest(spark: SparkSession, landed: DataFrame, products: DataFrame,
                     stored: DataFrame, archive: DataFrame, target: str, archive_path: str,
                     rejects_path: str, audit_path: str, force: bool = False,
-                    start=None) -> dict:
+                    start=None, facts: DataFrame = None) -> dict:
     """Landed positions pages merged into the (product, date)-keyed history.
 
     Also archives accepted pages by page date, appends rejected pages and
     role-label audit rows to their side tables, and returns the counts.
+    `facts` may pass in what `positions.page_facts` found on these pages.
     """
     checkpoint_root(spark)
-    parsed = pos.page_facts(landed).checkpoint(eager=True)
+    parsed = pos.page_facts(landed).checkpoint(eager=True) if facts is None else facts
     # One row per page and product block; used by the batch, the archive, rejects and audit.
     blocks = pos.blocks_of(parsed, products).persist()
     batch = pos.batch(parsed, products, force, start, blocks).checkpoint(eager=True)

@@ -4,9 +4,13 @@ import random
 from datetime import date, datetime, timedelta
 
 from chipbook.operators import positions as pos
+from chipbook.operators import put_call as pc
 from chipbook.operators import timeline as tl
+from chipbook.plans import folder
+from chipbook.schemas import STORED
 from conftest import landed_df, products_df
-from test_positions import page, row
+from test_positions import BLOCK, page, row
+from test_put_call import COMMA
 
 PC = "date date, put_volume long, call_volume long, pc_volume_ratio double, put_oi long, call_oi long, pc_oi_ratio double"
 NETS = "prop_net long, itf_net long, foreign_net long"
@@ -94,3 +98,18 @@ def test_biggest_moves_and_printed_products(spark):
     first, last = date(2025, 4, 16), date(2025, 4, 18)
     assert shown == {("A", None, 2, first, last), ("B", None, 2, first, last), ("臺指選擇權", "txo", 0, None, None),
                      ("小型臺指期貨", "mtx", 1, date(2025, 4, 17), date(2025, 4, 17)), ("微型臺指期貨", "imtx", 0, None, None)}
+
+
+def test_refetch_days_parses_each_page_once(spark, tmp_path, monkeypatch):
+    # The pages are made up for the test.
+    tables = {"landed_pages": landed_df(spark, [(1, "put_call", "2025-04-18 08:00:00", COMMA),
+                                                (2, "positions", "2025-04-18 08:00:00", page(BLOCK))]),
+              "products": products_df(spark), **{name: spark.createDataFrame([], schema) for name, schema in STORED.items()
+                                                 if name != "products"}}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    parses = []
+    for module, name in ((pc, "parse_put_call"), (pos, "parse_positions")):
+        monkeypatch.setattr(module, name, lambda *a, f=getattr(module, name), name=name: parses.append(name) or f(*a))
+    assert folder.refetch_days(spark, str(tmp_path)).count() == 0
+    assert sorted(parses) == ["parse_positions", "parse_put_call"]
