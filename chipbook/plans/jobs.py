@@ -203,7 +203,7 @@ def position_ingest(spark: SparkSession, landed: DataFrame, products: DataFrame,
     `facts` may pass in what `positions.page_facts` found on these pages.
     """
     checkpoint_root(spark)
-    parsed = pos.page_facts(landed).checkpoint(eager=True) if facts is None else facts
+    parsed = pos.page_facts(landed, products).checkpoint(eager=True) if facts is None else facts
     # One row per page and product block; used by the batch, the archive, rejects and audit.
     blocks = pos.blocks_of(parsed, products).persist()
     batch = pos.batch(parsed, products, force, start, blocks).checkpoint(eager=True)

@@ -8,10 +8,10 @@ from chipbook.operators import put_call as pc
 from chipbook.plans.jobs import checkpoint_root
 
 
-def _position_facts(landed: DataFrame) -> DataFrame:
-    """The facts of all positions pages, checkpointed: several views of them need one body scan."""
+def _position_facts(landed: DataFrame, products: DataFrame) -> DataFrame:
+    """The facts of the dictionary's products on all positions pages, checkpointed: several views of them need one body scan."""
     checkpoint_root(landed.sparkSession)
-    return pos.page_facts(landed).checkpoint(eager=True)
+    return pos.page_facts(landed, products).checkpoint(eager=True)
 
 
 def put_call_rejects(landed: DataFrame, force: bool = False) -> DataFrame:
@@ -19,7 +19,7 @@ def put_call_rejects(landed: DataFrame, force: bool = False) -> DataFrame:
 
 
 def position_rejects(landed: DataFrame, products: DataFrame, force: bool = False) -> DataFrame:
-    parsed = _position_facts(landed)
+    parsed = _position_facts(landed, products)
     status = pos.page_status(parsed, pos.blocks_of(parsed, products), force)
     return status.where(F.col("reason").isNotNull()).select("page_id", "source", "reason")
 
@@ -50,7 +50,7 @@ def fetch_retry_stats(landed: DataFrame, products: DataFrame) -> DataFrame:
         "page_id", "source", "fetched_at", "local_date",
         F.coalesce(pc.reject_reason(force=True).isNull() & F.col("fresh"),
                    F.lit(False)).alias("fresh"))
-    parsed = _position_facts(landed)
+    parsed = _position_facts(landed, products)
     status = pos.page_status(parsed, pos.blocks_of(parsed, products), force=True)
     local = parsed.select("page_id", "local_date").distinct()
     pos_pages = status.join(local, "page_id").select(
@@ -73,7 +73,7 @@ def landing_cleanup(landed: DataFrame, products: DataFrame) -> DataFrame:
     """
     checkpoint_root(landed.sparkSession)
     put_call = pc.page_facts(landed).checkpoint(eager=True)
-    positions = _position_facts(landed)
+    positions = _position_facts(landed, products)
     blocks = pos.blocks_of(positions, products)
     status = pos.page_status(positions, blocks, force=True)
     unreadable = pc.rejects_of(put_call, force=True).select("page_id").unionByName(

@@ -40,7 +40,7 @@ def position_batch_fn(spark, products: DataFrame, initial: DataFrame,
                       rejects_path: str, audit_path: str):
     """What the positions stream does with each batch of pages."""
     def run(pages: DataFrame, batch_id: int) -> None:
-        parsed = pos.page_facts(pages).checkpoint()
+        parsed = pos.page_facts(pages, products).checkpoint()
         blocks = pos.blocks_of(parsed, products).persist()
         batch = pos.batch(parsed, products, force=False, blocks=blocks)
         jobs.merge_into(spark, initial, batch, jobs.POS_KEYS, POSITION_HISTORY.fieldNames(), target)

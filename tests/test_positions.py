@@ -121,3 +121,17 @@ def test_block_row_views(spark):
     assert assign == [(1, "mtx", 0, 1, 2)]
     assert [tuple(r) for r in pos.position_page_date(landed).collect()] == [
         (1, dt.date(2025, 4, 18))]
+
+
+def test_only_blocks_of_known_products_are_read(spark):
+    other = row("自營商", "1", "他種期貨") + row("投信", "2") + row("外資", "3")
+    cut = row("自營商", "4", "小型臺指期貨") + row("投信", "5") + other  # the foreign row is the next block's first
+    landed = landed_df(spark, [(1, "positions", FRIDAY, page(other + BLOCK + other)), (2, "positions", FRIDAY, page(cut)),
+                               (3, "positions", FRIDAY, page(other + BLOCK[:BLOCK.rindex("<tr")]))])
+    prods = products_df(spark)
+    read = {r.page_id: [x is not None for x in r.rows]
+            for r in pos.parse_positions(landed, names=["小型臺指期貨"]).select("page_id", "rows").collect()}
+    assert read == {1: [False] * 3 + [True] * 3 + [False] * 3, 2: [True] * 3 + [False] * 2, 3: [False] * 3 + [True] * 2}
+    narrow, whole = (sorted(map(tuple, pos.blocks_of(facts, prods).collect()))
+                     for facts in (pos.page_facts(landed, prods), pos.page_facts(landed)))
+    assert narrow == whole and len(whole) == 3
