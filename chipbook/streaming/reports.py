@@ -26,7 +26,7 @@ def landed_figures(pages: DataFrame, products: DataFrame) -> DataFrame:
         return df.select("page_id", "date", series.alias("series"), last.alias("last"))
 
     put_call = rows(pc.dry_run(pages, facts=pc.page_facts(pages).checkpoint()), F.lit("put_call"), F.col("row_idx"))
-    positions = pos.accepted_rows(pos.page_facts(pages).checkpoint(), products)
+    positions = pos.accepted_rows(pos.page_facts(pages, products).checkpoint(), products)
     positions = rows(positions.where(F.col("product").isin(SERIES)), F.col("product"), F.lit(0))
     landed = pages.groupBy("page_id").agg(F.min("landed_at").alias("landed_at"))
     kind = FOUND[FOUND.index("struct"):]

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from chipbook.operators import positions as pos
 from chipbook.plans import jobs
 from chipbook.plans.rejects import page_rejects
 from chipbook.schemas import PAGE_ARCHIVE, PC_HISTORY, POSITION_HISTORY
-from chipbook.streaming import ingest
+from chipbook.streaming import ingest, reports
 from chipbook.streaming.slices import run_in_landing_order
 from conftest import landed_df, products_df
 from test_positions import BLOCK, page
@@ -128,3 +129,13 @@ def test_a_span_in_few_files_is_shared_out(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     assert sum(map(sum, shares)) == 160
     assert len(shares) == 4 and all(len(share) >= cores and share[-1] <= sum(share) / 2 for share in shares)
+
+
+def test_reports_read_only_known_products(spark, monkeypatch):
+    asked, parse = [], pos.parse_positions
+    monkeypatch.setattr(pos, "parse_positions",
+                        lambda landed, tree=False, names=None: asked.append(names) or parse(landed, tree, names))
+    pages = landed_df(spark, [(1, "positions", "2025-04-18 08:00:00", page(BLOCK))])  # made up for the test
+    found = reports.landed_figures(pages, products_df(spark)).collect()
+    assert [(r.date, r.series, r["last"].prop_net) for r in found] == [(D(2025, 4, 18), "mtx", -1500)]
+    assert [sorted(names) for names in asked] == [["小型臺指期貨", "微型臺指期貨", "臺指選擇權"]]
