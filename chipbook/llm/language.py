@@ -69,12 +69,13 @@ def normalised(present: np.ndarray) -> np.ndarray:
 
 def fit(present: np.ndarray, languages: list[str], landmarks: int, ridge: float) -> LanguageModel:
     names = sorted(set(languages))
-    rows = normalised(present)
-    chosen = rows[np.random.default_rng(7).permutation(len(rows))[:landmarks]]
+    chosen = normalised(present[np.random.default_rng(7).permutation(len(present))[:landmarks]])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-6 * values[-1]
     to_features = chosen.T @ (vectors[:, kept] / np.sqrt(values[kept]))
-    features = rows @ to_features
+    # A few texts at a time: as numbers, the presence of all takes ten times the memory.
+    features = np.concatenate([normalised(present[i:i + TEXTS_AT_ONCE]) @ to_features
+                               for i in range(0, len(present), TEXTS_AT_ONCE)])
     centre = features.mean(0)
     targets = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     # Each language and its rest weigh the same, however many texts they have.

@@ -9,6 +9,7 @@ import random
 import re
 import string
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -240,6 +241,16 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify(df, language.train(df.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_learning_languages_takes_little_memory():
+    rng = np.random.default_rng(1)
+    present = (rng.random((1600, language.PLACES), np.float32) < 0.1).astype(np.uint8)  # made up for this test
+    tracemalloc.start()
+    language.fit(present, ["aa", "bb"] * 800, landmarks=256, ridge=1e-4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 160e6
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "a clean text", None), (2, "12 %", None), (3, None, None), (4, "日本語", None)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
