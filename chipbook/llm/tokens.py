@@ -1,31 +1,31 @@
-"""Token ids of whole texts by the `tokenizers` library, each distinct piece encoded once.
-
-No pre-token of the supported tokenizers reaches over a blank that stands between two
-printing characters, other than as the first character of the next one. A text cut there
-therefore encodes to the ids of its pieces, one after another. Natural text repeats its
-pieces, so the library sees each of them once per worker process. Nor does a pre-token mix
-Latin letters with other printing characters, but for the apostrophe. New pieces are thus
-put together from runs of either kind, which repeat even more. Added tokens such as
-"<|endoftext|>" must hold some other character than letters.
+"""Token ids of whole texts by the `tokenizers` library, each distinct word encoded once.
+
+A byte-level tokenizer first cuts a text into words by a regular expression, then encodes each
+word by itself. Texts of Latin script are cut here by that same expression, and the library's
+model sees every distinct word once per worker process. Letters of other scripts, rare signs and
+added tokens such as "<|endoftext|>" go to the library with all that surrounds them up to the next
+blank: no word reaches over a blank that stands between two printing characters, other than as
+the first character of the next one.
 """
 
 import functools
+import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from tokenizers import Tokenizer
 
-# Pieces a worker remembers before it starts afresh: bounds its memory, not the result.
-KNOWN_PIECES = 700_000
+# Words a worker remembers before it starts afresh: bounds its memory, not the result.
+KNOWN_WORDS = 600_000
 TEXTS_AT_ONCE = 256
 
 WIDE_BLANK = re.compile(r" \s|\s ")
 CUT = re.compile(r"(?<=\S)(?= \S)")
-# Pieces that may be cut into runs, and the runs. The letter U+0130 grows a mark in lower case.
-PLAIN = re.compile("(?:[!-&(-~À-ÖØ-öø-įı-ɏ]|\n(?!\n))+")
-WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
-RUN = re.compile("[A-Za-zÀ-ɏ]+|[^A-Za-zÀ-ɏ]+")
+# The letter U+0130 grows a mark in lower case.
+LETTERS, NUMBERS, SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ž", "0-9", "!-/:-@\\[-`{-~«»“”‘’–—…"
+RARE = re.compile(f"[^{LETTERS}{NUMBERS}{SIGNS} \t\n\r]")
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def pieces(text: str) -> list[str]:
@@ -36,6 +36,67 @@ def pieces(text: str) -> list[str]:
     return [first, *(piece[1:] for piece in rest)]
 
 
+def word_pattern(definition: dict) -> str | None:
+    """The expression that cuts texts into words, None if the tokenizer has no such one."""
+    match definition["pre_tokenizer"]:
+        case {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False} if not definition["normalizer"]:
+            return BYTE_LEVEL_WORDS
+        case {"type": "Sequence", "pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False}]}:
+            return pattern
+    return None
+
+
+class WordCutter:
+    """Cuts texts into parts that a tokenizer encodes one by one to the ids of the whole."""
+
+    def __init__(self, definition: str):
+        library, parts = Tokenizer.from_str(definition), json.loads(definition)
+        self.added = re.compile("|".join(re.escape(x["content"]) for x in parts["added_tokens"]) or r"(?!)")
+        usual = [chr(i) for i in range(0x2100) if not RARE.match(chr(i))]
+        plain = "".join(x for x in usual if not x.isspace())
+        normal = library.normalizer.normalize_str(plain) if library.normalizer else plain
+        self.lower, pattern = normal != plain, word_pattern(parts)
+        self.words = None
+        if pattern and normal in (plain, plain.lower()):
+            self.words = re.compile(pattern.replace(r"\p{L}", LETTERS).replace(r"\p{N}", NUMBERS))
+            # How the model spells each character: by one sign for every byte.
+            self.spelling = {ord(x): "".join(word for word, _ in library.pre_tokenizer.pre_tokenize_str(x))
+                             for x in usual}
+
+    def is_usual(self, text: str) -> bool:
+        return self.words is not None and not RARE.search(text) and not self.added.search(text)
+
+    def cut(self, text: str) -> list[str]:
+        if self.is_usual(text):
+            return self.words.findall(text.lower() if self.lower else text)
+        first, *rest = pieces(text)
+        out = []
+        for piece in (first, *(" " + x for x in rest)):
+            if self.is_usual(piece):
+                out += self.words.findall(piece.lower() if self.lower else piece)
+            else:
+                out.append(piece)
+        return out
+
+    def spelled(self, part: str) -> str | None:
+        """A word as the model takes it, None for a part that isn't a single word."""
+        return part.translate(self.spelling) if self.is_usual(part) else None
+
+
+class KnownParts(dict):
+    """The ids of each part seen so far; `encode` finds those of a new one."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = self.encode(part)
+        return ids
+
+
 class PieceTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, without added special tokens."""
 
@@ -43,75 +104,24 @@ class PieceTokenizer:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        added = [re.escape(x.content) for x in self.library.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or r"(?!)")
-        self.first: dict[str, bytes] = {"": b""}
-        self.later: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.library.encode_batch_fast(texts, add_special_tokens=False):
-            yield array("I", found.ids).tobytes()
-
-    def _encode_words(self, words: list[str], blank: str) -> Iterator[bytes]:
-        """The ids of words of Latin letters, which the library splits from one long text."""
-        if not words:
-            return
-        text = blank + blank.join(words) if blank else "1".join(words)
-        if self.library.normalizer:
-            text = self.library.normalizer.normalize_str(text)
-        split = self.library.pre_tokenizer.pre_tokenize_str(text) if self.library.pre_tokenizer else []
-        if len(split) != (len(words) if blank else 2 * len(words) - 1):
-            yield from self._encode_each([blank + x for x in words])
-            return
-        if len(self.words) > KNOWN_PIECES:
-            self.words.clear()
-        for word, _ in split if blank else split[::2]:
-            if (ids := self.words.get(word)) is None:
-                ids = array("I", [x.id for x in self.library.model.tokenize(word)]).tobytes()
-                self.words[word] = ids
-            yield ids
-
-    def _encode_runs(self, runs: set[str], blank: str) -> dict[str, bytes]:
-        words = [x for x in runs if x[0].isalpha()]
-        others = [x for x in runs if not x[0].isalpha()]
-        return (dict(zip(words, self._encode_words(words, blank)))
-                | dict(zip(others, self._encode_each([blank + x for x in others]))))
-
-    def _learn(self, known: dict[str, bytes], wanted: set[str], blank: str) -> None:
-        new = [x for x in wanted if x not in known]
-        if len(known) + len(new) > KNOWN_PIECES:
-            known.clear()
-            new = list(wanted)
-        words, whole, cut = [], [], []
-        for x in new:
-            if WORD.fullmatch(x):
-                words.append(x)
-            elif PLAIN.fullmatch(x) and not self.added.search(x):
-                cut.append(x)
-            else:
-                whole.append(x)
-        known.update(zip(words, self._encode_words(words, blank)))
-        known.update(zip(whole, self._encode_each([blank + x for x in whole])))
-        runs = [RUN.findall(x) for x in cut]
-        start = self._encode_runs({x[0] for x in runs}, blank)
-        inner = self._encode_runs({y for x in runs for y in x[1:]}, "")
-        known.update((x, start[run] + b"".join([inner[y] for y in rest]))
-                     for x, (run, *rest) in zip(cut, runs))
+        self.model, self.cutter = self.library.model, WordCutter(definition)
+        self.known = KnownParts(self._encode_part)
+
+    def _encode_part(self, part: str) -> bytes:
+        if (word := self.cutter.spelled(part)) is None:
+            return array("I", self.library.encode(part, add_special_tokens=False).ids).tobytes()
+        return array("I", [x.id for x in self.model.tokenize(word)]).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(texts), TEXTS_AT_ONCE):
-            cut = [pieces(x) for x in texts[i:i + TEXTS_AT_ONCE]]
-            self._learn(self.first, {x[0] for x in cut}, "")
-            self._learn(self.later, {y for x in cut for y in x[1:]}, " ")
-            later = self.later.__getitem__
-            for x in cut:
-                yield self.first[x[0]] + b"".join(map(later, x[1:]))
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, self.cutter.cut(text)))
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
 
 
 @functools.lru_cache(maxsize=2)
 def piece_tokenizer(definition: str) -> PieceTokenizer:
-    """One tokenizer per worker process, which keeps its pieces from task to task."""
+    """One tokenizer per worker process, which keeps its words from task to task."""
     return PieceTokenizer(definition)
 
 
