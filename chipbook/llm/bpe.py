@@ -12,6 +12,7 @@ import functools
 import json
 import math
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,9 +24,9 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from chipbook.llm.common import ragged, texts_of
-from chipbook.llm.tokens import TEXTS_AT_ONCE, pieces
+from chipbook.llm.tokens import KNOWN_WORDS, TEXTS_AT_ONCE, KnownParts, WordCutter
 
-# Words, text pieces and token pairs a worker remembers before it starts afresh.
+# Words of rare characters and token pairs a worker remembers before it starts afresh.
 KNOWN = 300_000
 LAST = 0x10000  # added to a word's last character where the model marks the ends of words
 
@@ -164,19 +165,19 @@ class BacktrackingEncoder:
 
 
 class TextEncoder:
-    """Encodes whole texts, each distinct piece once (see `tokens`)."""
+    """Encodes whole texts, each distinct word once (see `tokens`)."""
 
     def __init__(self, definition: str):
-        self.encoder = BacktrackingEncoder(definition)
-        self.known: dict[str, bytes] = {}
+        self.encoder, self.cutter = BacktrackingEncoder(definition), WordCutter(definition)
+        self.known = KnownParts(self._encode_part)
+
+    def _encode_part(self, part: str) -> bytes:
+        word = self.cutter.spelled(part)
+        return array("i", self.encoder.encode_piece(part) if word is None else self.encoder.encode_word(word)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        first, *rest = pieces(text)
-        cut = [first, *(" " + x for x in rest)]
-        for x in {x for x in cut if x not in self.known}:
-            self.known[x] = np.array(self.encoder.encode_piece(x), "<i4").tobytes()
-        ids = b"".join(map(self.known.__getitem__, cut))
-        if len(self.known) >= KNOWN:
+        ids = b"".join(map(self.known.__getitem__, self.cutter.cut(text)))
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         return ids
 

@@ -84,6 +84,16 @@ def test_pieces_encode_like_whole_texts(file):
     assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode(made)] == [x.ids for x in whole]
 
 
+@pytest.mark.parametrize("encoder", [PieceTokenizer, bpe.TextEncoder])
+def test_words_are_encoded_once_whatever_stands_beside_them(encoder):
+    words = ["".join(x) for x in zip("abcdefghij" * 2, "klmnopqrst" * 2, "uvwxyzéßab" * 2)][:10]
+    made = [f"{a}{sign}{b}" for a in words for b in words for sign in ".,;\n"]  # made up for this test
+    encoder = encoder(definition_of(WORD))
+    for text in made:
+        list(encoder.encode([text])) if isinstance(encoder, PieceTokenizer) else encoder.encode(text)
+    assert len(encoder.known) <= len(words) + 4
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     library = Tokenizer.from_file(WORD)
     token_files.write_token_files(docs, definition_of(WORD), 1, str(tmp_path / "files"))
