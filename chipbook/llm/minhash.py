@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chipbook.llm.common import mixed, ragged, reliable, text_slices
+from chipbook.llm.common import (firsts, mixed, packed, ragged, reliable, shuffle_width, spread, text_slices,
+                                 unpacked)
 from chipbook.llm.components import connected_components, roots
 
 BINS, BANDS = 128, 32  # at a similarity of 0.85, one pair in 10^10 shares no bucket
 BLOCK, BLOCK_SHINGLES = 512, 1 << 20  # sets, and shingles in them, that are compared at once
 PLACES = 4096
+MEMBERS_PER_RANGE = 1 << 20  # of buckets that meet in one task, 20 bytes each
+MEMBER = np.dtype([("key", np.uint64), ("node", np.int64), ("n_shingles", np.uint32)])
 
 _random = np.random.default_rng(20240229)
 DONORS = _random.integers(0, BINS, (BINS, 4096), dtype=np.uint8)
@@ -63,7 +66,7 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
 
 
 def band_keys(hashes: np.ndarray) -> np.ndarray:
-    """The bucket keys of one sorted, non-empty set."""
+    """The bucket keys of one sorted, non-empty set, each with its band in the lowest bits."""
     bins = (hashes >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
     first = np.concatenate([[True], bins[1:] != bins[:-1]])
     filled, values = np.zeros(BINS, bool), np.zeros(BINS, np.uint64)
@@ -78,7 +81,7 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
     out = np.arange(BANDS, dtype=np.uint64)
     for column in keys.T:
         out = mixed(out * PRIME + column)
-    return out.view(np.int64)
+    return (out - out % np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -103,6 +106,50 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
+def shared_buckets(nodes: DataFrame, ranges: int) -> DataFrame:
+    """The members of all buckets that several of `nodes` (node, n_shingles, keys) share.
+
+    node, n_shingles, band, key, n (members of the bucket) and centres (two of them, other
+    ones in each band). Most buckets have one member: packed into few bytes, it is shuffled
+    once and goes no further.
+    """
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column("keys").flatten().to_numpy().view(np.uint64)
+            to = spread(keys, ranges)
+            order = np.argsort(to, kind="stable")
+            starts = firsts(to[order])
+            node, n = (batch.column(c).to_numpy()[order // BANDS] for c in ("node", "n_shingles"))
+            ends = [*starts[1:], len(order)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(to[order][starts]),
+                 pa.array([packed(MEMBER, key=keys[order[a:b]], node=node[a:b], n_shingles=n[a:b])
+                           for a, b in zip(starts, ends)], pa.binary())], names=["range", "members"])
+
+    def match(rows: pa.Table) -> pa.Table:
+        found = unpacked(MEMBER, rows["members"].to_pylist())
+        found = found[np.argsort(found["key"])]
+        sizes = np.diff([*firsts(found["key"]), len(found)])
+        found = found[np.repeat(sizes > 1, sizes)]
+        turn = mixed(found["node"].astype(np.uint64) * PRIME + found["key"])
+        found = found[np.lexsort((turn, found["key"]))]
+        first = firsts(found["key"])
+        sizes = np.diff([*first, len(found)]).astype(np.int64)
+        first, last = np.repeat(first, sizes), np.repeat(first + sizes - 1, sizes)
+        kept = found["node"][first] != found["node"][last]
+        columns = [found["node"], found["n_shingles"], found["key"] % np.uint64(BANDS), found["key"].view(np.int64),
+                   np.repeat(sizes, sizes), *(found[c][x] for x in (first, last) for c in ("node", "n_shingles"))]
+        return pa.table([pa.array(x[kept].astype(np.int64)) for x in columns], names=names)
+
+    names = ["node", "n_shingles", "band", "key", "n", "first", "first_n", "last", "last_n"]
+    found = (nodes.select(F.col("node").cast("long"), "n_shingles", "keys").mapInArrow(collect, "range int, members binary")
+             .groupBy("range").applyInArrow(match, ", ".join(f"{c} long" for c in names)))
+    centre = lambda c: F.struct(F.col(c).alias("node"), F.col(f"{c}_n").alias("n_shingles"))
+    return found.select(*names[:5], F.array(centre("first"), centre("last")).alias("centres"))
+
+
 def sets_of(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """node and hashes (its full shingle set) of each document that `nodes` (node) lists."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,18 +293,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     found = reliable(sketches(docs, size))
     sets = (found.where("doc_id is not null and n_shingles > 0").groupBy("set1", "set2")
             .agg(F.min("doc_id").alias("node")))
-    nodes = found.join(sets.select(F.col("node").alias("doc_id"), "set1", "set2"),
-                       ["doc_id", "set1", "set2"], "left_semi")
-    members = nodes.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("keys").alias("band", "key"))
-    turn = F.struct(F.xxhash64("band", "node"), "node", "n_shingles")
-    centres = (members.groupBy("band", "key")
-               .agg(F.min(turn).alias("first"), F.max(turn).alias("last"), F.count("*").alias("n"))
-               .where("first.node <> last.node")
-               .select("band", "key", "n", F.array("first", "last").alias("centres")))
+    # Equal sets have equal keys, so it doesn't matter whose are taken.
+    nodes = (found.where("doc_id is not null and n_shingles > 0").groupBy("set1", "set2")
+             .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")))
+    ranges = max(shuffle_width(docs), -(-found.count() * BANDS // MEMBERS_PER_RANGE))
+    members = reliable(shared_buckets(nodes, ranges))
     # A set can't share enough with one that is too much larger, whatever they hold.
     larger = F.greatest("n_shingles", "other.n_shingles")
     candidates = reliable(
-        members.join(centres, ["band", "key"]).select("node", "n_shingles", F.explode("centres").alias("other"))
+        members.select("node", "n_shingles", F.explode("centres").alias("other"))
         .where(100 * F.least("n_shingles", "other.n_shingles") >= percent * larger)
         .select("node", F.col("other.node").alias("centre"))
         .where("node <> centre").groupBy(F.greatest("node", "centre").alias("a"),
@@ -282,7 +326,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                    .where("least <> most"))
         return reliable(rows.join(several, ["band", "key"], "left_semi"))
 
-    others = apart(members.join(centres.where("n > 3"), ["band", "key"])
+    others = apart(members.where("n > 3")
                    .where(~F.array_contains("centres.node", F.col("node"))).select("node", "n_shingles", "band", "key"))
     # All that follows works on the sets of these few, so that the texts move only once more.
     ends = rest.select(F.explode(F.array("a", "b")).alias("node"))

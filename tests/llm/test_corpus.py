@@ -184,6 +184,17 @@ def test_near_duplicate_documents(docs, texts):
     assert got == {i: (len(s), want[i], want[i] == i) for i, s in sets.items()} and len(links) > 5
 
 
+def test_only_shared_buckets_go_further(spark):
+    own = lambda k: [b + minhash.BANDS * (1000 * k + b) for b in range(minhash.BANDS)]
+    rows = [(k, 10 + k, own(k)) for k in range(1, 6)]  # made up: 2 and 4 share the bucket of band 7
+    rows[3][2][7] = rows[1][2][7]
+    nodes = spark.createDataFrame(rows, "node long, n_shingles long, keys array<long>").repartition(3)
+    got = minhash.shared_buckets(nodes, 4).collect()
+    assert sorted((r.node, r.n_shingles, r.band, r.key, r.n) for r in got) == [
+        (k, 10 + k, 7, rows[1][2][7], 2) for k in (2, 4)]
+    assert all(sorted(map(tuple, r.centres)) == [(2, 12), (4, 14)] for r in got)
+
+
 def test_copies_edited_about_equally(spark):
     # Made-up copies of one text, each with four words changed: most are just too unlike.
     rng = random.Random(3)
