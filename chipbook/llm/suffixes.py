@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chipbook.llm.common import mixed, ragged, reliable, shuffle_width, text_slices
+from chipbook.llm.common import firsts, mixed, packed, ragged, reliable, shuffle_width, spread, text_slices, unpacked
 
 GRAM = 12
 BYTES_PER_RANGE = 4 << 20  # of text whose anchors meet in one task; they take about as much
@@ -38,11 +38,6 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
         yield part, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
-def spread(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """A range from 0 for each hash, evenly even where small hashes are more common."""
-    return ((mixed(hashes) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
-
-
 def _sliding(values: np.ndarray, width: int, of, beyond: np.uint64) -> np.ndarray:
     """of(values[i], ..., values[i + width - 1]) for every i; `beyond` stands past the end."""
     out = np.concatenate([values, np.full(width - 1, beyond)])
@@ -90,26 +85,12 @@ def anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray
 
 ANCHOR = np.dtype([("ref", np.int64), ("owner", np.int64), ("around", np.uint64), ("hash", np.uint32),
                    ("sides", np.uint32), ("place", np.uint32)])
-SETTLED = np.dtype([("ref", np.int64), ("place", np.uint32)])
-MARKS = T.StructType([T.StructField("ref", T.LongType()), T.StructField("mark", T.LongType())])
-
-
-def packed(kind: np.dtype, **columns: np.ndarray) -> bytes:
-    """The columns as records, all first bytes first, so that like bytes lie side by side and compress."""
-    records = np.empty(len(next(iter(columns.values()))), kind)
-    for name, values in columns.items():
-        records[name] = values
-    return records.view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()
-
-
-def unpacked(kind: np.dtype, parts: list[bytes | None]) -> np.ndarray:
-    """The records of all `parts`."""
-    found = [np.frombuffer(x, np.uint8).reshape(kind.itemsize, -1).T for x in parts if x]
-    return np.concatenate([np.zeros((0, kind.itemsize), np.uint8), *found]).view(kind)[:, 0]
+SETTLED = np.dtype([("ref", np.int64), ("owner", np.int64), ("place", np.uint32)])
+MARKS = T.StructType([T.StructField(c, T.LongType()) for c in ("ref", "owner", "mark")])
 
 
 def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
-    """ref and mark for the anchors that several documents hold.
+    """ref, owner and mark for the anchors that several documents hold.
 
     mark: twice the place; one more if the surroundings must be compared, otherwise a smaller
     doc_id holds them all. Each task settles what repeats within its own texts, so that a
@@ -123,18 +104,19 @@ def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
                     continue
                 ref, owner = (batch.column(c).to_numpy()[row] for c in ("ref", "owner"))
                 order = np.argsort(around)
-                first = _firsts(around[order])
+                first = firsts(around[order])
                 least = np.repeat(np.minimum.reduceat(owner[order], first), np.diff([*first, len(order)]))
                 settled = np.zeros(len(row), bool)
                 settled[order] = owner[order] > least
                 own = np.flatnonzero(~settled)
                 to = spread(hashes[own], ranges)
                 own, to = own[order := np.argsort(to, kind="stable")], to[order]
-                starts = _firsts(to)
+                starts = firsts(to)
                 found = [packed(ANCHOR, ref=ref[x], owner=owner[x], around=around[x], sides=sides[x], place=place[x],
                                 hash=hashes[x] & np.uint64(0xFFFFFFFF)) for x in np.split(own, starts[1:])]
                 done = [None] * len(found)
-                done[int(ref[0]) % len(found)] = packed(SETTLED, ref=ref[settled], place=place[settled])
+                done[int(ref[0]) % len(found)] = packed(SETTLED, ref=ref[settled], owner=owner[settled],
+                                                             place=place[settled])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(to[starts]), pa.array(found, pa.binary()), pa.array(done, pa.binary())],
                     names=["range", "anchors", "settled"])
@@ -143,16 +125,16 @@ def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
         settled = unpacked(SETTLED, rows["settled"].to_pylist())
         found = unpacked(ANCHOR, rows["anchors"].to_pylist())
         found = found[np.argsort(found["hash"])]
-        first = _firsts(found["hash"])
+        first = firsts(found["hash"])
         shared = np.minimum.reduceat(found["owner"], first) < np.maximum.reduceat(found["owner"], first)
         found = found[np.repeat(shared, np.diff([*first, len(found)]))]
-        ref, mark = settled["ref"], 2 * settled["place"].astype(np.int64)
+        ref, owner, mark = settled["ref"], settled["owner"], 2 * settled["place"].astype(np.int64)
         if len(found):
             found = found[np.lexsort((found["around"], found["hash"]))]
             own, group = found["owner"], found["hash"].astype(np.uint64)
-            first = _firsts(group, found["around"])
+            first = firsts(group, found["around"])
             least = np.repeat(np.minimum.reduceat(own, first), np.diff([*first, len(own)]))
-            outer = _firsts(group)
+            outer = firsts(group)
             several = np.add.reduceat(np.isin(np.arange(len(own)), first, assume_unique=True).astype(int), outer) > 1
             open_ = (own == least) & np.repeat(several, np.diff([*outer, len(own)]))
             # Surroundings that differ from all others on both sides share no string with them.
@@ -164,23 +146,14 @@ def anchor_marks(texts: DataFrame, size: int, ranges: int) -> DataFrame:
                 alike |= times[which] > 1
             open_[open_] = alike
             kept = (own > least) | open_
-            ref = np.concatenate([ref, found["ref"][kept]])
+            ref, owner = (np.concatenate([x, found[c][kept]]) for c, x in (("ref", ref), ("owner", owner)))
             mark = np.concatenate([mark, (2 * found["place"].astype(np.int64) + open_)[kept]])
-        return pa.table([pa.array(ref), pa.array(mark)], names=MARKS.fieldNames())
+        return pa.table([pa.array(ref), pa.array(owner), pa.array(mark)], names=MARKS.fieldNames())
 
     return (texts.mapInArrow(collect, "range int, anchors binary, settled binary")
             .groupBy("range").applyInArrow(match, MARKS))
 
 
-def _firsts(*sorted_columns: np.ndarray) -> np.ndarray:
-    """Where a run of equal rows begins."""
-    new = np.zeros(len(sorted_columns[0]), bool)
-    new[:1] = True
-    for x in sorted_columns:
-        new[1:] |= x[1:] != x[:-1]
-    return np.flatnonzero(new)
-
-
 # ------------------------------------------------------------ transforms and their merge
 
 def transform(strings: np.ndarray) -> np.ndarray:
@@ -259,7 +232,7 @@ def suffix_places(shards: list[np.ndarray], longer: np.ndarray) -> tuple[np.ndar
 
 
 STRING = np.dtype([("ref", np.int64), ("owner", np.int64), ("start", np.int64)])
-SPANS = T.StructType([*(T.StructField(c, T.LongType()) for c in ("ref", "start", "end"))])
+SPANS = T.StructType([*(T.StructField(c, T.LongType()) for c in ("ref", "owner", "start", "end"))])
 
 
 def surroundings(batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple]:
@@ -281,7 +254,7 @@ def surroundings(batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, si
 
 
 def compared_spans(marked: DataFrame, size: int, ranges: int) -> DataFrame:
-    """ref, start and end of repeated strings around the anchors marked for comparison."""
+    """ref, owner, start and end of repeated strings around the anchors marked for comparison."""
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             found = [x for part in _slices(whole) for x in surroundings(*part, size)]
@@ -306,7 +279,7 @@ def compared_spans(marked: DataFrame, size: int, ranges: int) -> DataFrame:
         ends = np.flatnonzero(length <= whole[string] - size).astype(np.int32)
         suffix, interval = merged_intervals(np.concatenate(parts), longer, ends, size)
         own = owner[string[suffix]]
-        first = _firsts(interval)
+        first = firsts(interval)
         repeats = own > np.repeat(np.minimum.reduceat(own, first), np.diff([*first, len(own)]))
         suffix = suffix[repeats]
         which = string[suffix]
@@ -316,7 +289,7 @@ def compared_spans(marked: DataFrame, size: int, ranges: int) -> DataFrame:
         np.minimum.at(low, which, start)
         np.maximum.at(high, which, start + size)
         found = high > 0
-        return pa.table([pa.array(ref[found]), pa.array((begin + low)[found]), pa.array((begin + high)[found])],
+        return pa.table([pa.array(x[found]) for x in (ref, strings["owner"], begin + low, begin + high)],
                         names=SPANS.fieldNames())
 
     return marked.mapInArrow(shards, "range int, transform binary, strings binary").groupBy("range").applyInArrow(merge, SPANS)
@@ -324,6 +297,14 @@ def compared_spans(marked: DataFrame, size: int, ranges: int) -> DataFrame:
 
 # ------------------------------------------------------------ the operator
 
+def reference(doc_id: str, text: str | Column) -> Column:
+    """Tells texts that share a doc_id apart. Every anchor carries it, so it takes 40 bits where it can.
+
+    Texts without doc_id may be very many and take all 64.
+    """
+    return F.xxhash64(text).bitwiseAND(F.when(F.col(doc_id).isNull(), F.lit(-1)).otherwise(F.lit((1 << 40) - 1)))
+
+
 def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     """`docs` (doc_id, text, ...) with what is left of each text once repeated passages go.
 
@@ -338,17 +319,17 @@ def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     rest = [c for c in docs.columns if c not in added]
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.struct(*(F.col(f"`{c}`") for c in rest if c != "text")).alias("rest"),
-                        F.col("text"), F.xxhash64("doc_id", text).alias("ref"),
+                        F.col("text"), reference("doc_id", text).alias("ref"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("owner"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(shuffle_width(docs), -(-total // BYTES_PER_RANGE))
     marks = reliable(anchor_marks(texts.select("ref", "owner", "text"), size, ranges)
-                     .groupBy("ref").agg(F.collect_list("mark").alias("marks")))
-    marked = texts.join(marks, "ref")
+                     .groupBy("ref", "owner").agg(F.collect_list("mark").alias("marks")))
+    marked = texts.join(marks, ["ref", "owner"])
     spans = (compared_spans(marked, size, ranges)
-             .groupBy("ref").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+             .groupBy("ref", "owner").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     # Both joins with the texts take all their columns, so that Spark shuffles the texts once.
-    joined = texts.join(marks, "ref", "left").join(spans, "ref", "left")
+    joined = texts.join(marks, ["ref", "owner"], "left").join(spans, ["ref", "owner"], "left")
     schema = T.StructType([joined.schema["rest"], joined.schema["text"], T.StructField("kept", T.BinaryType()),
                            *(T.StructField(c, T.LongType()) for c in added[1:])])
 

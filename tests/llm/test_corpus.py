@@ -233,6 +233,13 @@ def test_repeated_passages(docs, texts):
     assert check_passages(docs, texts) > 1000
 
 
+def test_anchors_carry_short_references(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "b")], "doc_id long, text string")
+    refs = {(r.doc_id, r.text): r.ref for r in df.withColumn("ref", suffixes.reference("doc_id", "text")).collect()}
+    assert all(0 <= ref < 1 << 40 for (doc, _), ref in refs.items() if doc)
+    assert refs[1, "a"] != refs[1, "b"] and refs[None, "a"] != refs[None, "b"]
+
+
 def test_unlike_edges_of_a_passage_stay(spark):
     # Made-up texts; these numbers' surroundings agree in the upper half of their hashes.
     passage = "et on a rainy morning to hear how the new bridge would carry trains and car"
