@@ -20,6 +20,7 @@ from chipbook.llm.common import ragged, texts_of
 from chipbook.llm.tokens import piece_tokenizer
 
 TOKENS_PER_BLOCK = 1 << 21
+COUNTED = 1 << 20  # ids below, as those of all usual vocabularies, are counted without sorting them
 # For every control byte the byte counts of its four ranks.
 BYTE_COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -32,10 +33,15 @@ BLOCK = [T.StructField("part", T.IntegerType()), T.StructField("first_token", T.
 
 def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """The ranked ids, control bytes and data bytes of an array of unsigned 32-bit ids."""
-    used, place, times = np.unique(ids, return_inverse=True, return_counts=True)
+    if len(ids) and ids.max() < COUNTED:
+        place, times = ids, np.bincount(ids)
+        used = np.flatnonzero(times)
+        times = times[used]
+    else:
+        used, place, times = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-times, kind="stable")
-    rank_of = np.empty(len(used), np.uint32)
-    rank_of[order] = np.arange(len(used), dtype=np.uint32)
+    rank_of = np.empty(COUNTED if place is ids else len(used), np.uint32)
+    rank_of[used[order] if place is ids else order] = np.arange(len(used), dtype=np.uint32)
     ranks = rank_of[place]
     sizes = 1 + (ranks > 0xFF) + (ranks > 0xFFFF).astype(np.uint8) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
