@@ -2,11 +2,12 @@
 
 Each step points every node's larger neighbours at its smallest one, then every node and its
 smaller neighbours at the smallest of those. The links shrink to one star per component in
-a few steps, whatever its shape. Only minima are gathered per node, never its neighbours.
+a few steps, whatever its shape. A step shuffles them twice, by node; Spark sorts a node's
+neighbours, on disk if they are many, and no task gathers them.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chipbook.llm.common import reliable
@@ -34,21 +35,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes are numbers. Repeated links, both directions of one and links of a node with
     itself do no harm; links with a NULL are ignored. Without links there are no rows.
     """
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+    by_node = Window.partitionBy("node").orderBy("other")
+
+    def with_least(ends: DataFrame) -> DataFrame:
+        """`ends` (node, other) without repeats, and each node's smallest `other`."""
+        return (ends.withColumns({"least": F.first("other").over(by_node), "last": F.lag("other").over(by_node)})
+                .where("last is null or last <> other"))
 
     edges = reliable(links.where("a <> b").select(F.greatest("a", "b").alias("high"),
                                                   F.least("a", "b").alias("low")).distinct())
-    before, now = None, state(edges)
-    while now != before and now[0]:
-        both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        least = both.groupBy("high").agg(F.min("low").alias("least"))
-        large = (both.join(least, "high").where("low > high")
-                 .select(F.col("low").alias("high"), F.least("least", "high").alias("low")).distinct())
-        least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = (large.join(least, "high").where("low <> least")
-                 .select(F.col("low").alias("high"), F.col("least").alias("low")))
-        edges = reliable(small.unionByName(least.withColumnRenamed("least", "low")).distinct())
-        before, now = now, state(edges)
-    centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(centres)
+    while True:
+        ends = edges.selectExpr("inline(array(struct(high as node, low as other), struct(low as node, high as other)))")
+        # In a star, a node with a smaller neighbour has no other one.
+        unfinished = (ends.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("most"))
+                      .agg(F.bool_or(F.expr("least < node and least <> most"))).first()[0])
+        if not unfinished:
+            break
+        large = with_least(ends).where("other > node").select(F.col("other").alias("node"),
+                                                              F.least("least", "node").alias("other"))
+        edges = reliable(with_least(large).select(F.when(F.col("other") == F.col("least"), F.col("node"))
+                                                  .otherwise(F.col("other")).alias("high"), F.col("least").alias("low")))
+    return reliable(edges.selectExpr("inline(array(struct(high as node, low as component), "
+                                     "struct(low as node, low as component)))").distinct())

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,35 +223,32 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return out
 
 
-def bucket_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join `groups` (node, component), from all pairs that share a bucket.
+def bucket_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join components, from all pairs that share a bucket.
 
-    members: node, n_shingles, band, key; sets: node, hashes. Pairs within the largest group
+    members: node, n_shingles, key, component; sets: node, hashes. Pairs within the largest group
     of a bucket are left out. The other members are cut into blocks, as are all members, and a
     cell compares two blocks. Cells are laid out by node numbers; the sets join them last.
     """
-    bucket = ["band", "key"]
-    rows = (members.join(groups, "node", "left")
-            .select(*bucket, F.col("node").cast("long"), "n_shingles",
-                    F.coalesce("component", "node").cast("long").alias("component")))
+    rows = members.select("key", F.col("node").cast("long"), "n_shingles", F.col("component").cast("long"))
     weight = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = (rows.groupBy(*bucket, "component").agg(F.count("*").alias("n"), weight.alias("weight"))
-             .groupBy(*bucket).agg(F.max(F.struct("n", "component", "weight")).alias("largest"),
-                                   F.sum("weight").alias("weight"), F.count("*").alias("groups"))
+    sizes = (rows.groupBy("key", "component").agg(F.count("*").alias("n"), weight.alias("weight"))
+             .groupBy("key").agg(F.max(F.struct("n", "component", "weight")).alias("largest"),
+                                 F.sum("weight").alias("weight"), F.count("*").alias("groups"))
              .where("groups > 1")
-             .select(*bucket, F.col("largest.component").alias("largest"),
+             .select("key", F.col("largest.component").alias("largest"),
                      F.ceil("weight").cast("int").alias("columns"),
                      F.greatest(F.lit(1), F.ceil(F.col("weight") - F.col("largest.weight"))).cast("int").alias("lines")))
-    dealt = (rows.join(sizes, bucket)
+    dealt = (rows.join(sizes, "key")
              .withColumn("column", F.pmod(F.xxhash64("node"), "columns").cast("int"))
              .withColumn("line", F.when(F.col("component") != F.col("largest"),
                                         F.pmod(F.xxhash64("node", F.lit(1)), "lines").cast("int"))))
     across = F.expr("transform(sequence(0, lines - 1), x -> struct(column as c, x as l))")
     along = F.expr("if(line is null, array(), transform(sequence(0, columns - 1), x -> struct(x as c, line as l)))")
     placed = (dealt.withColumn("cell", F.explode(F.array_union(across, along)))
-              .select(*bucket, "cell", "node", "component", (F.col("column") == F.col("cell.c")).alias("in_column"),
+              .select("key", "cell", "node", "component", (F.col("column") == F.col("cell.c")).alias("in_column"),
                       F.coalesce(F.col("line") == F.col("cell.l"), F.lit(False)).alias("in_line")))
-    cells = (placed.join(sets, "node").groupBy(*bucket, "cell")
+    cells = (placed.join(sets, "node").groupBy("key", "cell")
              .agg(F.collect_list(F.struct("node", "component", "hashes", "in_column", "in_line")).alias("rows"))
              .select("rows"))
 
@@ -320,11 +317,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rest = reliable(rest)
 
     # Pairs without a centre are left, in buckets whose members are still apart.
+    bucket = Window.partitionBy("key")
+
     def apart(rows: DataFrame) -> DataFrame:
-        several = (rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-                   .groupBy("band", "key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                   .where("least <> most"))
-        return reliable(rows.join(several, ["band", "key"], "left_semi"))
+        found = (rows.drop("component").join(groups, "node", "left")
+                 .withColumn("component", F.coalesce("component", "node")))
+        several = F.min("component").over(bucket) < F.max("component").over(bucket)
+        return reliable(found.withColumn("several", several).where("several").drop("several"))
 
     others = apart(members.where("n > 3")
                    .where(~F.array_contains("centres.node", F.col("node"))).select("node", "n_shingles", "band", "key"))
@@ -338,7 +337,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     for first, end in ((0, 1), (1, 4), (4, BANDS)):
         own = apart(others.where(F.col("band").between(first, end - 1)))
         if not own.isEmpty():
-            links = reliable(bucket_links(own, groups, open_sets, percent))
+            links = reliable(bucket_links(own, open_sets, percent))
             groups = connected_components(links.unionByName(groups.toDF("a", "b")))
 
     joined = found.join(sets, ["set1", "set2"], "left").join(groups, "node", "left")

@@ -184,6 +184,22 @@ def test_near_duplicate_documents(docs, texts):
     assert got == {i: (len(s), want[i], want[i] == i) for i, s in sets.items()} and len(links) > 5
 
 
+def test_components_take_few_stages(spark):
+    # The memory of Spark's driver grows with the stages it plans, also where the links are few.
+    rng = random.Random(5)
+    links = [(i, i + 1) for i in range(40)] + [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(150)]
+    links += [(7, 7), (9, 8), (500, 501), (501, 500), (500, 501)]
+    root = components.roots(502, *np.array(links).T)
+    spark.sparkContext.setJobGroup("components", "")
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    linked = {x for link in links if link[0] != link[1] for x in link}
+    assert sorted(map(tuple, got)) == [(x, root[x]) for x in sorted(linked)]
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(j) for j in status.getJobIdsForGroup("components")]
+    assert 0 < len({x for job in jobs for x in job.stageIds}) < 110
+
+
 def test_only_shared_buckets_go_further(spark):
     own = lambda k: [b + minhash.BANDS * (1000 * k + b) for b in range(minhash.BANDS)]
     rows = [(k, 10 + k, own(k)) for k in range(1, 6)]  # made up: 2 and 4 share the bucket of band 7
